@@ -20,10 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgerwing-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwing-"))
+    return folder or context.getCheckpointDir()
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
@@ -31,17 +29,11 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, for the steps of a loop."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows that several plans need to Parquet once, and read them back.
+    """Compute rows once and cut their lineage, by writing them to Parquet and reading them back.
 
-    Unlike a checkpoint, the copy is read column by column and has a measured size, which Spark
-    checks before it broadcasts anything.
+    The copy is read column by column and has a measured size, which Spark checks before it
+    broadcasts anything.
     """
     spark = rows.sparkSession
     path = new_workspace(spark, purpose)
