@@ -6,7 +6,7 @@ much of the traffic contributes few rows.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.flights import times
@@ -15,8 +15,10 @@ from ledgerwing.flights.times import ROUTE
 from ledgerwing.functions.clocks import MINUTES_PER_HOUR
 from ledgerwing.functions.dates import month_start
 from ledgerwing.functions.decimals import percent
+from ledgerwing.operators.joins import broadcast_if_small
 from ledgerwing.operators.periods import with_run_number
 from ledgerwing.operators.ranks import with_quantiles
+from ledgerwing.sources.scratch import materialize
 
 BUSY_ROUTE_FLIGHTS = 30
 
@@ -85,7 +87,9 @@ def duration_outliers(
         .where(F.col("total") >= min_flights)
         .where(~F.col(_ELAPSED).between(F.col("q1") - reach, F.col("q3") + reach))
     )
-    return valid.join(outlying_values, cell).select(
+    # Once stored, the few outlying values have a known size and the flights need not be shuffled.
+    outlying_values = materialize(outlying_values.select(*cell, *quartiles), "outlying-values")
+    return valid.join(broadcast_if_small(outlying_values), cell).select(
         "flight_date", "airline", "flight_number", *cell, *quartiles
     )
 
@@ -94,7 +98,7 @@ def dst_periods(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Runs of flown dates on which most of a route's durations are off by the same hour."""
     diff = difference()
 
-    def most_are_near(peak: int):
+    def most_are_near(peak: int) -> Column:
         return F.count_if(is_near(diff, peak)) * 2 > F.count(diff)
 
     shift = (

@@ -17,6 +17,7 @@ from ledgerwing.functions.clocks import (
     utc_clock,
     wrap_day,
 )
+from ledgerwing.operators.joins import broadcast_if_small
 
 ROUTE = ["origin", "dest"]
 
@@ -72,9 +73,9 @@ def with_airport_values(
     By default an unknown airport drops a flight. A code that is listed twice repeats it.
     """
     columns = flights.columns
+    listings = broadcast_if_small(airports.select("faa", value))
     for end in ROUTE:
-        listing = airports.select(F.col("faa").alias(end), value.alias(f"{end}_{name}"))
-        flights = flights.join(listing, end, how)
+        flights = flights.join(listings.toDF(end, f"{end}_{name}"), end, how)
     return flights.select(*columns, *(f"{end}_{name}" for end in ROUTE))
 
 

@@ -13,6 +13,7 @@ from ledgerwing.flights import times
 from ledgerwing.flights.times import ROUTE
 from ledgerwing.functions.clocks import clock_hour
 from ledgerwing.models.fitting import Features, predict_chance, predict_value
+from ledgerwing.operators.joins import broadcast_if_small
 from ledgerwing.sources.scratch import materialize
 
 _FLIGHT = ["flight_date", "airline", "flight_number", *ROUTE]
@@ -87,7 +88,7 @@ def _split(known: DataFrame, routes: DataFrame, cutoff: dt.date) -> tuple[DataFr
     other_days = F.when(_is_even_day(), F.col("odd_days")).otherwise(F.col("even_days"))
     history = F.when(is_training, other_days).otherwise(F.col("all_days"))
     slack = _cut(F.zeroifnull(F.col("scheduled_minutes") - history["median"]))
-    described = known.join(routes, ROUTE, "left").withColumns(
+    described = known.join(broadcast_if_small(routes), ROUTE, "left").withColumns(
         {
             "median": history["median"],
             "slack": slack,

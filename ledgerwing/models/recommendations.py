@@ -10,8 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.operators.joins import join_summary
-from ledgerwing.operators.ranks import top_per_group, with_running_total
+from ledgerwing.operators.joins import distinct_after_join, join_summary
+from ledgerwing.operators.ranks import top_per_group, with_rank
 from ledgerwing.retail.baskets import association_rules
 from ledgerwing.retail.shop import Shop
 from ledgerwing.sources.outputs import run_together
@@ -23,20 +23,17 @@ _MIN_ORDERS = 2
 _MIN_LIFT = 2.0
 _MIN_CONFIDENCE = 0.05
 
-_RANK_BLOCKS_PER_COUNT = 256
-
 
 def recommend_products(shop: Shop, cutoff: dt.date, k: int = 5) -> DataFrame:
     """Each buyer's ``k`` best products among those sold before the cutoff but not to them."""
-    training = shop.purchases.where(F.col("order_date") < cutoff)
-    training = materialize(
-        training.select("customer_id", "order_id", "product_id").distinct(), "training-lines"
-    )
+    lines = shop.purchases.where(F.col("order_date") < cutoff)
+    lines = distinct_after_join(lines.select("customer_id", "order_id", "product_id"))
+    training = materialize(lines, "training-lines")
     rules, catalog, bought = run_together(
         training.sparkSession,
         [
             lambda: materialize(_rules(training), "rules"),
-            lambda: materialize(_by_popularity(training), "popularity"),
+            lambda: _by_popularity(training),
             lambda: materialize(_purchase_weights(training), "purchase-weights"),
         ],
     )
@@ -76,13 +73,8 @@ def _rules(training: DataFrame) -> DataFrame:
 def _by_popularity(training: DataFrame) -> DataFrame:
     """Every sold product with its ``share`` of the orders and a unique ``rank``, 1 the best."""
     n_orders = training.agg(F.count_distinct("order_id")).scalar()
-    # Products with equal counts are spread over blocks, as the rarely sold ones are very many.
-    spread = F.pmod(F.xxhash64("product_id"), F.lit(_RANK_BLOCKS_PER_COUNT))
-    block = spread - F.col("count") * _RANK_BLOCKS_PER_COUNT
-    counts = training.groupBy("product_id").count()
-    return with_running_total(counts, [], block, ["product_id"], F.lit(1)).select(
-        "product_id", (F.col("count") / n_orders).alias("share"), F.col("running").alias("rank")
-    )
+    shares = training.groupBy("product_id").count().withColumn("share", F.col("count") / n_orders)
+    return with_rank(shares.drop("count"), [F.desc("share"), "product_id"])
 
 
 def _purchase_weights(training: DataFrame) -> DataFrame:

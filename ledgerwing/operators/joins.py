@@ -1,14 +1,13 @@
-"""Joins that stay spread out when one key holds much of the data.
-
-None of them forces a broadcast: Spark broadcasts a side only after checking its size.
-"""
+"""Joins that stay spread out when one key holds much of the data."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 10 * 1024 * 1024
+
 _DAYS_PER_SLOT = 16
 _SLOTS = 64
 
@@ -18,6 +17,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcast if the files behind it are within the limit.
+
+    The large side then never moves, even where automatic broadcasts are switched off. A larger
+    table, or one of unknown size, is left to a shuffled join with adaptive skew handling.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if size <= limit_bytes else lookup
+
+
+def distinct_after_join(joined: DataFrame) -> DataFrame:
+    """The different rows of a join whose key is among the columns.
+
+    A plain ``distinct`` would rely on the join's partitioning and so forbid adaptive execution
+    to split a hot key. Grouping by a struct asks for a shuffle of its own.
+    """
+    return joined.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -39,7 +57,7 @@ def join_periods(
     cycle, so even an open-ended period is copied a bounded number of times.
     """
 
-    def slot(column: str):
+    def slot(column: str) -> Column:
         return F.floor(F.unix_date(column) / _DAYS_PER_SLOT)
 
     first = slot("start_date")

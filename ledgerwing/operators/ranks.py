@@ -3,11 +3,16 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.decimals import MONEY_TOTAL
+from ledgerwing.sources.scratch import materialize
+
+# monotonically_increasing_id puts the partition number above this many bits of row number.
+_ROW_NUMBER_BITS = 33
 
 
 def with_quantiles(
@@ -27,37 +32,6 @@ def with_quantiles(
     ).drop("running")
 
 
-def with_running_total(
-    rows: DataFrame, groups: Sequence[str], block: Column, order: Sequence[str], weight: Column
-) -> DataFrame:
-    """Add the ``running`` and the ``total`` weight of each group, sorted by block, then ``order``.
-
-    Each block is accumulated on its own, and only the block totals of a group meet in one task.
-    The caller picks a ``block`` that bounds both their number and their size. Neither the groups
-    nor the block may be null.
-    """
-    blocked = rows.withColumns({"_block": block, "_weight": weight})
-    block_key = [*groups, "_block"]
-    blocks = Window.partitionBy(*groups).orderBy("_block")
-    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        blocked.groupBy(block_key)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *block_key,
-            (F.sum("_weight").over(blocks) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(all_blocks).alias("total"),
-        )
-    )
-    within_block = F.sum("_weight").over(Window.partitionBy(block_key).orderBy(*order))
-    return (
-        blocked.withColumn("running", within_block)
-        .join(offsets, block_key)
-        .withColumn("running", F.col("running") + F.col("_offset"))
-        .drop("_block", "_weight", "_offset")
-    )
-
-
 def exact_quantiles(
     rows: DataFrame, measures: Mapping[str, Column], shares: Sequence[Fraction]
 ) -> dict[str, list[Decimal]]:
@@ -70,14 +44,44 @@ def exact_quantiles(
         F.struct(F.lit(name).alias("measure"), measure.cast(MONEY_TOTAL).alias("value"))
         for name, measure in measures.items()
     ]
-    histogram = rows.select(F.inline(F.array(named))).groupBy("measure", "value").count()
-    block = F.floor(F.signum("value") * F.sqrt(F.abs("value") * 100))
-    counted = with_running_total(histogram, ["measure"], block, ["value"], F.col("count"))
+    histogram = (
+        rows.select(F.inline(F.array(named)))
+        .groupBy("measure", "value")
+        .count()
+        .withColumn("block", F.floor(F.signum("value") * F.sqrt(F.abs("value") * 100)))
+    )
+    measure, block = Window.partitionBy("measure"), ["measure", "block"]
+    offsets = (
+        histogram.groupBy(block)
+        .agg(F.sum("count").alias("count"))
+        .select(
+            *block,
+            (F.sum("count").over(measure.orderBy("block")) - F.col("count")).alias("offset"),
+            F.sum("count").over(measure).alias("total"),
+        )
+    )
+    within_block = F.sum("count").over(Window.partitionBy(block).orderBy("value"))
+    counted = histogram.join(offsets, block).withColumn("running", F.col("offset") + within_block)
     quantiles = F.array([F.min(_value_from(share, "value")) for share in shares])
     found = dict(counted.groupBy("measure").agg(quantiles).collect())
     return {name: found.get(name, []) for name in measures}
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1, as ``rank``, in an order that has no ties.
+
+    The rows are sorted into ranges and numbered within each. Only the size of each range is
+    collected, to shift the numbers of those after it.
+    """
+    numbered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    stored = materialize(numbered, "ranks")
+    range_number = F.shiftright("_id", _ROW_NUMBER_BITS)
+    sizes = dict(stored.groupBy(range_number).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.get(F.lit(list(starts)), range_number.cast("int"))
+    return stored.withColumn("rank", start + F.col("_id") % (1 << _ROW_NUMBER_BITS)).drop("_id")
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

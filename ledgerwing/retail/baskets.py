@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwing.operators.components import connected_components
 from ledgerwing.operators.itemsets import frequent_pairs, frequent_sets, top_pairs
-from ledgerwing.operators.joins import join_summary
+from ledgerwing.operators.joins import distinct_after_join, join_summary
 from ledgerwing.operators.similarity import similar_sets
 from ledgerwing.retail.shop import Shop
 from ledgerwing.retail.thresholds import Thresholds
@@ -84,7 +84,7 @@ def similar_customers(
     shop: Shop, min_similarity: Fraction = Fraction(2, 5), min_products: int = 5
 ) -> DataFrame:
     """Every pair of customers whose sets of bought products reach a Jaccard similarity."""
-    bought = shop.purchases.select("customer_id", "product_id").distinct().toDF("owner", "item")
-    return similar_sets(bought, min_similarity, min_products).toDF(
+    bought = distinct_after_join(shop.purchases.select("customer_id", "product_id"))
+    return similar_sets(bought.toDF("owner", "item"), min_similarity, min_products).toDF(
         "customer_a", "customer_b", "shared_products", "similarity"
     )
