@@ -25,6 +25,7 @@ from ledgerwing.plans.schema_setup import set_up_retail_schema
 from ledgerwing.plans.validated_load import load_validated_flights
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.session import build_session
+from ledgerwing.sources.tables import register_views
 from ledgerwing.streaming.flights import DailyMismatchRate, FlightDedup
 from ledgerwing.streaming.loyalty import LoyaltyAlerts
 from ledgerwing.streaming.revenue import CorrectedRevenue, PromotionRevenue, RegionRevenue
@@ -66,6 +67,12 @@ def _run_query(spark: SparkSession, name: str, source: str, output: str | None =
     return spark.read.parquet(output)
 
 
+def _run_sql(spark: SparkSession, statement: str, source: str) -> DataFrame:
+    """Run a Spark SQL statement over the tables of a folder."""
+    register_views(spark, source)
+    return spark.sql(statement)
+
+
 def _run_report(
     spark: SparkSession, source: str, target: str, report_date: dt.date | None = None, **thresholds
 ) -> DataFrame:
@@ -114,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new Parquet directory for the whole result")
 
+    command("sql", _run_sql).add_argument("statement")
+
     setup = command("set-up-schema", set_up_retail_schema, stores=True)
     setup.add_argument("--strict", action="store_true", help="fail on a violated key")
 

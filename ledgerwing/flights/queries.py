@@ -5,7 +5,16 @@ The modules that they call describe each result in full and take every threshold
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwing.flights import daylight, durations, mismatches, offsets, routes, times, zones
+from ledgerwing.flights import (
+    daylight,
+    durations,
+    mismatches,
+    offsets,
+    repairs,
+    routes,
+    times,
+    zones,
+)
 from ledgerwing.sources.tables import read_table
 
 
@@ -104,6 +113,16 @@ def zoned_duration_diff(spark: SparkSession, folder: str) -> DataFrame:
     return zones.zoned_duration_diff(*_flights_and_airports(spark, folder))
 
 
+def zoned_mismatch_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the mismatch rate that is left once daylight saving is corrected for as well."""
+    return mismatches.mismatch_rate(zones.zoned_differences(*_flights_and_airports(spark, folder)))
+
+
+def duration_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each remaining mismatch which time is wrong, and propose the right duration."""
+    return repairs.duration_repairs(*_flights_and_airports(spark, folder))
+
+
 def route_dst_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Find the routes and dates on which the fixed offsets are an hour off."""
     return routes.dst_periods(*_flights_and_airports(spark, folder))
@@ -124,6 +143,11 @@ def airport_offset_inference(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.infer_missing_offsets(*_flights_and_airports(spark, folder))
 
 
+def airport_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the airports whose listed offset disagrees with the clocks of their flights."""
+    return offsets.audit_offsets(*_flights_and_airports(spark, folder))
+
+
 def dst_calendar_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Learn when each airport is on daylight saving, without using zone names."""
     return daylight.dst_calendar(*_flights_and_airports(spark, folder))

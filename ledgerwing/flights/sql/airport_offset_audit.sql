@@ -1,0 +1,22 @@
+WITH listed AS (
+    SELECT faa, round(60 * min(tz))::INT AS minutes
+    FROM airports
+    GROUP BY faa
+    HAVING count(DISTINCT tz) = 1
+), legs AS (
+    SELECT unnest([dest, origin]) AS code, unnest([origin, dest]) AS partner,
+           unnest([signed_diff_minutes, -signed_diff_minutes]) AS step
+    FROM local_flights
+    WHERE origin <> dest AND signed_diff_minutes IS NOT NULL
+), partner_votes AS (
+    SELECT code, (((minutes + step + 720) % 1440 + 1440) % 1440 - 720)::INT AS implied
+    FROM legs JOIN listed ON faa = partner
+    GROUP BY code, partner, implied
+    QUALIFY row_number() OVER (PARTITION BY code, partner ORDER BY count(*) DESC, implied) = 1
+)
+SELECT faa, minutes AS listed_minutes, implied AS implied_minutes, count(*) AS agreeing_partners,
+       sum(count(*)) OVER (PARTITION BY faa)::BIGINT AS n_partners
+FROM partner_votes JOIN listed ON faa = code
+GROUP BY faa, minutes, implied
+QUALIFY (implied - minutes) % 1440 <> 0
+    AND agreeing_partners >= 2 AND 2 * agreeing_partners > n_partners

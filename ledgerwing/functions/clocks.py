@@ -40,7 +40,7 @@ def wrap_day(minutes: Column) -> Column:
 def wrap_offset(minutes: Column) -> Column:
     """Minutes wrapped to the nearest equivalent offset, from -720 to 719."""
     half_day = MINUTES_PER_DAY // 2
-    return wrap_day(minutes + half_day) - half_day
+    return wrap_day(minutes.cast("long") + half_day) - half_day
 
 
 def utc_clock(local_minutes: Column, offset: Column) -> Column:

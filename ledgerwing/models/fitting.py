@@ -9,9 +9,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwing.sources.scratch import materialize
+
 # Hashing gives a categorical column a fixed number of weights, however many values it has.
-_WEIGHTS_PER_CATEGORICAL = 128
+_HASHED_WEIGHTS = 128
 _RIDGE = 1e-4
+_NEUTRAL_GUESS = {"binomial": 0.5, "gaussian": 0.0}
 
 
 @dataclass(frozen=True)
@@ -26,45 +29,46 @@ def predict_chance(
     training: DataFrame, rows: DataFrame, features: Features, label: str
 ) -> DataFrame:
     """Add to ``rows`` a ``prediction`` of the chance that the boolean label is true."""
-    return _fit_and_predict(training, rows, features, label, "binomial", neutral=0.5)
+    return _fit_and_predict(training, rows, features, label, "binomial")
 
 
 def predict_value(
     training: DataFrame, rows: DataFrame, features: Features, label: str
 ) -> DataFrame:
     """Add to ``rows`` a least-squares ``prediction`` of the numeric label."""
-    return _fit_and_predict(training, rows, features, label, "gaussian", neutral=0.0)
+    return _fit_and_predict(training, rows, features, label, "gaussian")
 
 
 def _fit_and_predict(
-    training: DataFrame, rows: DataFrame, features: Features, label: str, family: str, neutral: float
+    training: DataFrame, rows: DataFrame, features: Features, label: str, family: str
 ) -> DataFrame:
-    examples = training.select(
-        *features.numeric, *features.categorical, F.col(label).cast("double").alias("label")
-    ).persist()
-    try:
-        count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            # Nothing varies, so the only lesson is the label itself, tempered by the neutral guess.
-            constant = (count * (lowest or 0.0) + neutral) / (count + 1)
-            return rows.withColumn("prediction", F.lit(constant))
-        model = _pipeline(features, family).fit(examples)
-    finally:
-        examples.unpersist()
+    # Rows with equal features become one weighted example, so every pass of the fit is short.
+    examples = training.groupBy(*features.numeric, *features.categorical).agg(
+        F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("weight")
+    )
+    examples = materialize(examples, "examples")
+    count, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        # Nothing varies, so the only lesson is the label itself, tempered by the neutral guess.
+        neutral = _NEUTRAL_GUESS[family]
+        constant = (count * lowest + neutral) / (count + 1) if count else neutral
+        return rows.withColumn("prediction", F.lit(constant))
+    model = _pipeline(features, family).fit(examples)
     return model.transform(rows).select(*rows.columns, "prediction")
 
 
 def _pipeline(features: Features, family: str) -> Pipeline:
     hashed = {name: f"{name}_hashed" for name in features.categorical}
     hashers = [
-        FeatureHasher(inputCols=[name], outputCol=output, categoricalCols=[name])
+        FeatureHasher(
+            inputCols=[name], categoricalCols=[name], outputCol=output, numFeatures=_HASHED_WEIGHTS
+        )
         for name, output in hashed.items()
     ]
-    return Pipeline(
-        stages=[
-            *(hasher.setNumFeatures(_WEIGHTS_PER_CATEGORICAL) for hasher in hashers),
-            VectorAssembler(inputCols=[*features.numeric, *hashed.values()], outputCol="features"),
-            # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
-            GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-2),
-        ]
+    columns = [*features.numeric, *hashed.values()]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
     )
+    return Pipeline(stages=[*hashers, assembler, regression])

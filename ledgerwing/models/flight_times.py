@@ -81,18 +81,19 @@ def _route_medians(flights: DataFrame, cutoff: dt.date) -> DataFrame:
 def _split(known: DataFrame, routes: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     """Training and upcoming flights with their features.
 
-    A training flight sees only the other half of the days. A median that included the flight
-    itself would look more reliable than it is on a rarely flown route.
+    ``slack`` is what the schedule allows beyond the route's median, and ``doubtful_slack`` the
+    part of it that rests on few flights. A training flight sees only the other half of the days,
+    since a median that included the flight itself would look more reliable than it is.
     """
     is_training = F.col("flight_date") < cutoff
     other_days = F.when(_is_even_day(), F.col("odd_days")).otherwise(F.col("even_days"))
     history = F.when(is_training, other_days).otherwise(F.col("all_days"))
-    slack = _cut(F.zeroifnull(F.col("scheduled_minutes") - history["median"]))
+    slack = _cut(F.zeroifnull(F.rint(F.col("scheduled_minutes") - history["median"])))
     described = known.join(broadcast_if_small(routes), ROUTE, "left").withColumns(
         {
             "median": history["median"],
             "slack": slack,
-            "doubtful_slack": slack / (F.zeroifnull(history["n_flights"]) + 1),
+            "doubtful_slack": F.rint(slack / (F.zeroifnull(history["n_flights"]) + 1)),
             "hour": clock_hour(F.col("sched_dep_time")),
         }
     )

@@ -6,11 +6,12 @@ products that go with it, in proportion to its part in the customer's purchases.
 """
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.operators.joins import distinct_after_join, join_summary
+from ledgerwing.operators.joins import group_after_join, join_summary
 from ledgerwing.operators.ranks import top_per_group, with_rank
 from ledgerwing.retail.baskets import association_rules
 from ledgerwing.retail.shop import Shop
@@ -27,7 +28,7 @@ _MIN_CONFIDENCE = 0.05
 def recommend_products(shop: Shop, cutoff: dt.date, k: int = 5) -> DataFrame:
     """Each buyer's ``k`` best products among those sold before the cutoff but not to them."""
     lines = shop.purchases.where(F.col("order_date") < cutoff)
-    lines = distinct_after_join(lines.select("customer_id", "order_id", "product_id"))
+    lines = group_after_join(lines, ["customer_id", "order_id", "product_id"])
     training = materialize(lines, "training-lines")
     rules, catalog, bought = run_together(
         training.sparkSession,
@@ -40,19 +41,22 @@ def recommend_products(shop: Shop, cutoff: dt.date, k: int = 5) -> DataFrame:
     raised = bought.join(rules, "product_id").select(
         "customer_id",
         F.col("consequent").alias("product_id"),
+        "share",
         (F.col("weight") * F.col("gain")).alias("gain"),
     )
     popular = _popular_candidates(bought, catalog, k).withColumn("gain", F.lit(0.0))
+    # A bought product enters with a gain of minus infinity, which rules it out in the same pass.
+    ruled_out = bought.select("customer_id", "product_id", F.lit(0.0), F.lit(-math.inf))
+    # Rounding keeps the order of summation from deciding between equal scores.
+    score = F.rint((F.max("share") + F.sum("gain")) * 1e12) / 1e12
     scored = (
         raised.union(popular)
+        .union(ruled_out)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("gain").alias("gain"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .join(catalog, "product_id")
-        # Rounding keeps the order of summation from deciding between equal scores.
-        .withColumn("score", F.rint((F.col("share") + F.col("gain")) * 1e12) / 1e12)
+        .agg(score.alias("score"))
+        .where(F.col("score") >= 0)
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "rank"], k)
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
     return best.select("customer_id", "position", "product_id", "score")
 
 
@@ -65,6 +69,7 @@ def _rules(training: DataFrame) -> DataFrame:
         .select(
             F.col("antecedent").alias("product_id"),
             "consequent",
+            (confidence / lift).alias("share"),
             (confidence - confidence / lift).alias("gain"),
         )
     )
@@ -106,5 +111,5 @@ def _popular_candidates(bought: DataFrame, catalog: DataFrame, k: int) -> DataFr
         owned_near_top.union(top)
         .select("customer_id", following.alias("rank"))
         .join(catalog, "rank")
-        .select("customer_id", "product_id")
+        .select("customer_id", "product_id", "share")
     )

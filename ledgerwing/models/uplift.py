@@ -10,7 +10,7 @@ to one product's own swings in demand and do not draw sales from other products.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.operators.joins import join_summary
+from ledgerwing.operators.joins import broadcast_if_small, join_summary
 from ledgerwing.operators.periods import coverage, well_formed
 from ledgerwing.retail.promotions import during
 from ledgerwing.retail.shop import Shop, net_revenue
@@ -34,7 +34,7 @@ def promotion_uplift(shop: Shop) -> DataFrame:
     plain = sales.where(F.col("n_active").isNull())
     promoted_days = _promoted_days(pieces, sales)
     index = materialize(_demand_index(plain, promoted_days), "demand-index")
-    exposed_days = promoted_days.join(index, "order_date")
+    exposed_days = promoted_days.join(broadcast_if_small(index), "order_date")
     baselines = _baselines(plain, exposed_days, index.agg(F.sum("demand")).scalar())
 
     share = 1 / F.col("n_active")
@@ -109,8 +109,9 @@ def _baselines(plain: DataFrame, exposed_days: DataFrame, total_demand: Column)
 def _demand_index(plain: DataFrame, promoted_days: DataFrame) -> DataFrame:
     """Per day, the lines of its unpromoted products over the lines that they usually have."""
     lines = plain.groupBy("order_date").agg(F.sum("n_lines").alias("n_lines"))
-    even_days = promoted_days.join(lines.select("order_date", F.lit(1).alias("demand")), "order_date")
-    rates = _baselines(plain, even_days, lines.agg(F.count("*")).scalar()).select(
+    flat_index = lines.select("order_date", F.lit(1).alias("demand"))
+    flat_days = promoted_days.join(flat_index, "order_date")
+    rates = _baselines(plain, flat_days, lines.agg(F.count("*")).scalar()).select(
         "product_id", (F.col("plain_n_lines") / F.col("plain_demand")).alias("rate")
     )
     rates = materialize(rates, "product-rates")

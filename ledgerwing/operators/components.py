@@ -15,13 +15,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has a neighbour with the smallest node of its ``component``.
 
     ``edges`` has two non-null bigint columns. The method is the alternating star contraction of
-    Kiveris et al. (2014), with the small-star step widened to contract everything that a task
+    Kiveris et al. (2014), with the small-star step widened to collapse everything that a task
     holds. The number of passes grows with the logarithm of a chain's length, not the length.
     """
     links = edges.toDF("node", "parent")
     while True:
-        # Contracting before the shuffle as well leaves a hub with one link per input task.
-        links = materialize(_contract(_contract(links).repartition("node")), "component-links")
+        # Collapsing before the shuffle as well leaves a hub with one link per input task.
+        links = materialize(_collapse(_collapse(links).repartition("node")), "component-links")
         if _is_forest_of_stars(links):
             break
         lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(roots).withColumnRenamed("parent", "component")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame) -> DataFrame:
     """Within each task, link every node straight to the smallest node it is connected to."""
 
     def link_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,179 +1,180 @@
 """Exact counts of items that occur together, for baskets of any size.
 
-Every function takes the different ``(basket, item)`` rows, without nulls.
-
 Pairing up a basket costs the square of its size, so only baskets of bounded size are expanded.
 Larger ones go through a prefix filter. A pair that shares s baskets shares one that is not
 among either item's s - 1 largest, so each item can set those aside without a frequent pair
 going unseen. A basket that was set aside, however huge, is only probed for pairs already seen.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.operators.joins import join_in_tiles, join_summary, union_all
+from ledgerwing.operators.joins import (
+    broadcast_if_small,
+    group_after_join,
+    join_in_tiles,
+    join_summary,
+    union_all,
+)
 from ledgerwing.operators.ranks import top_per_group
 from ledgerwing.sources.scratch import materialize
 
 SMALL_BASKET = 64
 
 # Setting fewer baskets aside than allowed is still exact, and bounds the probes per pair.
-_MOST_SET_ASIDE = 32
+_MOST_SET_ASIDE = 1000
 _PAIR = ["a", "b", "support_a", "support_b"]
 
 
-def frequent_pairs(
-    items: DataFrame, min_support: int, small_basket: int = SMALL_BASKET
-) -> DataFrame:
-    """Pairs ``a``, ``b`` that share ``n_baskets >= min_support``, with each item's own support.
+class Baskets:
+    """Non-null ``(basket, item)`` rows, arranged for counting; a repeated row counts once.
 
-    Each pair appears once, with the rarer item as ``a``.
+    A basket of at most ``small_basket`` rows is stored as one sorted array, and a larger one
+    stays in rows.
     """
-    return _PairIndex(items, min_support, small_basket).frequent_pairs()
-
-
-def top_pairs(items: DataFrame, k: int, small_basket: int = SMALL_BASKET) -> DataFrame:
-    """The ``k`` pairs ``a < b`` that share the most baskets; ties go to the smaller items."""
-    items = materialize(items, "basket-items")
-    reached = _count_reached_by_k_pairs(items, k, small_basket)
-    pairs = frequent_pairs(items, max(reached, 2), small_basket).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_baskets"
-    )
-    if reached < 2:
-        # Pairs seen once may be needed to fill the list. They tie, so only the smallest can
-        # make it, and a basket's k smallest pairs lie among its k + 1 smallest items.
-        smallest = top_per_group(items, ["basket"], ["item"], k + 1)
-        seen_once = _expand(smallest.withColumn("support", F.lit(1))).select(
-            "a", "b", F.lit(1).alias("n_baskets")
-        )
-        pairs = pairs.union(seen_once).groupBy("a", "b").agg(F.max("n_baskets").alias("n_baskets"))
-    return pairs.orderBy(F.desc("n_baskets"), "a", "b").limit(k)
-
 
-def frequent_sets(
-    items: DataFrame, min_support: int, max_size: int, small_basket: int = SMALL_BASKET
-) -> DataFrame:
-    """Sorted arrays of 2 to ``max_size`` ``items`` held whole by ``n_baskets >= min_support``.
-
-    A set's items, from rarest to most common, form a chain of frequent pairs. Frequent sets
-    are therefore grown along the frequent pairs present in each basket, and a best seller,
-    which comes last, extends almost nothing.
-    """
-    index = _PairIndex(items, min_support, small_basket)
-    frequent = materialize(index.frequent_pairs(), "frequent-pairs")
-    links = materialize(index.occurrences_of(frequent).select("basket", "a", "b"), "pair-baskets")
-
-    members = ["a", "b"]
-    found = [_as_sets(frequent, members)]
-    occurrences = links
-    for size in range(3, max_size + 1):
-        last, added = members[-1], f"item_{size}"
-        members = [*members, added]
-        grown = occurrences.join(links.toDF("basket", last, added), ["basket", last])
-        frequent = (
-            grown.groupBy(members)
-            .agg(F.count("*").alias("n_baskets"))
-            .where(F.col("n_baskets") >= min_support)
+    def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET):
+        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
+        sizes = materialize(sizes.where(F.col("size") > small_basket), "large-sizes")
+        large = broadcast_if_small(sizes)
+        self._small = materialize(_as_arrays(rows.join(large, "basket", "left_anti")), "baskets")
+        self._large = group_after_join(rows.join(large, "basket"), ["basket", "item", "size"])
+        self._ids = self._small.select("basket").union(sizes.select("basket"))
+        self._tile = small_basket
+
+    def count(self) -> Column:
+        """The number of baskets, as a scalar subquery."""
+        return self._ids.agg(F.count("*")).scalar()
+
+    def frequent_pairs(self, min_support: int) -> DataFrame:
+        """Pairs ``a < b`` that share ``n_baskets >= min_support``, with each item's own support."""
+        small_counts = _once_each(_expand(self._small))
+        return self._complete(small_counts, self._set_aside(min_support), min_support)
+
+    def top_pairs(self, k: int) -> DataFrame:
+        """The ``k`` pairs ``a < b`` that share the most baskets; ties go to the smaller items."""
+        small_counts = materialize(_add_up(_once_each(_expand(self._small))), "pair-counts")
+        # The k-th best count in small baskets alone is one that all k winners must reach.
+        leaders = small_counts.orderBy(F.desc("n_baskets")).take(k)
+        reached = leaders[-1].n_baskets if leaders and len(leaders) == k else 0
+        min_support = max(reached, 2)
+        pairs = self._complete(small_counts, self._set_aside(min_support), min_support)
+        pairs = pairs.select("a", "b", "n_baskets")
+        if reached < 2:
+            # Pairs seen once may be needed to fill the list. They tie, so only the smallest can
+            # make it, and a basket's k smallest pairs lie among its k + 1 smallest items.
+            smallest = _as_arrays(top_per_group(self._large, ["basket"], ["item"], k + 1))
+            pairs = (
+                union_all([pairs, small_counts, _once_each(_expand(smallest))])
+                .groupBy("a", "b")
+                .agg(F.max("n_baskets").alias("n_baskets"))
+            )
+        return pairs.orderBy(F.desc("n_baskets"), "a", "b").limit(k)
+
+    def frequent_sets(self, min_support: int, max_size: int) -> DataFrame:
+        """Sorted arrays of 2 to ``max_size`` ``items`` held whole by ``n_baskets >= min_support``.
+
+        A set's items, from rarest to most common, form a chain of frequent pairs. Frequent sets
+        are therefore grown along the frequent pairs present in each basket, and a best seller,
+        which comes last, extends almost nothing.
+        """
+        large = self._set_aside(min_support)
+        in_small = _expand(self._small)
+        frequent = materialize(self._complete(_once_each(in_small), large, min_support), "pairs")
+        seen = in_small.union(self._prefix_pairs(large)).join(frequent.select(_PAIR), ["a", "b"])
+        a_is_rarer = F.col("support_a") <= F.col("support_b")
+        links = seen.unionByName(_probe(frequent, large)).select(
+            "basket",
+            F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")).alias("b"),
         )
-        found.append(_as_sets(frequent, members))
-        occurrences = join_summary(grown, frequent, members, "left_semi")
-    return union_all(found)
-
-
-class _PairIndex:
-    """The frequent items of all baskets, arranged for finding frequent pairs."""
-
-    def __init__(self, items: DataFrame, min_support: int, small_basket: int):
+        links = materialize(links, "pair-baskets")
+
+        members = ["a", "b"]
+        found = [_as_sets(frequent, members)]
+        occurrences = links
+        for size in range(3, max_size + 1):
+            last, added = members[-1], f"item_{size}"
+            members = [*members, added]
+            grown = occurrences.join(links.toDF("basket", last, added), ["basket", last])
+            frequent = _add_up(_once_each(grown)).where(F.col("n_baskets") >= min_support)
+            found.append(_as_sets(frequent, members))
+            occurrences = join_summary(grown, frequent, members, "left_semi")
+        return union_all(found)
+
+    def _set_aside(self, min_support: int) -> DataFrame:
+        """The rows of large baskets, marked ``aside`` in each item's largest ones."""
         if min_support < 2:
             raise ValueError("min_support must be at least 2, or every pair would be frequent")
-        self._min_support = min_support
-        supports = items.groupBy("item").agg(F.count("*").alias("support"))
-        frequent = join_summary(items, supports.where(F.col("support") >= min_support), "item")
-        frequent = materialize(frequent, "frequent-items")
-
-        sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
-        large = join_summary(frequent, sizes.where(F.col("size") > small_basket), "basket")
-        aside = top_per_group(
-            large, ["item"], [F.desc("size"), "basket"], min(min_support - 1, _MOST_SET_ASIDE)
-        ).select("basket", "item", "position")
-        self._large = materialize(
-            large.join(aside, ["basket", "item"], "left").select(
-                "basket", "item", "support", F.col("position").isNotNull().alias("aside")
-            ),
-            "large-baskets",
+        allowed = min(min_support - 1, _MOST_SET_ASIDE)
+        largest = top_per_group(self._large, ["item"], [F.desc("size"), "basket"], allowed)
+        marked = self._large.join(largest, ["basket", "item", "size"], "left")
+        aside = F.col("position").isNotNull().alias("aside")
+        return materialize(marked.select("basket", "item", aside), "large-baskets")
+
+    def _prefix_pairs(self, large: DataFrame) -> DataFrame:
+        """Candidate pairs from what is left of the large baskets after the prefix filter."""
+        left = large.where(~F.col("aside")).select("basket", "item")
+        firsts, seconds = left.toDF("basket", "a"), left.toDF("basket", "b")
+        return join_in_tiles(firsts, seconds, "basket", "b", self._tile).where("a < b")
+
+    def _complete(self, small_counts: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
+        """The frequent pairs, once the large baskets are added to the counts in small ones."""
+        items = (
+            self._small.select(F.explode("items").alias("item"))
+            .unionByName(large.select("item", "aside"), allowMissingColumns=True)
+            .groupBy("item")
+            .agg(F.count("*").alias("support"), F.count("aside").alias("n_large"))
+            .where(F.col("support") >= min_support)
         )
+        items = materialize(items, "item-supports")
+        hopeful = _add_up(small_counts.union(_once_each(self._prefix_pairs(large))))
+        # A pair can gain no more baskets than either of its items has large ones.
+        for end in "ab":
+            hopeful = (
+                hopeful.join(items.toDF(end, f"support_{end}", "n_large"), end)
+                .where(F.col("n_baskets") + F.col("n_large") >= min_support)
+                .drop("n_large")
+            )
+        hopeful = materialize(hopeful.select(*_PAIR, "n_baskets"), "hopeful-pairs")
+        counts = _add_up(hopeful.union(_once_each(_probe(hopeful, large))))
+        return counts.where(F.col("n_baskets") >= min_support)
 
-        large_ids = self._large.select("basket").distinct()
-        small = join_summary(frequent, large_ids, "basket", "left_anti")
-        prefixes = self._large.where(~F.col("aside"))
-        self._seen = _expand(small).unionByName(_pair_in_tiles(prefixes, small_basket))
-
-    def frequent_pairs(self) -> DataFrame:
-        seen = self._seen.groupBy(_PAIR).agg(F.count("*").alias("n_baskets"))
-        probed = self._probe_set_aside(seen).select(*_PAIR, F.lit(1).alias("n_baskets"))
-        return (
-            seen.union(probed)
-            .groupBy(_PAIR)
-            .agg(F.sum("n_baskets").alias("n_baskets"))
-            .where(F.col("n_baskets") >= self._min_support)
-        )
 
-    def occurrences_of(self, pairs: DataFrame) -> DataFrame:
-        """One row per given pair and basket that holds it."""
-        seen = self._seen.join(pairs, ["a", "b"], "left_semi")
-        return seen.unionByName(self._probe_set_aside(pairs))
+def _as_arrays(bounded: DataFrame) -> DataFrame:
+    return bounded.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
-    def _probe_set_aside(self, pairs: DataFrame) -> DataFrame:
-        """One row per pair and basket that holds it but was set aside by either item."""
-        ends = F.array(
-            F.struct(F.col("a").alias("owner"), F.col("b").alias("item")),
-            F.struct(F.col("b").alias("owner"), F.col("a").alias("item")),
-        )
-        set_aside = self._large.where("aside").select("basket", F.col("item").alias("owner"))
-        found_from_both_ends = F.col("aside") & (F.col("owner") == F.col("b"))
-        return (
-            pairs.select(*_PAIR, F.inline(ends))
-            .join(set_aside, "owner")
-            .join(self._large, ["basket", "item"])
-            .where(~found_from_both_ends)
-            .select("basket", *_PAIR)
-        )
 
+def _expand(arrays: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    firsts = arrays.select("basket", "items", F.posexplode("items").alias("index", "a"))
+    return firsts.select("basket", "a", F.explode(later_items).alias("b"))
 
-def _expand(bounded: DataFrame) -> DataFrame:
-    """Pairs within baskets whose size the caller has bounded, rarer item first."""
-    members = F.sort_array(F.collect_list(F.struct("support", "item")))
-    later = F.slice("members", F.col("index") + 2, F.size("members"))
-    return (
-        bounded.groupBy("basket")
-        .agg(members.alias("members"))
-        .select("basket", "members", F.posexplode("members").alias("index", "first"))
-        .select(
-            "basket",
-            F.col("first.support").alias("support_a"),
-            F.col("first.item").alias("a"),
-            F.inline(later).alias("support_b", "b"),
-        )
-    )
 
+def _once_each(occurrences: DataFrame) -> DataFrame:
+    return occurrences.drop("basket").withColumn("n_baskets", F.lit(1))
 
-def _pair_in_tiles(prefixes: DataFrame, tile: int) -> DataFrame:
-    """Candidate pairs from what is left of the large baskets after the prefix filter."""
-    rows = prefixes.select("basket", "item", "support")
-    left, right = rows.toDF("basket", "a", "support_a"), rows.toDF("basket", "b", "support_b")
-    rarer_first = (F.col("support_a") < F.col("support_b")) | (
-        (F.col("support_a") == F.col("support_b")) & (F.col("a") < F.col("b"))
-    )
-    return join_in_tiles(left, right, "basket", "b", tile).where(rarer_first)
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    pair = [name for name in counts.columns if name != "n_baskets"]
+    return counts.groupBy(pair).agg(F.sum("n_baskets").alias("n_baskets"))
 
 
-def _count_reached_by_k_pairs(items: DataFrame, k: int, n_leaders: int) -> int:
-    """A lower bound on the k-th best count, from the pairs among the most common items."""
-    leaders = items.groupBy("item").agg(F.count("*").alias("support"))
-    leaders = leaders.orderBy(F.desc("support"), "item").limit(n_leaders)
-    counts = _expand(items.join(leaders, "item")).groupBy("a", "b").count()
-    best = counts.orderBy(F.desc("count")).take(k)
-    return best[-1]["count"] if best and len(best) == k else 0
+def _probe(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """One row per pair and large basket that holds it but was set aside by either item."""
+    ends = F.array(
+        F.struct(F.col("a").alias("owner"), F.col("b").alias("item")),
+        F.struct(F.col("b").alias("owner"), F.col("a").alias("item")),
+    )
+    set_aside = large.where("aside").select("basket", F.col("item").alias("owner"))
+    found_from_both_ends = F.col("aside") & (F.col("owner") == F.col("b"))
+    return (
+        pairs.select(*_PAIR, F.inline(ends))
+        .join(set_aside, "owner")
+        .join(large, ["basket", "item"])
+        .where(~found_from_both_ends)
+        .select("basket", *_PAIR)
+    )
 
 
 def _as_sets(counted: DataFrame, members: list[str]) -> DataFrame:

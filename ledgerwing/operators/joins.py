@@ -27,13 +27,15 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_BYTES) ->
     return F.broadcast(lookup) if size <= limit_bytes else lookup
 
 
-def distinct_after_join(joined: DataFrame) -> DataFrame:
-    """The different rows of a join whose key is among the columns.
+def group_after_join(joined: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:
+    """Totals per group, or just the different groups, of a join whose key is among ``keys``.
 
-    A plain ``distinct`` would rely on the join's partitioning and so forbid adaptive execution
-    to split a hot key. Grouping by a struct asks for a shuffle of its own.
+    A plain ``groupBy`` would rely on the join's partitioning and so forbid adaptive execution to
+    split a hot key. Grouping by a struct asks for a shuffle of its own.
     """
-    return joined.select(F.struct("*").alias("row")).distinct().select("row.*")
+    group = F.struct(*keys).alias("_group")
+    grouped = joined.groupBy(group).agg(*totals) if totals else joined.select(group).distinct()
+    return grouped.select("_group.*", *grouped.columns[1:])
 
 
 def join_summary(

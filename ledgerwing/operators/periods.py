@@ -35,10 +35,12 @@ def merge_periods(periods: DataFrame, key: str) -> DataFrame:
     )
 
 
-def coverage(periods: DataFrame, key: str) -> DataFrame:
-    """Cut each key's periods into disjoint pieces, with ``n_active`` periods covering each.
+def timeline(periods: DataFrame, key: str) -> DataFrame:
+    """Cut each key's calendar into stretches, with the ``n_active`` periods covering each.
 
-    A day lies in at most one piece, so joining to the pieces never multiplies rows.
+    A stretch lies wholly before, within or after any of the key's periods. The first has no
+    ``start_date``, and the last ends with the last period. A day lies in at most one stretch, so
+    joining to them never multiplies rows.
     """
     opens = F.struct(F.unix_date("start_date").alias("day"), F.lit(1).alias("change"))
     closes = F.struct((F.unix_date("end_date") + 1).alias("day"), F.lit(-1).alias("change"))
@@ -50,14 +52,18 @@ def coverage(periods: DataFrame, key: str) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .select(
             key,
-            F.date_from_unix_date("day").alias("start_date"),
-            F.date_from_unix_date(F.lead("day").over(by_day) - 1).alias("end_date"),
-            F.sum("change").over(by_day).alias("n_active"),
+            F.date_from_unix_date(F.lag("day").over(by_day)).alias("start_date"),
+            F.date_from_unix_date(F.col("day") - 1).alias("end_date"),
+            (F.sum("change").over(by_day) - F.col("change")).alias("n_active"),
         )
-        .where(F.col("n_active") > 0)
     )
 
 
+def coverage(periods: DataFrame, key: str) -> DataFrame:
+    """The stretches of the :func:`timeline` that at least one period covers."""
+    return timeline(periods, key).where(F.col("n_active") > 0)
+
+
 def with_run_number(daily: DataFrame, keys: Sequence[str], day: str, state: str) -> DataFrame:
     """Number, as ``run``, each key's unbroken runs of successive rows with the same state.
 

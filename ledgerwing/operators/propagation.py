@@ -20,6 +20,11 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forward, backward)), "votes")
 
 
+def most_voted(value: str, votes: str) -> Column:
+    """The value of a group's row with the most votes; ties go to the smaller value."""
+    return F.max_by(value, F.struct(votes, -F.col(value)))
+
+
 def spread_by_vote(
     links: DataFrame, seeds: DataFrame, normalize: Callable[[Column], Column] = lambda value: value
 ) -> DataFrame:
@@ -42,7 +47,7 @@ def spread_by_vote(
             .agg(F.sum("votes").alias("votes"))
         )
         winners = tally.groupBy("node").agg(
-            F.max_by("value", F.struct("votes", -F.col("value"))).alias("value"),
+            most_voted("value", "votes").alias("value"),
             F.lit(len(rings)).alias("ring"),
             F.max("votes").alias("votes"),
         )

@@ -19,12 +19,13 @@ class DurationCheck:
 
     summary: DataFrame
     histogram: DataFrame
+    durations: DataFrame
     view: str
     source_columns: list[tuple[str, str]]
 
     def preview(self, rows: int = 10) -> DataFrame:
         """A few flights from the view, with raw and derived times side by side."""
-        return self.summary.sparkSession.table(self.view).limit(rows)
+        return self.durations.limit(rows)
 
 
 def audit_local_durations(
@@ -46,6 +47,7 @@ def audit_local_durations(
     return DurationCheck(
         summary=mismatches.duration_audit(durations, tolerance_seconds),
         histogram=mismatches.histogram(durations),
+        durations=durations,
         view=LOCAL_DURATIONS_VIEW,
         source_columns=flights.dtypes,
     )
@@ -73,6 +75,7 @@ def reconcile_utc_durations(
     return DurationCheck(
         summary=mismatches.mismatch_rate(durations, tolerance_seconds=tolerance_seconds),
         histogram=mismatches.histogram(durations),
+        durations=durations,
         view=UTC_DURATIONS_VIEW,
         source_columns=flights.dtypes,
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwing.errors import KeyViolationError
 from ledgerwing.operators.keys import key_summary
+from ledgerwing.retail.shop import Shop
 from ledgerwing.sources.files import Location
 from ledgerwing.sources.outputs import is_published, publish, run_together
 from ledgerwing.sources.schemas import RETAIL_FOREIGN_KEYS, RETAIL_PRIMARY_KEYS, RETAIL_TABLES
@@ -41,3 +42,21 @@ def set_up_retail_schema(
             )
         )
     return summary
+
+
+def store_bucketed_schema(spark: SparkSession, source: str, database: str, buckets: int) -> Shop:
+    """Copy the retail tables into a catalog database, with orders and lines bucketed by order.
+
+    Joining lines to orders is the largest shuffle of most analyses; on these tables the lines
+    stay where they are. A bucket cannot be split, so the plain copy is the better choice when a
+    single order holds much of the data. Tables that already exist are left as they are.
+    """
+    verify_tables(spark, source, RETAIL_TABLES)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for name in RETAIL_TABLES:
+        table = read_as_stored(spark, source, name)
+        writer = table.write
+        if "order_id" in table.columns:
+            writer = table.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id")
+        writer.saveAsTable(f"{database}.{name}", format="parquet", mode="ignore")
+    return Shop.from_catalog(spark, database)

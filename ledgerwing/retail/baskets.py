@@ -10,26 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.operators.components import connected_components
-from ledgerwing.operators.itemsets import frequent_pairs, frequent_sets, top_pairs
-from ledgerwing.operators.joins import distinct_after_join, join_summary
+from ledgerwing.operators.itemsets import Baskets
+from ledgerwing.operators.joins import group_after_join, join_summary
 from ledgerwing.operators.similarity import similar_sets
 from ledgerwing.retail.shop import Shop
 from ledgerwing.retail.thresholds import Thresholds
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """The different ``(basket, item)`` rows of order lines."""
-    return (
-        lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-        .select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-        .distinct()
-    )
+def order_baskets(lines: DataFrame) -> Baskets:
+    """The baskets of order lines that have both an order and a product."""
+    rows = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    return Baskets(rows.select("order_id", "product_id").toDF("basket", "item"))
 
 
 def association_rules(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Rules in both directions between products that share ``min_orders`` orders or more."""
-    items = basket_items(lines)
-    n_baskets = items.agg(F.count_distinct("basket")).scalar()
+    baskets = order_baskets(lines)
 
     def rule(given: str, then: str) -> Column:
         return F.struct(
@@ -41,21 +37,22 @@ def association_rules(lines: DataFrame, min_orders: int = 5) -> DataFrame:
         )
 
     return (
-        frequent_pairs(items, min_orders)
+        baskets.frequent_pairs(min_orders)
         .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-        .withColumn("lift", F.col("confidence") * n_baskets / F.col("support"))
+        .withColumn("lift", F.col("confidence") * baskets.count() / F.col("support"))
         .drop("support")
     )
 
 
 def product_pairs(shop: Shop, k: int = Thresholds.top_pairs) -> DataFrame:
     """The ``k`` product pairs that share the most orders; ties go to the smaller ids."""
-    return top_pairs(basket_items(shop.lines), k).toDF("product_a", "product_b", "n_orders")
+    return order_baskets(shop.lines).top_pairs(k).toDF("product_a", "product_b", "n_orders")
 
 
 def frequent_product_sets(shop: Shop, min_orders: int = 10, max_size: int = 4) -> DataFrame:
     """Sets of 2 to ``max_size`` products that at least ``min_orders`` orders hold completely."""
-    return frequent_sets(basket_items(shop.lines), min_orders, max_size).select(
+    sets = order_baskets(shop.lines).frequent_sets(min_orders, max_size)
+    return sets.select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("n_baskets").alias("n_orders"),
@@ -72,9 +69,8 @@ def product_bundles(
     """
     shared = F.col("n_baskets")
     either = F.col("support_a") + F.col("support_b") - shared
-    links = frequent_pairs(basket_items(shop.lines), min_orders).where(
-        shared * min_share.denominator >= either * min_share.numerator
-    )
+    pairs = order_baskets(shop.lines).frequent_pairs(min_orders)
+    links = pairs.where(shared * min_share.denominator >= either * min_share.numerator)
     members = connected_components(links.select("a", "b")).toDF("product_id", "bundle_id")
     sizes = members.groupBy("bundle_id").agg(F.count("*").alias("bundle_size"))
     return join_summary(members, sizes, "bundle_id").select(*members.columns, "bundle_size")
@@ -84,7 +80,7 @@ def similar_customers(
     shop: Shop, min_similarity: Fraction = Fraction(2, 5), min_products: int = 5
 ) -> DataFrame:
     """Every pair of customers whose sets of bought products reach a Jaccard similarity."""
-    bought = distinct_after_join(shop.purchases.select("customer_id", "product_id"))
+    bought = group_after_join(shop.purchases, ["customer_id", "product_id"])
     return similar_sets(bought.toDF("owner", "item"), min_similarity, min_products).toDF(
         "customer_a", "customer_b", "shared_products", "similarity"
     )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.decimals import MONEY_TOTAL, money_or_zero, money_sum, ratio
-from ledgerwing.operators.joins import join_periods, join_summary
-from ledgerwing.operators.periods import coverage, merge_periods, well_formed
+from ledgerwing.operators.joins import group_after_join, join_periods, join_summary
+from ledgerwing.operators.periods import coverage, merge_periods, timeline, well_formed
 from ledgerwing.retail.shop import Shop, is_discounted, line_revenue, list_revenue
 from ledgerwing.retail.thresholds import Thresholds
 
@@ -62,7 +62,7 @@ def promotion_spend_per_order(shop: Shop) -> DataFrame:
 
 def promotion_revenue(shop: Shop) -> DataFrame:
     """List revenue of the promoted product during each promotion with a sale, highest first."""
-    totals = during(_daily_sales(shop), shop.promotions).groupBy("promotion_id")
+    totals = during(_stretch_sales(shop), shop.promotions).groupBy("promotion_id")
     return (
         totals.agg(F.max("product_id").alias("product_id"), F.sum("units").alias("units"))
         .join(shop.products, "product_id")
@@ -80,7 +80,7 @@ def incremental_revenue(shop: Shop) -> DataFrame:
     is_before = F.col("order_date") < F.col("start_date")
     totals = (
         well_formed(shop.promotions)
-        .join(_daily_sales(shop), "product_id")
+        .join(_stretch_sales(shop), "product_id")
         .where(F.col("order_date") <= F.col("end_date"))
         .groupBy("promotion_id")
         .agg(
@@ -111,14 +111,14 @@ def promotion_scorecard(shop: Shop) -> DataFrame:
     totals = (
         promotions.select(_PERIOD)
         .distinct()
-        .join(_daily_visits(shop), "product_id")
+        .join(_stretch_visits(shop), "product_id")
         .where(F.col("order_date") <= F.col("end_date"))
         .groupBy(_PERIOD)
         .agg(
             _sum_if(~is_before, "units").alias("units"),
             _sum_if(~is_before & is_first_visit, "visitors").alias("buyers"),
             _sum_if(is_before, "units").alias("earlier_units"),
-            F.max(F.when(is_before, F.datediff("start_date", "order_date"))).alias("earlier_days"),
+            F.max(F.when(is_before, F.datediff("start_date", "sold_on"))).alias("earlier_days"),
         )
         .join(shop.products, "product_id")
     )
@@ -141,17 +141,12 @@ def promotion_scorecard(shop: Shop) -> DataFrame:
 
 def promotion_calendar(shop: Shop) -> DataFrame:
     """Each product's unbroken promoted periods, with list revenue that counts no line twice."""
-    periods = merge_periods(shop.promotions, "product_id").join(shop.products, "product_id")
-    sales = _daily_sales(shop).withColumnRenamed("product_id", "sold_id")
-    sold_within = [
-        F.col("sold_id") == F.col("product_id"),
-        F.col("order_date").between(F.col("start_date"), F.col("end_date")),
-    ]
-    # Both sides have at most one row per product and day, so no product can be hot here.
+    periods = merge_periods(shop.promotions, "product_id")
+    sales = during(shop.dated_lines, periods).groupBy(_PERIOD).agg(F.sum("quantity").alias("units"))
     return (
-        periods.join(sales, sold_within, "left")
-        .groupBy(*_PERIOD, "n_periods")
-        .agg(money_or_zero(F.sum(list_revenue("units"))))
+        periods.join(sales, _PERIOD, "left")
+        .join(shop.products, "product_id")
+        .select(*_PERIOD, "n_periods", money_or_zero(list_revenue("units")))
         .toDF("product_id", "period_start", "period_end", "n_promotions", "period_revenue")
     )
 
@@ -175,27 +170,43 @@ def _promoted_purchases(shop: Shop) -> DataFrame:
     return during(shop.purchases, coverage(shop.promotions, "product_id"))
 
 
-def _daily_sales(shop: Shop) -> DataFrame:
-    """Units per product and order date, so a promotion meets days rather than single lines."""
-    return shop.dated_lines.groupBy("product_id", "order_date").agg(
-        F.sum("quantity").alias("units"), F.count("quantity").alias("n_quantities")
+def _lines_by_stretch(shop: Shop) -> DataFrame:
+    """Lines of promoted products, with ``order_date`` moved to the end of its timeline stretch.
+
+    No promotion can tell the days of a stretch apart, so lines can be totalled per stretch before
+    they meet promotions. A product has no more stretches than the calendar has days. The real
+    date is kept as ``sold_on``, and lines after a product's last promotion drop out.
+    """
+    return (
+        join_summary(shop.dated_lines, timeline(shop.promotions, "product_id"), "product_id")
+        .withColumnRenamed("order_date", "sold_on")
+        .where(F.col("sold_on").between(F.coalesce("start_date", "sold_on"), F.col("end_date")))
+        .withColumnRenamed("end_date", "order_date")
     )
 
 
-def _daily_visits(shop: Shop) -> DataFrame:
-    """Units and customers per product and date, by when the customer last bought the product.
+def _stretch_sales(shop: Shop) -> DataFrame:
+    """Units, and lines that state a quantity, per product and stretch."""
+    totals = F.sum("quantity").alias("units"), F.count("quantity").alias("n_quantities")
+    return group_after_join(_lines_by_stretch(shop), ["product_id", "order_date"], *totals)
+
+
+def _stretch_visits(shop: Shop) -> DataFrame:
+    """Units and promoted customers per product and stretch, by the customer's previous stretch.
 
-    A period's different buyers are its visitors whose previous purchase lies before its start,
-    which turns a distinct count per promotion into a plain sum.
+    A period's different buyers are its visitors whose previous visit lies before its start, which
+    turns a distinct count per promotion into a plain sum.
     """
-    history = Window.partitionBy("product_id", "customer_id").orderBy("order_date")
+    visitor = F.when(F.col("n_active") > 0, F.col("customer_id")).alias("visitor")
+    history = Window.partitionBy("product_id", "visitor").orderBy("order_date")
+    first_sale = F.min("sold_on").alias("sold_on")
+    visit = ["product_id", visitor, "order_date"]
+    units = F.sum("quantity").alias("units")
     return (
-        shop.dated_lines.where(F.col("order_date").isNotNull())
-        .groupBy("product_id", "customer_id", "order_date")
-        .agg(F.sum("quantity").alias("units"))
+        group_after_join(_lines_by_stretch(shop), visit, units, first_sale)
         .withColumn("previous_date", F.lag("order_date").over(history))
         .groupBy("product_id", "order_date", "previous_date")
-        .agg(F.sum("units").alias("units"), F.count("customer_id").alias("visitors"))
+        .agg(F.sum("units").alias("units"), F.count("visitor").alias("visitors"), first_sale)
     )
 
 

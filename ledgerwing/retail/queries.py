@@ -69,6 +69,11 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_cube(Shop.from_folder(spark, folder))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain month by month why revenue at catalog prices differs from what was charged."""
+    return revenue.revenue_bridge(Shop.from_folder(spark, folder))
+
+
 def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Find the orders whose total is not backed by their lines."""
     return revenue.order_total_reconciliation(Shop.from_folder(spark, folder))

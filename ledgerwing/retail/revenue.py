@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.dates import month_start, months_before
-from ledgerwing.functions.decimals import MONEY, MONEY_TOTAL, money_sum, ratio, rounded_ratio
+from ledgerwing.functions.decimals import (
+    MONEY,
+    MONEY_TOTAL,
+    money_or_zero,
+    money_sum,
+    ratio,
+    rounded_ratio,
+)
 from ledgerwing.retail.shop import Shop, line_revenue, list_revenue, net_revenue
 from ledgerwing.retail.thresholds import Thresholds
 
@@ -120,41 +127,41 @@ def revenue_cube(shop: Shop) -> DataFrame:
 
     ``level`` adds 4 when the region is totalled over, 2 for the category and 1 for the month.
 
-    An order has one region and one month, so order counts add up along those two. Only the
-    category needs a distinct count, which doubles the lines once instead of copying them into
-    all eight groupings; the other subtotals are then taken from a small table.
+    An order has one region and one month, so order counts add up along those two. Marking one
+    category of each order makes them add up across categories as well. The cube then needs no
+    distinct count and is taken from a small table instead of eight copies of the lines.
     """
+    dimensions = ["region", "category", "month"]
     measures = ["units", "list_revenue", "line_revenue"]
-    sums = [F.sum(measure).alias(measure) for measure in measures]
-    per_order = (
+    nth_category = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
+    cells = (
         shop.lines.join(shop.products, "product_id")
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
+        .groupBy("order_id", "category")
         .agg(
-            F.grouping("category").alias("all_categories"),
             F.sum("quantity").alias("units"),
             F.sum(list_revenue()).alias("list_revenue"),
             F.sum(line_revenue()).alias("line_revenue"),
         )
+        .withColumn("is_marked", nth_category == 1)
+        .join(shop.known_orders.withColumn("month", month_start("order_date")), "order_id")
+        .groupBy(dimensions)
+        .agg(
+            F.count("*").alias("in_category"),
+            F.count_if("is_marked").alias("marked"),
+            *(F.sum(measure).alias(measure) for measure in measures),
+        )
     )
-    orders = shop.known_orders.withColumn("month", month_start("order_date"))
-    category = ["all_categories", "category"]
-    cells = (
-        per_order.join(orders, "order_id")
-        .groupBy(*category, "region", "month")
-        .agg(F.count("*").alias("n_orders"), *sums)
-    )
-    subtotals = [category + rest for rest in (["region", "month"], ["region"], ["month"], [])]
-    level = F.grouping("region") * 4 + F.col("all_categories") * 2 + F.grouping("month")
+    n_orders = F.when(F.grouping("category") == 1, F.sum("marked")).otherwise(F.sum("in_category"))
     return (
-        cells.groupingSets(subtotals, *category, "region", "month")
+        cells.cube(*dimensions)
         .agg(
-            level.cast("int").alias("level"),
-            F.sum("n_orders").alias("n_orders"),
+            F.grouping_id().cast("int").alias("level"),
+            n_orders.alias("n_orders"),
             F.sum("units").alias("units"),
             money_sum("list_revenue").alias("list_revenue"),
             money_sum("line_revenue").alias("line_revenue"),
         )
-        .select("level", "region", "category", "month", "n_orders", *measures)
+        .select("level", *dimensions, "n_orders", *measures)
     )
 
 
@@ -183,3 +190,32 @@ def order_total_reconciliation(shop: Shop, tolerance: Decimal = Decimal("0.01"))
         )
         .where(F.col("problem").isNotNull())
     )
+
+
+def revenue_bridge(shop: Shop) -> DataFrame:
+    """Per month, the steps that lead from list revenue to order revenue.
+
+    ``price_changes`` turns list into line revenue, and so also holds the lines of products without
+    a catalog price. ``discounts`` is negative, and ``unexplained`` is what the order totals differ
+    from their lines by. The first four amounts add up to the fifth exactly; nulls count as 0.
+    """
+    month = month_start("order_date").alias("month")
+    lines = shop.dated_lines.join(shop.products, "product_id", "left").select(
+        month,
+        list_revenue().alias("listed"),
+        line_revenue().alias("sold"),
+        net_revenue().alias("net"),
+    )
+    amounts = lines.unionByName(shop.orders.select(month, "total_amount"), allowMissingColumns=True)
+    listed, sold, net, charged = (money_or_zero(F.sum(name)) for name in amounts.columns[1:])
+    return (
+        amounts.groupBy("month")
+        .agg(
+            listed.alias("list_revenue"),
+            (sold - listed).alias("price_changes"),
+            (net - sold).alias("discounts"),
+            (charged - net).alias("unexplained"),
+            charged.alias("order_revenue"),
+        )
+        .orderBy(F.asc_nulls_last("month"))
+    )

@@ -13,7 +13,7 @@ from ledgerwing.sources.tables import read_table
 class Shop:
     """The retail tables, each loaded by name when an analysis first needs it.
 
-    ``load`` can be any source of DataFrames, such as ``spark.table``. Each table's first column
+    ``load`` can be any source of DataFrames, such as a JDBC reader. Each table's first column
     is taken to be unique; a foreign key may be null or lack its parent.
     """
 
@@ -25,6 +25,11 @@ class Shop:
         """The shop whose tables lie in a folder as Parquet."""
         return cls(partial(read_table, spark, folder))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Shop":
+        """The shop whose tables are in a database of the session's catalog."""
+        return cls(lambda name: spark.table(f"{database}.{name}"))
+
     @cached_property
     def customers(self) -> DataFrame:
         return self._load("customers")

@@ -54,6 +54,11 @@ class Location:
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
+    def delete_on_exit(self) -> None:
+        """Remove this folder when the application ends, under the same condition."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwing.errors import StorageError
+from ledgerwing.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,10 +35,26 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to Parquet and reading them back.
 
-    The copy is read column by column and has a measured size, which Spark checks before it
-    broadcasts anything.
+    The copy is read column by column and has a measured size, which is checked before anything
+    is broadcast. It lasts until the application ends.
     """
+    stored, folder = _write_to_new_folder(rows, purpose)
+    folder.delete_on_exit()
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for an application that never ends: the copy lasts for a block."""
+    stored, folder = _write_to_new_folder(rows, purpose)
+    try:
+        yield stored
+    finally:
+        folder.delete()
+
+
+def _write_to_new_folder(rows: DataFrame, purpose: str) -> tuple[DataFrame, Location]:
     spark = rows.sparkSession
-    path = new_workspace(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Location(spark, new_workspace(spark, purpose))
+    rows.write.parquet(folder.path, mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(folder.path), folder

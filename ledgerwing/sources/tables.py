@@ -31,6 +31,15 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make every table in the folder available to ``spark.sql`` by name, and list the names."""
+    entries = Location(spark, folder).names()
+    names = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+    for name in names:
+        read_as_stored(spark, folder, name).createOrReplaceTempView(f"`{name}`")
+    return names
+
+
 def verify_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """Raise :class:`SchemaMismatchError` unless the tables have every declared column and type.
 

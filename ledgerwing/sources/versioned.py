@@ -42,8 +42,8 @@ class VersionedTable:
     shows the table as that version found it. Together these make a replayed batch harmless,
     even one that had already changed some of its tables.
 
-    One job at a time may write. ``partition`` must give a bounded number of labels, each a
-    non-null whole number.
+    One job at a time may write; a reader opens the table anew to see that job's later commits.
+    ``partition`` must give a bounded number of labels, each a non-null whole number.
     """
 
     def __init__(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwing.functions.dates import first_day_outside_lookback
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.outputs import run_together
-from ledgerwing.sources.scratch import materialize
+from ledgerwing.sources.scratch import materialized
 from ledgerwing.sources.versioned import VersionedTable, id_bucket
 from ledgerwing.streaming.job import StreamJob
 
@@ -74,16 +74,17 @@ class LoyaltyAlerts(StreamJob):
             .join(self._fixed("customers"), "customer_id", "left_semi")
             .join(standing, "customer_id", "left")
             .where(F.col("order_date") <= F.coalesce("qualified_on", "order_date"))
+            .select(self.order_days.schema.names)
         )
-        arrivals = materialize(arrivals.select(self.order_days.schema.names), "order-days")
-        earlier = self.order_days.read_near(arrivals, before=version)
-        history = earlier.join(arrivals, "customer_id", "left_semi").union(arrivals)
-        revised = first_qualifying_day(history, self._months, self._more_than)
-        alerts = standing.join(arrivals, "customer_id", "left_anti").union(revised)
-        run_together(
-            self.spark,
-            [
-                lambda: self.alerts.replace(alerts, version),
-                lambda: self.order_days.append(arrivals, version),
-            ],
-        )
+        with materialized(arrivals, "order-days") as arrivals:
+            earlier = self.order_days.read_near(arrivals, before=version)
+            history = earlier.join(arrivals, "customer_id", "left_semi").union(arrivals)
+            revised = first_qualifying_day(history, self._months, self._more_than)
+            alerts = standing.join(arrivals, "customer_id", "left_anti").union(revised)
+            run_together(
+                self.spark,
+                [
+                    lambda: self.alerts.replace(alerts, version),
+                    lambda: self.order_days.append(arrivals, version),
+                ],
+            )

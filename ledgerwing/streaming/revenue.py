@@ -19,7 +19,7 @@ from ledgerwing.retail.promotions import during
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.schemas import SCHEMAS
-from ledgerwing.sources.scratch import materialize
+from ledgerwing.sources.scratch import materialized
 from ledgerwing.sources.versioned import VersionedTable, id_bucket
 from ledgerwing.streaming.job import StreamJob, add_up
 
@@ -117,9 +117,9 @@ class PromotionRevenue(StreamJob):
             .join(self._fixed("products"), "product_id")
             .select("promotion_id", "n_lines", revenue.alias("promo_revenue"))
         )
-        changes = materialize(changes, "promotion-changes")
-        totals = self.totals.read_near(changes, before=version)
-        self.totals.replace(add_up(totals, changes, ["promotion_id"]), version)
+        with materialized(changes, "promotion-changes") as changes:
+            totals = self.totals.read_near(changes, before=version)
+            self.totals.replace(add_up(totals, changes, ["promotion_id"]), version)
 
 
 class CorrectedRevenue(StreamJob):
@@ -154,31 +154,36 @@ class CorrectedRevenue(StreamJob):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         accepted, rejected = screen_feed(batch, self._fixed("customers"))
-        arrivals = latest_per_key(accepted, ["order_id"], PRECEDENCE)
         stored = self.order_versions.read_near(accepted, before=version)
-        as_version = F.struct(*PRECEDENCE)
-        winners = (
-            arrivals.join(stored.select("order_id", as_version.alias("old")), "order_id", "left")
-            .groupBy(arrivals.columns)
-            .agg(F.max("old").alias("old"))
-            .where(F.col("old").isNull() | (as_version > F.col("old")))
-        )
-        winners = materialize(winners, "winning-versions")
-        replaced = winners.where(F.col("old").isNotNull()).select("old.*")
-        run_together(
-            self.spark,
-            [
-                lambda: self._book(_entries(winners, +1).union(_entries(replaced, -1)), version),
-                lambda: self.order_versions.append(winners, version),
-                lambda: self.quarantine.append(rejected, version),
-            ],
-        )
+        with materialized(_winning_versions(accepted, stored), "winning-versions") as winners:
+            replaced = winners.where(F.col("old").isNotNull()).select("old.*")
+            entries = _entries(winners, +1).union(_entries(replaced, -1))
+            run_together(
+                self.spark,
+                [
+                    lambda: self._book(entries, version),
+                    lambda: self.order_versions.append(winners, version),
+                    lambda: self.quarantine.append(rejected, version),
+                ],
+            )
 
     def _book(self, entries: DataFrame, version: int) -> None:
         totals = add_up(self.totals.read(before=version), entries, ["month"])
         self.totals.replace(totals.where(F.col("n_orders") > 0), version)
 
 
+def _winning_versions(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per order, the best arrival if it beats the best stored version, which is kept as ``old``."""
+    arrivals = latest_per_key(accepted, ["order_id"], PRECEDENCE)
+    as_version = F.struct(*PRECEDENCE)
+    return (
+        arrivals.join(stored.select("order_id", as_version.alias("old")), "order_id", "left")
+        .groupBy(arrivals.columns)
+        .agg(F.max("old").alias("old"))
+        .where(F.col("old").isNull() | (as_version > F.col("old")))
+    )
+
+
 def _entries(orders: DataFrame, sign: int) -> DataFrame:
     """Orders as additions to, or with a negative sign withdrawals from, their month."""
     return orders.select(

@@ -1,6 +1,8 @@
 """Comparing query results with DuckDB and with each other."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -34,6 +36,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as bags: doubles nearly, everything else exactly."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)

@@ -90,7 +90,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return line_id, order_id, product_id, quantity, amount(), pick(0, 0, "0.05", "0.10", "0.15")
 
     def promotion(promotion_id: int) -> tuple:
-        start = dt.date.fromisoformat(rng.choice(_ORDER_DATES)) - dt.timedelta(rng.choice([0, 1, 9]))
+        start = dt.date.fromisoformat(rng.choice(_ORDER_DATES))
+        start -= dt.timedelta(rng.choice([0, 1, 9]))
         end = start + dt.timedelta(rng.choice([-1, 0, 0, 1, 8, 30, 89]))
         end = dt.date.max if rng.random() < 0.02 else end
         return promotion_id, hot_id(40), maybe(start), maybe(end), pick(5, 10)

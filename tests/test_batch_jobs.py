@@ -12,14 +12,15 @@ from ledgerwing.plans import duration_checks
 from ledgerwing.plans.business_report import write_business_report
 from ledgerwing.plans.flight_reports import FlightLog, merge_flight_reports
 from ledgerwing.plans.order_feed import OrderBook, merge_order_feed
-from ledgerwing.plans.schema_setup import set_up_retail_schema
+from ledgerwing.plans.schema_setup import set_up_retail_schema, store_bucketed_schema
 from ledgerwing.plans.validated_load import load_validated_flights
 from ledgerwing.quality.queries import foreign_key_audit, primary_key_audit
+from ledgerwing.retail.promotions import promotion_revenue
 from ledgerwing.retail.thresholds import YEAR_END
 from ledgerwing.sources.outputs import current_edition
 from ledgerwing.sources.schemas import RETAIL_TABLES, SCHEMAS
 from ledgerwing.sources.tables import read_as_stored, read_table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_rows
 from tests.odd_rows import odd_tables
 from tests.stops import stopping_before
 from tests.tables import flight, frame, write_tables
@@ -43,12 +44,20 @@ def test_schema_setup_completes_after_a_stop_and_keeps_finished_copies(spark, od
         assert_same_rows(copy, sql_rows(odd_folder, f"SELECT * FROM {name}"))
 
 
-def test_strict_setup_judges_the_copies_and_names_the_key(spark, odd_folder, empty_folder, tmp_path):
+def test_strict_setup_names_the_copy_that_is_broken(spark, odd_folder, empty_folder, tmp_path):
     set_up_retail_schema(spark, odd_folder, str(tmp_path))
     with pytest.raises(KeyViolationError, match="foreign key order_items.product_id"):
         set_up_retail_schema(spark, empty_folder, str(tmp_path), strict=True)
 
 
+def test_bucketed_tables_join_lines_to_orders_in_place(spark, odd_folder, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store_bucketed_schema(spark, odd_folder, "retail", buckets=4)
+    result = promotion_revenue(store_bucketed_schema(spark, odd_folder, "retail", buckets=4))
+    assert "hashpartitioning(order_id" not in plan_of(result)
+    assert_matches_sql(result, "promotion_revenue", odd_folder)
+
+
 @pytest.mark.parametrize("audit", [primary_key_audit, foreign_key_audit])
 def test_strict_audits_fail_only_on_an_offender(spark, odd_folder, empty_folder, audit):
     assert rows_of(audit(spark, empty_folder, strict=True)) == []
@@ -188,6 +197,10 @@ class TestCommandLine:
         assert cli.main(["query", "top_products", "--source", odd_folder, "--output", output]) == 0
         assert_matches_sql(spark.read.parquet(output), "top_products", odd_folder)
 
+    def test_runs_sql_over_the_tables(self, odd_folder, capsys):
+        assert cli.main(["sql", "SELECT count(*) FROM order_items", "--source", odd_folder]) == 0
+        assert "2400" in capsys.readouterr().out
+
     def test_passes_thresholds_to_the_report(self, spark, odd_folder, tmp_path):
         places = ["--source", odd_folder, "--target", str(tmp_path)]
         assert cli.main(["business-report", *places, "--top-products", "3"]) == 0

@@ -38,8 +38,8 @@ def test_category_buyers_by_month_and_over_any_span(spark, folder, tmp_path):
     )
 
     def buyers(category, first, last) -> int:
-        months = (ids for name, month, ids in monthly if name == category and first <= month <= last)
-        return len(set().union(*months))
+        found = (ids for name, month, ids in monthly if name == category and first <= month <= last)
+        return len(set().union(*found))
 
     estimated = rows_of(store_buyer_sketches(spark, folder, str(tmp_path)))
     assert len(estimated) == len(monthly)
@@ -72,7 +72,8 @@ def test_order_value_quantiles(spark, folder):
 
 
 def test_best_sellers(spark, folder):
-    lines = dict(sql_rows(folder, "SELECT product_id, count(product_id) FROM order_items GROUP BY 1"))
+    counts = "SELECT product_id, count(product_id) FROM order_items GROUP BY product_id"
+    lines = dict(sql_rows(folder, counts))
     total = sum(lines.values())
     found = rows_of(queries.approx_best_sellers(spark, folder))
     assert {row[0] for row in found} >= {key for key in lines if lines[key] >= 0.005 * total}

@@ -152,7 +152,8 @@ def test_dst_calendar_agrees_with_the_zone_rules_it_never_saw(spark, sample_fold
     outcomes = Counter()
     for period in queries.dst_calendar_inference(spark, sample_folder).collect():
         if period.faa in zone_of:
-            noon = dt.datetime.combine(period.first_date, dt.time(12), ZoneInfo(zone_of[period.faa]))
+            zone = ZoneInfo(zone_of[period.faa])
+            noon = dt.datetime.combine(period.first_date, dt.time(12), zone)
             for offset in range((period.last_date - period.first_date).days + 1):
                 outcomes[bool((noon + dt.timedelta(offset)).dst()), period.daylight_saving] += 1
     for truth in (True, False):

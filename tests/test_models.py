@@ -147,9 +147,10 @@ def test_forecast_beats_repeating_the_last_month(spark, data_dir):
 @pytest.mark.parametrize("history, expected", [(24, [400.0, 1200.0]), (12, [200.0, 600.0])])
 def test_forecast_continues_trend_and_season(spark, history, expected):
     # Revenue doubles from year to year, and every February is three times a normal month.
+    days = [dt.date(year, month, 5) for year in (2023, 2024) for month in range(1, 13)]
     orders = [
-        (n, 1, dt.date(2023 + n // 12, n % 12 + 1, 5), (300 if n % 12 == 1 else 100) * 2 ** (n // 12))
-        for n in range(24 - history, 24)
+        (n, 1, on, (300 if on.month == 2 else 100) * 2 ** (on.year - 2023))
+        for n, on in enumerate(days[-history:])
     ]
     shop = shop_of(spark, customers=[(1,)], shop_orders=orders)
     found = forecast.revenue_forecast(shop, day("2025-01-01"), months=2).orderBy("month")

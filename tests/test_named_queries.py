@@ -1,12 +1,9 @@
 """Every named query on sample, odd and empty tables: its rows, their order and its plan."""
 
-import contextlib
-import io
-
 import pytest
 
 from ledgerwing.catalog import equivalent_sql, named_queries
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in equivalent_sql()]
@@ -43,12 +40,6 @@ ORDERINGS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def plan_of(result) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
 def assert_in_order(rows, columns, ordering):
     expected = list(rows)
     for key in reversed(ordering):
@@ -90,7 +81,8 @@ def test_retail_scans_get_the_date_filter_and_skip_unused_columns(spark, sample_
     assert "product_name" not in plan and "first_name" not in plan
 
 
-def test_mismatch_rate_filters_at_the_scan_and_shuffles_no_flight(spark, sample_folder):
+def test_mismatch_rate_filters_at_the_scan_and_shuffles_no_flight(spark, sample_folder, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(QUERIES["flight_utc_reconciliation"](spark, sample_folder))
     assert "EqualTo(cancelled,0)" in plan and "EqualTo(diverted,0)" in plan
     assert "reported_at" not in plan and "hashpartitioning" not in plan

@@ -11,11 +11,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwing.operators import itemsets, joins, periods, ranks
+from ledgerwing.operators import joins, periods, ranks
 from ledgerwing.operators.components import connected_components
+from ledgerwing.operators.itemsets import Baskets
 from ledgerwing.operators.sampling import sample_per_group
 from ledgerwing.operators.similarity import similar_sets
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.tables import frame
 
 MANY_TASKS = {
@@ -39,7 +40,7 @@ def as_rows(spark, sets, owner="basket"):
 
 
 def subset_counts(sets, size: int) -> Counter:
-    return Counter(subset for items in sets.values() for subset in combinations(sorted(items), size))
+    return Counter(part for items in sets.values() for part in combinations(sorted(items), size))
 
 
 def random_periods(seed: int) -> list[tuple]:
@@ -52,21 +53,23 @@ def random_periods(seed: int) -> list[tuple]:
 
 
 def covering(spans, key, when) -> list[tuple]:
-    return [span for span in spans if None not in span and span[0] == key and span[1] <= when <= span[2]]
+    complete = (span for span in spans if None not in span)
+    return [span for span in complete if span[0] == key and span[1] <= when <= span[2]]
 
 
 @pytest.mark.parametrize("min_support, small_basket", [(2, 3), (5, 3), (40, 2), (3, 64)])
 def test_frequent_pairs(spark, min_support, small_basket):
     baskets = random_sets(min_support, 150, 30)
     support = subset_counts(baskets, 1)
-    expected = []
-    for pair, count in subset_counts(baskets, 2).items():
-        a, b = sorted(pair, key=lambda item: (support[item,], item))
-        if count >= min_support:
-            expected.append((a, b, support[a,], support[b,], count))
+    expected = [
+        (a, b, support[a,], support[b,], count)
+        for (a, b), count in subset_counts(baskets, 2).items()
+        if count >= min_support
+    ]
     assert expected
-    found = itemsets.frequent_pairs(as_rows(spark, baskets), min_support, small_basket)
-    assert_same_rows(found, expected)
+    rows = as_rows(spark, baskets)
+    with_repeats = rows.union(rows.where("item % 3 = 0"))
+    assert_same_rows(Baskets(with_repeats, small_basket).frequent_pairs(min_support), expected)
 
 
 def test_frequent_sets(spark, settings):
@@ -75,7 +78,7 @@ def test_frequent_sets(spark, settings):
     counts = sum((subset_counts(baskets, size) for size in (2, 3, 4)), Counter())
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 8]
     assert {len(subset) for subset, _ in expected} == {2, 3, 4}
-    assert_same_rows(itemsets.frequent_sets(as_rows(spark, baskets), 8, 4, 5), expected)
+    assert_same_rows(Baskets(as_rows(spark, baskets), small_basket=5).frequent_sets(8, 4), expected)
 
 
 @pytest.mark.parametrize(
@@ -92,7 +95,7 @@ def test_frequent_sets(spark, settings):
 )
 def test_top_pairs(spark, baskets):
     ranked = sorted(subset_counts(baskets, 2).items(), key=lambda pair: (-pair[1], pair[0]))
-    found = itemsets.top_pairs(as_rows(spark, baskets), 6, small_basket=4)
+    found = Baskets(as_rows(spark, baskets), small_basket=4).top_pairs(6)
     assert rows_of(found) == [(*pair, count) for pair, count in ranked[:6]]
 
 
@@ -100,7 +103,7 @@ def test_a_huge_basket_is_counted_without_being_paired_up(spark):
     # Every item is frequent, so pairing up basket -1 would take five billion rows.
     items = spark.range(100_000).select(F.col("id").alias("item"))
     twos = items.withColumn("basket", F.shiftright("item", 1))
-    pairs = itemsets.frequent_pairs(twos.union(items.withColumn("basket", F.lit(-1))), 2)
+    pairs = Baskets(twos.union(items.withColumn("basket", F.lit(-1)))).frequent_pairs(2)
     assert rows_of(pairs.groupBy("n_baskets", F.col("b") - F.col("a")).count()) == [(2, 1, 50_000)]
 
 
@@ -175,6 +178,13 @@ def test_join_in_tiles_equals_a_plain_join(spark):
     assert_same_rows(joined, [(k, p, e) for k, p in probes for other, e in entries if k == other])
 
 
+def test_only_a_lookup_of_checked_size_is_broadcast(spark, settings):
+    settings(MANY_TASKS)
+    for rows, is_broadcast in ((100, True), (10**9, False)):
+        joined = spark.range(10**12).join(joins.broadcast_if_small(spark.range(rows)), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_rows_not_in_keeps_repeats_and_matches_nulls(spark):
     rows = frame(spark, "a int, b int", [(1, None), (None, 1), (None, 1), (2, 2)])
     remaining = joins.rows_not_in(rows, frame(spark, "a int, b int", [(1, None), (2, 3)]))
@@ -193,7 +203,7 @@ def test_exact_quantiles(spark):
 
 def test_latest_row_wins_whole_with_null_lowest(spark):
     rows = [(1, 5, None), (1, 4, 9), (2, 5, None), (2, 5, -3), (2, None, 8)]
-    latest = ranks.latest_per_key(frame(spark, "key int, at int, x int", rows), ["key"], ["at", "x"])
+    latest = ranks.latest_per_key(frame(spark, "k int, at int, x int", rows), ["k"], ["at", "x"])
     assert_same_rows(latest, [(1, 5, None), (2, 5, -3)])
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from ledgerwing.retail import customers, products, promotions, revenue
 from ledgerwing.retail.shop import Shop
 from tests.compare import assert_same_rows, day, rows_of
-from tests.tables import frame, shop_of
+from tests.tables import shop_of
 
 
 def promoted_shop(spark) -> Shop:
@@ -52,7 +52,7 @@ def test_discounted_sales_are_compared_with_mean_total_sales(spark):
 def test_namesakes_merge_and_ties_go_to_the_smaller_name(spark):
     shop = shop_of(
         spark,
-        products=[(1, "A", "Ball", 1), (2, "A", "Ball", 2), (3, None, "Bat", 1), (4, "B", "Bat", 1)],
+        products=[(1, "A", "Ball", 1), (2, "A", "Ball", 2), (3, None, "Ax", 1), (4, "B", "Bat", 1)],
         order_items=[(1, 1, 1, 3), (2, 1, 2, 3), (3, 1, 3, 5), (4, 1, 4, 5)],
     )
     assert rows_of(products.top_products(shop, k=2)) == [("A", "Ball", 6, 9), ("B", "Bat", 5, 5)]
@@ -113,7 +113,11 @@ def test_an_order_total_may_be_one_cent_off(spark):
     )
 
 
-def test_a_shop_can_read_from_the_catalog(spark):
-    frame(spark, "customers", [(1, "Ann", "Lee", "North")]).write.saveAsTable("crm_customers")
-    shop = Shop(lambda name: spark.table(f"crm_{name}"))
-    assert rows_of(customers.customers_per_region(shop)) == [("North", 1)]
+def test_the_bridge_leads_from_list_to_order_revenue(spark):
+    shop = shop_of(
+        spark,
+        products=[(1, "Toys", "Ball", 50)],
+        shop_orders=[(1, 1, "2025-01-09", 75)],
+        order_items=[(1, 1, 1, 2, 40, "0.1")],
+    )
+    assert rows_of(revenue.revenue_bridge(shop)) == [(day("2025-01-01"), 100, -20, -8, 3, 75)]

@@ -126,8 +126,10 @@ def test_only_folders_of_the_same_run_are_removed(open_table, numbers, tmp_path)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, numbers):
-    stored = scratch.materialize(numbers(1), "test")
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with scratch.materialized(numbers(1), "example") as stored:
+        assert ids(stored) == [1] and len(list(shared.glob("example-*"))) == 1
+    assert list(shared.glob("example-*")) == []
 
 
 def test_a_cluster_must_name_its_shared_folder():
