@@ -141,10 +141,10 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-flights", merge_flight_reports, stores=True)
     command("load-flights", load_validated_flights, stores=True)
 
-    for check in (
-        command("audit-durations", audit_local_durations),
-        command("reconcile-durations", reconcile_utc_durations),
-    ):
+    audit = command("audit-durations", audit_local_durations)
+    reconcile = command("reconcile-durations", reconcile_utc_durations)
+    reconcile.add_argument("--histogram-output", help="new Parquet directory for the histogram")
+    for check in (audit, reconcile):
         check.add_argument("--tolerance-seconds", type=int, help="default: 60")
         check.add_argument("--strict", action="store_true", help="fail on an impossible clock")
 

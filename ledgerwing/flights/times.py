@@ -37,6 +37,11 @@ def has_possible_clocks() -> Column:
     return is_possible_clock(F.col("dep_time")) & is_possible_clock(F.col("arr_time"))
 
 
+def reported_minutes() -> Column:
+    """The reported elapsed time, widened so that no difference from it can overflow."""
+    return F.col("actual_elapsed_time").cast("long")
+
+
 def flown_flights(flights: DataFrame) -> DataFrame:
     """Flights that were not cancelled and have all three times."""
     return flights.where((F.col("cancelled") == 0) & has_times())
@@ -111,13 +116,12 @@ def with_differences(times: DataFrame, departure: str, arrival: str) -> DataFram
     ``flight_duration`` and ``diff_minutes`` are rolled over.
     """
     signed = F.col(arrival) - F.col(departure)
-    reported = F.col("actual_elapsed_time").cast("long")
     duration = rolled_over(F.col("signed_duration"))
     return times.withColumn("signed_duration", signed).withColumns(
         {
             "flight_duration": duration,
-            "signed_diff_minutes": F.col("signed_duration") - reported,
-            "diff_minutes": duration - reported,
+            "signed_diff_minutes": F.col("signed_duration") - reported_minutes(),
+            "diff_minutes": duration - reported_minutes(),
         }
     )
 
@@ -144,7 +148,5 @@ def scheduled_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
         with_offsets(valid_flights(flights), airports)
         .withColumn("scheduled_minutes", scheduled_duration())
         .where(F.col("scheduled_minutes").isNotNull())
-        .withColumn(
-            "overrun", F.col("actual_elapsed_time").cast("long") - F.col("scheduled_minutes")
-        )
+        .withColumn("overrun", reported_minutes() - F.col("scheduled_minutes"))
     )

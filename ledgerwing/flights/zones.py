@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.flights import times
+from ledgerwing.functions.clocks import MINUTES_PER_DAY, minutes_interval
+from ledgerwing.operators.joins import broadcast_if_small
+from ledgerwing.sources.scratch import materialize
 
 # Local dates, relative to the flight date, on which an arrival is looked for.
-_ARRIVAL_DAYS = (-1, 0, 1, 2)
-_LARGEST_OFFSET_SECONDS = 18 * 3600
+_ARRIVAL_DAYS = range(-1, 3)
 
 # IANA names that Spark resolves although Java leaves them out of its list of zones.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
@@ -22,30 +24,25 @@ def zoned_differences(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """
     zone = _iana_zone(flights.sparkSession, F.col("tzone"))
     zoned = times.with_airport_values(times.valid_flights(flights), airports, "zone", zone)
-    departure = F.convert_timezone(F.col("origin_zone"), F.lit("UTC"), _wall_time(0, "dep_time_f"))
-    search = times.with_typed_times(zoned).withColumns(
-        {"departure": departure, "seconds": F.lit(-1).cast("long")}
+    steady = broadcast_if_small(materialize(_steady_offsets(zoned), "steady-offsets"))
+    for end in times.ROUTE:
+        key = [f"{end}_zone", "flight_date"]
+        zoned = zoned.join(steady.toDF(*key, f"{end}_steady"), key, "left")
+
+    def instant(end: str, wall_minutes: Column) -> Column:
+        return wall_minutes - F.coalesce(f"{end}_steady", _offset(f"{end}_zone", wall_minutes))
+
+    arrivals = [F.col("arr_time_f") + days * MINUTES_PER_DAY for days in _ARRIVAL_DAYS]
+    durations = [instant("dest", arrival) - F.col("departure") for arrival in arrivals]
+    shortest = F.least(*(F.when(duration >= 0, duration) for duration in durations))
+    return (
+        times.with_typed_times(zoned)
+        .withColumn("departure", instant("origin", F.col("dep_time_f")))
+        .withColumn("flight_duration", shortest.cast("int"))
+        .withColumn("diff_minutes", F.col("flight_duration") - times.reported_minutes())
+        .drop("departure", "origin_steady", "dest_steady")
     )
 
-    # Zone conversions are costly, so a day is tried only while no arrival has been found and
-    # some offset could put that day's wall time after the departure.
-    seconds = F.col("seconds")
-    for days in _ARRIVAL_DAYS:
-        wall_time = _wall_time(days, "arr_time_f")
-        arrival = F.convert_timezone(F.col("dest_zone"), F.lit("UTC"), wall_time)
-        is_worth_trying = (seconds < 0) & (_since_departure(wall_time) >= -_LARGEST_OFFSET_SECONDS)
-        search = search.withColumn(
-            "seconds", F.when(is_worth_trying, _since_departure(arrival)).otherwise(seconds)
-        )
-
-    minutes = F.when(seconds >= 0, F.floor(seconds / 60))
-    return search.withColumns(
-        {
-            "flight_duration": minutes.cast("int"),
-            "diff_minutes": minutes - F.col("actual_elapsed_time"),
-        }
-    ).drop("departure", "seconds")
-
 
 def zoned_duration_diff(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Each valid flight's duration under daylight saving, and its gap to the reported one."""
@@ -54,13 +51,29 @@ def zoned_duration_diff(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def _wall_time(days: int, minutes: str) -> Column:
-    midnight = F.col("flight_date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(days=F.lit(days), mins=F.col(minutes))
+def _offset(zone: str, wall_minutes: Column) -> Column:
+    """Minutes by which a zone is ahead of UTC at a wall time, counted from the flight date."""
+    wall_time = F.col("flight_date").cast("timestamp_ntz") + minutes_interval(wall_minutes)
+    ahead = wall_time - F.convert_timezone(F.col(zone), F.lit("UTC"), wall_time)
+    return ahead.cast("long") / 60
+
 
+def _steady_offsets(zoned: DataFrame) -> DataFrame:
+    """The offset of each zone and flight date around which the clocks do not change.
 
-def _since_departure(moment: Column) -> Column:
-    return (moment - F.col("departure")).cast("long")
+    Applying zone rules costs far more than the rest of a flight's arithmetic. With this table it
+    is needed only for the flights near a change of clocks.
+    """
+    zones = F.explode(F.array(*(f"{end}_zone" for end in times.ROUTE)))
+    days_around = range(_ARRIVAL_DAYS[0] - 1, _ARRIVAL_DAYS[-1] + 3)
+    offsets = F.array([_offset("zone", F.lit(days * MINUTES_PER_DAY)) for days in days_around])
+    return (
+        zoned.select(zones.alias("zone"), "flight_date")
+        .distinct()
+        .withColumn("offsets", F.array_distinct(offsets))
+        .withColumn("offset", F.when(F.size("offsets") == 1, F.get("offsets", 0)))
+        .drop("offsets")
+    )
 
 
 def _iana_zone(spark: SparkSession, name: Column) -> Column:

@@ -18,9 +18,9 @@ from ledgerwing.retail.shop import Shop
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.scratch import materialize
 
-# A rule is believed once it is seen twice, is well above chance and is more than marginal. The
-# last test also limits a product to twenty rules per item of its mean order, however popular.
-_MIN_ORDERS = 2
+# A rule is believed once it is seen three times, is well above chance and is more than marginal.
+# The last test also limits a product to twenty rules per item of its mean order.
+_MIN_ORDERS = 3
 _MIN_LIFT = 2.0
 _MIN_CONFIDENCE = 0.05
 

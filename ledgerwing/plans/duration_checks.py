@@ -11,6 +11,7 @@ from ledgerwing.sources.tables import read_table, verify_tables
 LOCAL_DURATIONS_VIEW = "local_flight_durations"
 UTC_TIMES_VIEW = "utc_flight_clocks"
 UTC_DURATIONS_VIEW = "utc_flight_durations"
+UTC_HISTOGRAM_VIEW = "utc_difference_counts"
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,13 @@ def reconcile_utc_durations(
     *,
     tolerance_seconds: int = mismatches.TOLERANCE_SECONDS,
     strict: bool = False,
+    histogram_output: str | None = None,
 ) -> DurationCheck:
     """Give the mismatch rate once clocks are corrected for time zones and for midnight.
 
-    One view holds offsets and UTC clocks, and a second one on top of it adds the durations.
-    With ``strict``, a counted flight with an impossible clock fails the check.
+    One view holds offsets and UTC clocks, and a second one on top of it adds the durations. The
+    number of flights per difference is a view too, and is stored if ``histogram_output`` names a
+    new directory. With ``strict``, a counted flight with an impossible clock fails the check.
     """
     flights, airports = _flights_and_airports(spark, source)
     clocks = _as_view(times.utc_times(flights, airports), UTC_TIMES_VIEW)
@@ -72,9 +75,12 @@ def reconcile_utc_durations(
     durations = _as_view(
         times.with_differences(clocks, "dep_time_utc", "arr_time_utc"), UTC_DURATIONS_VIEW
     )
+    histogram = _as_view(mismatches.histogram(durations), UTC_HISTOGRAM_VIEW)
+    if histogram_output is not None:
+        histogram.write.parquet(histogram_output)
     return DurationCheck(
         summary=mismatches.mismatch_rate(durations, tolerance_seconds=tolerance_seconds),
-        histogram=mismatches.histogram(durations),
+        histogram=histogram,
         durations=durations,
         view=UTC_DURATIONS_VIEW,
         source_columns=flights.dtypes,

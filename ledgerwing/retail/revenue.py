@@ -133,6 +133,7 @@ def revenue_cube(shop: Shop) -> DataFrame:
     """
     dimensions = ["region", "category", "month"]
     measures = ["units", "list_revenue", "line_revenue"]
+    # The window sees one row per category of an order, however many lines the order has.
     nth_category = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
     cells = (
         shop.lines.join(shop.products, "product_id")
