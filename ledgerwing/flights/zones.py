@@ -24,23 +24,30 @@ def zoned_differences(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """
     zone = _iana_zone(flights.sparkSession, F.col("tzone"))
     zoned = times.with_airport_values(times.valid_flights(flights), airports, "zone", zone)
-    steady = broadcast_if_small(materialize(_steady_offsets(zoned), "steady-offsets"))
+    rules = broadcast_if_small(materialize(_rules_around_each_date(zoned), "zone-rules"))
     for end in times.ROUTE:
         key = [f"{end}_zone", "flight_date"]
-        zoned = zoned.join(steady.toDF(*key, f"{end}_steady"), key, "left")
+        zoned = zoned.join(rules.toDF(*key, f"{end}_rule"), key, "left")
 
     def instant(end: str, wall_minutes: Column) -> Column:
-        return wall_minutes - F.coalesce(f"{end}_steady", _offset(f"{end}_zone", wall_minutes))
-
-    arrivals = [F.col("arr_time_f") + days * MINUTES_PER_DAY for days in _ARRIVAL_DAYS]
-    durations = [instant("dest", arrival) - F.col("departure") for arrival in arrivals]
-    shortest = F.least(*(F.when(duration >= 0, duration) for duration in durations))
+        rule = F.col(f"{end}_rule")
+        offset = F.when(wall_minutes <= rule["until"], rule["before"]).otherwise(rule["after"])
+        return wall_minutes - offset
+
+    departure = instant("origin", F.col("dep_time_f"))
+    candidates = {
+        f"on_day_{index}": instant("dest", F.col("arr_time_f") + days * MINUTES_PER_DAY) - departure
+        for index, days in enumerate(_ARRIVAL_DAYS)
+    }
+    # Coming from a generator, the candidates are computed once instead of again in every filter.
+    generated = F.inline(F.array(F.struct(*candidates.values()))).alias(*candidates)
+    shortest = F.least(*(F.when(F.col(name) >= 0, F.col(name)) for name in candidates))
     return (
         times.with_typed_times(zoned)
-        .withColumn("departure", instant("origin", F.col("dep_time_f")))
+        .select("*", generated)
         .withColumn("flight_duration", shortest.cast("int"))
         .withColumn("diff_minutes", F.col("flight_duration") - times.reported_minutes())
-        .drop("departure", "origin_steady", "dest_steady")
+        .drop(*candidates, "origin_rule", "dest_rule")
     )
 
 
@@ -51,31 +58,38 @@ def zoned_duration_diff(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def _offset(zone: str, wall_minutes: Column) -> Column:
-    """Minutes by which a zone is ahead of UTC at a wall time, counted from the flight date."""
-    wall_time = F.col("flight_date").cast("timestamp_ntz") + minutes_interval(wall_minutes)
-    ahead = wall_time - F.convert_timezone(F.col(zone), F.lit("UTC"), wall_time)
-    return ahead.cast("long") / 60
+def _rules_around_each_date(zoned: DataFrame) -> DataFrame:
+    """Per zone and flight date, the ``rule`` that holds on all of the flight's possible days.
 
+    Wall times are minutes from the start of the flight date. Up to ``until`` their offset is
+    ``before`` and from then on ``after``, as no zone changes twice within these few days. Zone
+    conversions are slow, so they are made for this small table instead of for every flight.
+    """
+    first = F.lit(_ARRIVAL_DAYS.start * MINUTES_PER_DAY)
+    last = F.lit(_ARRIVAL_DAYS.stop * MINUTES_PER_DAY)
 
-def _steady_offsets(zoned: DataFrame) -> DataFrame:
-    """The offset of each zone and flight date around which the clocks do not change.
+    def advance(unchanged: Column, step: Column) -> Column:
+        ahead = F.least(unchanged + step, last)
+        return F.when(_offset(ahead) == F.col("before"), ahead).otherwise(unchanged)
 
-    Applying zone rules costs far more than the rest of a flight's arithmetic. With this table it
-    is needed only for the flights near a change of clocks.
-    """
+    bits = (len(_ARRIVAL_DAYS) * MINUTES_PER_DAY).bit_length()
+    halving_steps = F.lit([1 << bit for bit in reversed(range(bits))])
     zones = F.explode(F.array(*(f"{end}_zone" for end in times.ROUTE)))
-    days_around = range(_ARRIVAL_DAYS[0] - 1, _ARRIVAL_DAYS[-1] + 3)
-    offsets = F.array([_offset("zone", F.lit(days * MINUTES_PER_DAY)) for days in days_around])
     return (
         zoned.select(zones.alias("zone"), "flight_date")
         .distinct()
-        .withColumn("offsets", F.array_distinct(offsets))
-        .withColumn("offset", F.when(F.size("offsets") == 1, F.get("offsets", 0)))
-        .drop("offsets")
+        .withColumns({"before": _offset(first), "after": _offset(last)})
+        .withColumn("until", F.aggregate(halving_steps, first, advance))
+        .select("zone", "flight_date", F.struct("before", "until", "after").alias("rule"))
     )
 
 
+def _offset(wall_minutes: Column) -> Column:
+    wall_time = F.col("flight_date").cast("timestamp_ntz") + minutes_interval(wall_minutes)
+    ahead_of_utc = wall_time - F.convert_timezone(F.col("zone"), F.lit("UTC"), wall_time)
+    return ahead_of_utc.cast("long") / 60
+
+
 def _iana_zone(spark: SparkSession, name: Column) -> Column:
     """The name if it is an IANA zone that Spark has rules for, otherwise null.
 

@@ -36,7 +36,8 @@ def customer_segments(
         for log, mean, deviation in zip(logs, means, deviations, strict=True)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(standardized)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
+    # The block solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, solver="row").fit(points)
     centers = [tuple(reversed(center)) for center in model.clusterCenters()]
     numbers = [sorted(centers).index(center) for center in centers]
     return model.transform(points).select(

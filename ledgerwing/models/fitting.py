@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +47,26 @@ def _fit_and_predict(
         F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("weight")
     )
     examples = materialize(examples, "examples")
-    count, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        # Nothing varies, so the only lesson is the label itself, tempered by the neutral guess.
-        neutral = _NEUTRAL_GUESS[family]
-        constant = (count * lowest + neutral) / (count + 1) if count else neutral
-        return rows.withColumn("prediction", F.lit(constant))
-    model = _pipeline(features, family).fit(examples)
-    return model.transform(rows).select(*rows.columns, "prediction")
+    count, total, varies = examples.agg(
+        F.zeroifnull(F.sum("weight")),
+        F.zeroifnull(F.sum(F.col("weight") * F.col("label"))),
+        F.min("label") < F.max("label"),
+    ).first()
+    encoder = _encoder(features).fit(examples) if varies else None
+    if encoder is None or not encoder.stages[-1].selectedFeatures:
+        # Nothing tells the rows apart, so all get the mean label, tempered by the neutral guess.
+        return rows.withColumn("prediction", F.lit((total + _NEUTRAL_GUESS[family]) / (count + 1)))
+
+    # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
+    )
+    model = regression.fit(encoder.transform(examples))
+    return model.transform(encoder.transform(rows)).select(*rows.columns, "prediction")
 
 
-def _pipeline(features: Features, family: str) -> Pipeline:
+def _encoder(features: Features) -> Pipeline:
+    """Columns to a ``features`` vector, less the constant entries that make a fit singular."""
     hashed = {name: f"{name}_hashed" for name in features.categorical}
     hashers = [
         FeatureHasher(
@@ -65,10 +74,6 @@ def _pipeline(features: Features, family: str) -> Pipeline:
         )
         for name, output in hashed.items()
     ]
-    columns = [*features.numeric, *hashed.values()]
-    assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
-    )
-    return Pipeline(stages=[*hashers, assembler, regression])
+    assembler = VectorAssembler(inputCols=[*features.numeric, *hashed.values()], outputCol="all")
+    selector = VarianceThresholdSelector(featuresCol="all", outputCol="features")
+    return Pipeline(stages=[*hashers, assembler, selector])

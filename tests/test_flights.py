@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from itertools import product
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -88,6 +89,32 @@ def test_zoned_durations_at_clock_changes_and_the_date_line(spark):
     assert_same_rows(found.select("flight_number", "flight_duration"), enumerate(cases.values()))
 
 
+@pytest.mark.parametrize(
+    "zone, around",
+    [
+        ("Europe/London", "2024-10-27"),
+        ("Australia/Lord_Howe", "2024-10-06"),
+        ("Pacific/Apia", "2011-12-30"),
+    ],
+)
+def test_zoned_durations_equal_those_from_zoneinfo(spark, zone, around):
+    def instant(on: dt.date, days: int, clock: int) -> float:
+        midnight = dt.datetime.combine(on, dt.time(), ZoneInfo(zone))
+        return (midnight + dt.timedelta(days, hours=clock // 100, minutes=clock % 100)).timestamp()
+
+    clocks = [0, 59, 100, 159, 200, 229, 230, 2359, 2400]
+    cases = list(product((day(around) + dt.timedelta(n) for n in range(-4, 4)), clocks, clocks))
+    expected = []
+    for on, dep, arr in cases:
+        gaps = [instant(on, days, arr) - instant(on, 0, dep) for days in (-1, 0, 1, 2)]
+        expected.append((on, dep, arr, int(min(gap for gap in gaps if gap >= 0)) // 60))
+    reports = [flight(dep, arr, flight_date=on, dest="AAA") for on, dep, arr in cases]
+    airports = frame(spark, "airports", [("AAA", None, None, zone)])
+    found = zones.zoned_differences(flights_of(spark, *reports), airports)
+    shown = found.select("flight_date", "dep_time", "arr_time", "flight_duration")
+    assert_same_rows(shown, expected)
+
+
 def test_offsets_spread_along_a_chain_by_majority(spark):
     reports = [
         *[flight(800, 1000, origin="AAA", dest="B")] * 2,

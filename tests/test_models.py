@@ -52,10 +52,12 @@ def test_segments_are_tight_and_settled(spark, request, tables):
     assert distances[range(len(buyers)), buyers.segment].sum() <= 0.4 * (points**2).sum()
 
 
-def test_equal_customers_share_a_segment(spark):
-    orders = [(n, n, "2025-01-01", 10) for n in range(3)]
+@pytest.mark.parametrize("amounts, expected", [([10] * 3, [0] * 3), ([90, 10, 90], [1, 0, 1])])
+def test_equal_customers_share_a_segment(spark, amounts, expected):
+    orders = [(n, n, "2025-01-01", amount) for n, amount in enumerate(amounts)]
     shop = shop_of(spark, customers=[(n,) for n in range(3)], shop_orders=orders)
-    assert rows_of(customers.customer_segments(shop).select("segment")) == [(0,)] * 3
+    found = customers.customer_segments(shop, day("2025-12-31"))
+    assert_same_rows(found.select("customer_id", "segment"), enumerate(expected))
 
 
 def test_repeat_purchases_are_predicted_well(spark, sample_folder):
