@@ -14,7 +14,7 @@ def is_possible_clock(clock: Column) -> Column:
 
 def clock_hour(clock: Column) -> Column:
     """The hundreds of an HHMM value, truncated toward zero."""
-    return (clock / 100).cast("int")
+    return F.call_function("div", clock, F.lit(100)).cast("int")
 
 
 def unchecked_minutes(clock: Column) -> Column:

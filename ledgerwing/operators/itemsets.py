@@ -114,8 +114,8 @@ class Baskets:
 
     def _prefix_pairs(self, large: DataFrame) -> DataFrame:
         """Candidate pairs from what is left of the large baskets after the prefix filter."""
-        left = large.where(~F.col("aside")).select("basket", "item")
-        firsts, seconds = left.toDF("basket", "a"), left.toDF("basket", "b")
+        prefixes = large.where(~F.col("aside")).select("basket", "item")
+        firsts, seconds = prefixes.toDF("basket", "a"), prefixes.toDF("basket", "b")
         return join_in_tiles(firsts, seconds, "basket", "b", self._tile).where("a < b")
 
     def _complete(self, small_counts: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
@@ -142,10 +142,12 @@ class Baskets:
 
 
 def _as_arrays(bounded: DataFrame) -> DataFrame:
-    return bounded.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    """One sorted array per basket, for baskets whose size the caller has bounded."""
+    return group_after_join(bounded, ["basket"], F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def _expand(arrays: DataFrame) -> DataFrame:
+    """The ``(basket, a, b)`` occurrences in such arrays, a bounded number for each item."""
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     firsts = arrays.select("basket", "items", F.posexplode("items").alias("index", "a"))
     return firsts.select("basket", "a", F.explode(later_items).alias("b"))
@@ -156,8 +158,8 @@ def _once_each(occurrences: DataFrame) -> DataFrame:
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    pair = [name for name in counts.columns if name != "n_baskets"]
-    return counts.groupBy(pair).agg(F.sum("n_baskets").alias("n_baskets"))
+    members = [name for name in counts.columns if name != "n_baskets"]
+    return counts.groupBy(members).agg(F.sum("n_baskets").alias("n_baskets"))
 
 
 def _probe(pairs: DataFrame, large: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if the files behind it are within the limit.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if the files behind it are within ``BROADCAST_BYTES``.
 
     The large side then never moves, even where automatic broadcasts are switched off. A larger
     table, or one of unknown size, is left to a shuffled join with adaptive skew handling.
     """
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
 
 
 def group_after_join(joined: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerwing.operators.joins import group_after_join, join_periods, join_summ
 from ledgerwing.operators.periods import coverage, merge_periods, timeline, well_formed
 from ledgerwing.retail.shop import Shop, is_discounted, line_revenue, list_revenue
 from ledgerwing.retail.thresholds import Thresholds
+from ledgerwing.sources.scratch import materialize
 
 _PERIOD = ["product_id", "start_date", "end_date"]
 
@@ -106,25 +107,11 @@ def promotion_scorecard(shop: Shop) -> DataFrame:
     with the same product and dates are measured once.
     """
     promotions = well_formed(shop.promotions)
-    is_before = F.col("order_date") < F.col("start_date")
-    is_first_visit = F.coalesce(F.col("previous_date") < F.col("start_date"), F.lit(True))
-    totals = (
-        promotions.select(_PERIOD)
-        .distinct()
-        .join(_stretch_visits(shop), "product_id")
-        .where(F.col("order_date") <= F.col("end_date"))
-        .groupBy(_PERIOD)
-        .agg(
-            _sum_if(~is_before, "units").alias("units"),
-            _sum_if(~is_before & is_first_visit, "visitors").alias("buyers"),
-            _sum_if(is_before, "units").alias("earlier_units"),
-            F.max(F.when(is_before, F.datediff("start_date", "sold_on"))).alias("earlier_days"),
-        )
-        .join(shop.products, "product_id")
-    )
+    visits = materialize(_stretch_visits(shop), "promotion-visits")
+    totals = _period_totals(promotions.select(_PERIOD).distinct(), visits)
     earlier_days = F.col("earlier_days")
     return (
-        join_summary(promotions, totals, _PERIOD, "left")
+        join_summary(promotions, totals.join(shop.products, "product_id"), _PERIOD, "left")
         .fillna(0, ["units", "buyers", "earlier_units", "list_price"])
         .withColumn("promo_days", _period_days())
         .select(
@@ -210,6 +197,28 @@ def _stretch_visits(shop: Shop) -> DataFrame:
     )
 
 
+def _period_totals(periods: DataFrame, visits: DataFrame) -> DataFrame:
+    """Units and buyers within each period, and the units and days of selling before it."""
+    is_first_visit = F.coalesce(F.col("previous_date") < F.col("start_date"), F.lit(True))
+    earlier = (
+        visits.groupBy("product_id", "order_date")
+        .agg(F.sum("units").alias("earlier_units"), F.min("sold_on").alias("first_sale"))
+        .join(periods, "product_id")
+        .where(F.col("order_date") < F.col("start_date"))
+    )
+    return (
+        during(visits, periods)
+        .unionByName(earlier, allowMissingColumns=True)
+        .groupBy(_PERIOD)
+        .agg(
+            F.sum("units").alias("units"),
+            _sum_if(is_first_visit, "visitors").alias("buyers"),
+            F.sum("earlier_units").alias("earlier_units"),
+            F.max(F.datediff("start_date", "first_sale")).alias("earlier_days"),
+        )
+    )
+
+
 def _period_days() -> Column:
     return F.datediff("end_date", "start_date") + 1
 
