@@ -1,20 +1,23 @@
-"""Linear and logistic regression with MLlib, safe on little or one-sided training data."""
+"""Linear and logistic regression with MLlib, safe on little or one-sided training data.
+
+Training rows with equal features become one weighted example, so every pass of a fit is short.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.sources.scratch import materialize
+from ledgerwing.sources.scratch import materialized
 
 # Hashing gives a categorical column a fixed number of weights, however many values it has.
-_HASHED_WEIGHTS = 128
+_HASHED_WEIGHTS = 256
 _RIDGE = 1e-4
-_NEUTRAL_GUESS = {"binomial": 0.5, "gaussian": 0.0}
 
 
 @dataclass(frozen=True)
@@ -24,56 +27,50 @@ class Features:
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
 
+    @property
+    def names(self) -> list[str]:
+        return [*self.numeric, *self.categorical]
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` vector."""
+        hashed = [f"{name}_hashed" for name in self.categorical]
+        for name, output in zip(self.categorical, hashed, strict=True):
+            hasher = FeatureHasher(inputCols=[name], categoricalCols=[name], outputCol=output)
+            rows = hasher.setNumFeatures(_HASHED_WEIGHTS).transform(rows)
+        assembler = VectorAssembler(inputCols=[*self.numeric, *hashed], outputCol="features")
+        return assembler.transform(rows)
+
 
 def predict_chance(
     training: DataFrame, rows: DataFrame, features: Features, label: str
 ) -> DataFrame:
     """Add to ``rows`` a ``prediction`` of the chance that the boolean label is true."""
-    return _fit_and_predict(training, rows, features, label, "binomial")
+    counted = training.groupBy(*features.names, F.col(label).cast("int").alias("label")).count()
+    # A fixed order keeps rounding, which the iterations magnify, the same from run to run.
+    with materialized(counted.sortWithinPartitions(counted.columns), "examples") as examples:
+        outcomes = dict(examples.groupBy("label").sum("count").collect())
+        if len(outcomes) < 2:
+            # Nothing can be told apart, so all rows get the smoothed share of true labels.
+            share = (outcomes.get(1, 0) + 0.5) / (sum(outcomes.values()) + 1)
+            return rows.withColumn("prediction", F.lit(share))
+        regression = LogisticRegression(
+            weightCol="count", regParam=_RIDGE, standardization=False, tol=1e-4
+        )
+        model = regression.fit(features.encode(examples))
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(features.encode(rows)).select(*rows.columns, chance.alias("prediction"))
 
 
 def predict_value(
     training: DataFrame, rows: DataFrame, features: Features, label: str
 ) -> DataFrame:
-    """Add to ``rows`` a least-squares ``prediction`` of the numeric label."""
-    return _fit_and_predict(training, rows, features, label, "gaussian")
-
-
-def _fit_and_predict(
-    training: DataFrame, rows: DataFrame, features: Features, label: str, family: str
-) -> DataFrame:
-    # Rows with equal features become one weighted example, so every pass of the fit is short.
-    examples = training.groupBy(*features.numeric, *features.categorical).agg(
-        F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("weight")
-    )
-    examples = materialize(examples, "examples")
-    count, total, varies = examples.agg(
-        F.zeroifnull(F.sum("weight")),
-        F.zeroifnull(F.sum(F.col("weight") * F.col("label"))),
-        F.min("label") < F.max("label"),
-    ).first()
-    encoder = _encoder(features).fit(examples) if varies else None
-    if encoder is None or not encoder.stages[-1].selectedFeatures:
-        # Nothing tells the rows apart, so all get the mean label, tempered by the neutral guess.
-        return rows.withColumn("prediction", F.lit((total + _NEUTRAL_GUESS[family]) / (count + 1)))
-
-    # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
+    """Add to ``rows`` a least-squares ``prediction`` of the numeric label; 0 without training."""
+    means = training.groupBy(features.names).agg(
+        F.avg(label).alias("label"), F.count("*").alias("count")
     )
-    model = regression.fit(encoder.transform(examples))
-    return model.transform(encoder.transform(rows)).select(*rows.columns, "prediction")
-
-
-def _encoder(features: Features) -> Pipeline:
-    """Columns to a ``features`` vector, less the constant entries that make a fit singular."""
-    hashed = {name: f"{name}_hashed" for name in features.categorical}
-    hashers = [
-        FeatureHasher(
-            inputCols=[name], categoricalCols=[name], outputCol=output, numFeatures=_HASHED_WEIGHTS
-        )
-        for name, output in hashed.items()
-    ]
-    assembler = VectorAssembler(inputCols=[*features.numeric, *hashed.values()], outputCol="all")
-    selector = VarianceThresholdSelector(featuresCol="all", outputCol="features")
-    return Pipeline(stages=[*hashers, assembler, selector])
+    with materialized(means, "examples") as examples:
+        lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return rows.withColumn("prediction", F.lit(lowest or 0.0))
+        model = LinearRegression(weightCol="count", regParam=_RIDGE).fit(features.encode(examples))
+    return model.transform(features.encode(rows)).select(*rows.columns, "prediction")

@@ -37,7 +37,7 @@ def revenue_forecast(
     history_months = max(monthly.agg(F.max("age")).first()[0] or 0, 1)
 
     n_orders = F.sum(F.when(F.col("age") > 0, F.col("n_orders")))
-    pattern = _pattern(history_months, months)
+    pattern = _pattern(months)
     regions = monthly.groupBy("region").agg(
         (n_orders / (n_orders + trusted_orders)).alias("trust"),
         _revenue(1, _YEAR).cast("double").alias("level"),
@@ -65,14 +65,20 @@ def _revenue(youngest: int, oldest: int) -> Column:
     return money_or_zero(F.sum(F.when(F.col("age").between(youngest, oldest), F.col("revenue"))))
 
 
-def _pattern(history_months: int, months: int) -> Column:
-    """Each forecast month as a multiple of the past year's revenue: its share times the growth."""
+def _pattern(months: int) -> Column:
+    """Each forecast month as a multiple of the past year's revenue: its share times the growth.
+
+    Growth is the median over the past year's months, so one freak month does not set the trend.
+    """
 
     def share(part: Column, whole: Column) -> Column:
         return F.try_divide(part.cast("double"), F.when(whole > 0, whole.cast("double")))
 
-    compared = min(history_months - _YEAR, _YEAR)
-    growth = share(_revenue(1, compared), _revenue(_YEAR + 1, _YEAR + compared))
-    a_year_earlier = [_revenue(_YEAR - step, _YEAR - step) for step in range(months)]
-    seasons = [share(month, _revenue(1, _YEAR)) for month in a_year_earlier]
-    return F.array([season * F.coalesce(growth, F.lit(1.0)) for season in seasons])
+    def month(age: int) -> Column:
+        return _revenue(age, age)
+
+    year_on_year = F.array([share(month(age), month(age + _YEAR)) for age in range(1, _YEAR + 1)])
+    ratios = F.sort_array(F.array_compact(year_on_year))
+    growth = F.coalesce(F.get(ratios, F.shiftright(F.size(ratios), 1)), F.lit(1.0))
+    seasons = F.array([share(month(_YEAR - step), _revenue(1, _YEAR)) for step in range(months)])
+    return F.transform(seasons, lambda season: season * growth)

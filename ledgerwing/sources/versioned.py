@@ -94,6 +94,23 @@ class VersionedTable:
         is_empty = not self._live_folders(before)
         return self.read(before, () if is_empty else self.partitions_of(rows))
 
+    def look_up(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """A part of the table that holds every stored row which shares its ``key`` with ``rows``.
+
+        The partition has to follow from the key. Within each partition only the range of keys in
+        ``rows`` is kept, which also lets Parquet skip the files and row groups outside it.
+        """
+        if not self._live_folders(before):
+            return self.read(before)
+        bounds = [extreme(key).cast("string") for extreme in (F.min, F.max)]
+        ranges = rows.groupBy(self._partition.cast("string")).agg(*bounds).collect()
+        key_type = self.schema[key].dataType
+        in_range = [
+            F.col(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type))
+            for _, low, high in ranges
+        ]
+        return self.read(before, {label for label, _, _ in ranges}).where(_any_of(in_range))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole content of their partitions, or of an unpartitioned table."""
         self._commit(rows, version, "replace")
@@ -179,3 +196,11 @@ class VersionedTable:
 
 def _version_of(commit_name: str) -> int:
     return int(commit_name.partition("-")[0])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced disjunction, since a long chain would overflow Spark's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

@@ -44,7 +44,7 @@ class DailyMismatchRate(StreamJob):
 class FlightDedup(StreamJob):
     """A stored table that holds each different flight report once, however late it is repeated.
 
-    A repeat has the ``reported_at`` of its original, so only those weeks have to be searched.
+    A repeat has the ``reported_at`` of its original, so only those times have to be searched.
     """
 
     @cached_property
@@ -66,5 +66,5 @@ class FlightDedup(StreamJob):
         return self._stream("flights")
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.reports.read_near(batch, before=version)
+        stored = self.reports.look_up(batch, "reported_at", before=version)
         self.reports.append(rows_not_in(batch.distinct(), stored), version)

@@ -77,7 +77,7 @@ class LoyaltyAlerts(StreamJob):
             .select(self.order_days.schema.names)
         )
         with materialized(arrivals, "order-days") as arrivals:
-            earlier = self.order_days.read_near(arrivals, before=version)
+            earlier = self.order_days.look_up(arrivals, "customer_id", before=version)
             history = earlier.join(arrivals, "customer_id", "left_semi").union(arrivals)
             revised = first_qualifying_day(history, self._months, self._more_than)
             alerts = standing.join(arrivals, "customer_id", "left_anti").union(revised)

@@ -93,7 +93,7 @@ class PromotionRevenue(StreamJob):
         is_line = F.col("product_id").isNotNull()
         new_orders = batch.where(~is_line).select(self.order_dates.schema.names)
         new_lines = batch.where(is_line).select(self.waiting_lines.schema.names)
-        orders = self.order_dates.read_near(new_lines, before=version).union(new_orders)
+        orders = self.order_dates.look_up(new_lines, "order_id", before=version).union(new_orders)
         lines = self.waiting_lines.read(before=version).union(new_lines)
         still_waiting = lines.join(orders, "order_id", "left_anti")
         run_together(
@@ -154,7 +154,7 @@ class CorrectedRevenue(StreamJob):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         accepted, rejected = screen_feed(batch, self._fixed("customers"))
-        stored = self.order_versions.read_near(accepted, before=version)
+        stored = self.order_versions.look_up(accepted, "order_id", before=version)
         with materialized(_winning_versions(accepted, stored), "winning-versions") as winners:
             replaced = winners.where(F.col("old").isNotNull()).select("old.*")
             entries = _entries(winners, +1).union(_entries(replaced, -1))

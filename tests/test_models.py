@@ -6,8 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerwing.flights.times import scheduled_flights
 from ledgerwing.models import customers, flight_times, forecast, queries, recommendations, uplift
+from ledgerwing.sources.tables import read_tables
 from tests.compare import assert_same_rows, day, rows_of, sql_rows
 from tests.odd_rows import odd_tables
 from tests.tables import flight, frame, shop_of, write_tables
@@ -226,6 +229,16 @@ def test_overruns_are_predicted_well(spark, sample_folder):
     assert found.probability.mean() == pytest.approx(found.overran.mean(), abs=0.05)
 
 
+def test_one_endlessly_repeated_report_does_not_ruin_the_overrun_model(spark, sample_folder):
+    flights, airports = read_tables(spark, sample_folder, ["flights", "airports"]).values()
+    late = scheduled_flights(flights, airports).where("overrun > 0 AND flight_date < '2025-03-01'")
+    report = late.select(flights.columns).orderBy(flights.columns).limit(1)
+    copies = report.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    flooded = flights.union(copies.drop("copy"))
+    found = as_pandas(flight_times.predict_overruns(flooded, airports, day("2025-03-01")))
+    assert area_under_roc(found.overran, found.probability) >= 0.7
+
+
 @pytest.mark.parametrize(
     "model, known_columns",
     [

@@ -13,6 +13,7 @@ from ledgerwing.sources import outputs, scratch
 from ledgerwing.sources.files import Location
 from ledgerwing.sources.tables import verify_tables
 from ledgerwing.sources.versioned import VersionedTable
+from tests.compare import plan_of
 from tests.tables import frame
 
 
@@ -93,6 +94,15 @@ def test_replacing_touches_only_the_given_partitions(open_table, numbers):
     assert ids(reopened.read_near(numbers(19, 99))) == [12, 13]
 
 
+def test_a_look_up_pushes_each_partitions_key_range_to_the_scan(open_table, numbers):
+    table = open_table()
+    assert ids(table.look_up(numbers(1), "id")) == []
+    table.append(numbers(*range(40)))
+    found = table.look_up(numbers(3, 5, 38), "id")
+    assert ids(found) == [3, 4, 5, 38] and "LessThanOrEqual(id,5)" in plan_of(found)
+    assert ids(table.look_up(numbers(), "id")) == []
+
+
 def test_a_replayed_version_changes_nothing_and_sees_the_earlier_table(open_table, numbers):
     table = open_table(partitioned=False)
     for version in range(3):
