@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwing.catalog import named_queries
@@ -24,7 +25,7 @@ from ledgerwing.plans.order_feed import merge_order_feed
 from ledgerwing.plans.schema_setup import set_up_retail_schema
 from ledgerwing.plans.validated_load import load_validated_flights
 from ledgerwing.retail.thresholds import Thresholds
-from ledgerwing.session import build_session
+from ledgerwing.session import build_session, size_shuffles
 from ledgerwing.sources.tables import register_views
 from ledgerwing.streaming.flights import DailyMismatchRate, FlightDedup
 from ledgerwing.streaming.loyalty import LoyaltyAlerts
@@ -50,9 +51,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {_summary(query)}")
         return 0
+    spark = build_session()
+    if job is not _run_stream:
+        size_shuffles(spark, options["source"])
     try:
-        _show(job(build_session(), **options))
-    except LedgerwingError as error:
+        _show(job(spark, **options))
+    except (LedgerwingError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -100,7 +104,7 @@ def _show(outcome: DataFrame | DurationCheck) -> None:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -38,7 +38,8 @@ def audit_offsets(flights: DataFrame, airports: DataFrame, min_partners: int = 2
 
     Each partner votes once, for the offset that most flights between the two imply, so a single
     wrongly listed hub cannot outvote the others. At least ``min_partners`` have to agree. Ties go
-    to the smaller offset.
+    to the smaller offset. A gap of exactly one hour can also be daylight saving that lasted for
+    most of the flights, which :mod:`ledgerwing.flights.daylight` tells apart.
     """
     listed = broadcast_if_small(_listed_offsets(airports))
     by_partner = (

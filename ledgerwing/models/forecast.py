@@ -34,7 +34,7 @@ def revenue_forecast(
         ),
         "monthly-revenue",
     )
-    history_months = max(monthly.agg(F.max("age")).first()[0] or 0, 1)
+    history_months = max(monthly.where(F.col("age") > 0).select("age").distinct().count(), 1)
 
     n_orders = F.sum(F.when(F.col("age") > 0, F.col("n_orders")))
     pattern = _pattern(months)

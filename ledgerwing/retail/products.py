@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerwing.functions.decimals import MONEY, MONEY_TOTAL, money_sum, rounded_mean, rounded_ratio
 from ledgerwing.operators.joins import join_summary
+from ledgerwing.operators.ranks import top_per_group
 from ledgerwing.retail.shop import Shop, is_discounted, line_revenue, list_revenue
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.scratch import materialize
@@ -135,16 +136,18 @@ def underperforming_promoted(shop: Shop) -> DataFrame:
     )
 
 
-def most_discounted_products(shop: Shop) -> DataFrame:
-    """The products that gave away the largest discount amount in their category, ties kept."""
+def most_discounted_products(shop: Shop, k: int = 1) -> DataFrame:
+    """The ``k`` products of each category that gave away the most in discounts, ties kept."""
     amount = F.sum(line_revenue() * F.col("discount")).cast(DecimalType(38, 4))
     amounts = materialize(
-        shop.per_product(amount.alias("discount_amount")).select(
-            "category", "product_id", "product_name", "discount_amount"
-        ),
+        shop.per_product(amount.alias("discount_amount"))
+        .where(F.col("discount_amount").isNotNull())
+        .select("category", "product_id", "product_name", "discount_amount"),
         "discount-amounts",
     )
-    largest = amounts.groupBy("category").agg(F.max("discount_amount")).toDF("within", "largest")
+    # Looking the winning amounts up again finds any number of ties without gathering them.
+    largest = top_per_group(amounts, ["category"], [F.desc("discount_amount")], k)
+    largest = largest.select("category", "discount_amount").toDF("within", "largest")
     is_largest = [
         F.col("category").eqNullSafe(F.col("within")),
         F.col("discount_amount") == F.col("largest"),

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from ledgerwing.sources.files import Location
+
 # Results never depend on these settings; they only affect speed and exposure.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +22,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Rows take several times their Parquet size in a shuffle.
+_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +36,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, folder: str) -> None:
+    """Fit the number of shuffle partitions to the tables in a folder, unless it has been set.
+
+    Spark's fixed default would make each partition of a large input spill many times over.
+    Adaptive execution merges the partitions that turn out small.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        by_size = Location(spark, folder).size() // _INPUT_BYTES_PER_PARTITION
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(by_size, spark.sparkContext.defaultParallelism))

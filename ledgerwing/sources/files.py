@@ -30,6 +30,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """Bytes in all the files under this path; 0 if it does not exist."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def names(self) -> list[str]:
         """Sorted names of the entries in this folder; none if it does not exist."""
         file_system, path = self._resolve()

@@ -58,6 +58,17 @@ def test_namesakes_merge_and_ties_go_to_the_smaller_name(spark):
     assert rows_of(products.top_products(shop, k=2)) == [("A", "Ball", 6, 9), ("B", "Bat", 5, 5)]
 
 
+def test_the_most_discounted_products_include_every_tie(spark):
+    discounts = ["0.3", "0.2", "0.2", "0.1", None]
+    shop = shop_of(
+        spark,
+        products=[(n,) for n in range(5)],
+        order_items=[(n, 1, n, 1, 10, discount) for n, discount in enumerate(discounts)],
+    )
+    found = products.most_discounted_products(shop, k=2).select("product_id", "discount_amount")
+    assert_same_rows(found, [(0, 3), (1, 2), (2, 2)])
+
+
 def test_lines_can_be_matched_to_products_by_their_own_id(spark):
     shop = shop_of(
         spark,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwing.errors import SchemaMismatchError, StorageError
+from ledgerwing.session import size_shuffles
 from ledgerwing.sources import outputs, scratch
 from ledgerwing.sources.files import Location
 from ledgerwing.sources.tables import verify_tables
@@ -142,6 +143,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark, numbers):
     assert list(shared.glob("example-*")) == []
 
 
+def test_shuffles_are_sized_to_the_input_unless_already_set(spark, odd_folder, monkeypatch):
+    assert Location(spark, odd_folder).size() > 0
+    monkeypatch.setattr(Location, "size", lambda location: 2**40)
+    session = spark.newSession()
+    size_shuffles(session, odd_folder)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, odd_folder)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "16384"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
