@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwing.operators.joins import (
     broadcast_if_small,
     group_after_join,
+    is_small,
     join_in_tiles,
     join_summary,
     union_all,
@@ -40,7 +41,7 @@ class Baskets:
         self._small = materialize(_as_arrays(rows.join(large, "basket", "left_anti")), "baskets")
         self._large = group_after_join(rows.join(large, "basket"), ["basket", "item", "size"])
         self._ids = self._small.select("basket").union(sizes.select("basket"))
-        self._tile = small_basket
+        self._small_basket = small_basket
 
     def count(self) -> Column:
         """The number of baskets, as a scalar subquery."""
@@ -48,24 +49,18 @@ class Baskets:
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Pairs ``a < b`` that share ``n_baskets >= min_support``, with each item's own support."""
-        small_counts = _once_each(_expand(self._small))
-        return self._complete(small_counts, self._set_aside(min_support), min_support)
+        return self._count_pairs(self._set_aside(min_support), min_support)
 
     def top_pairs(self, k: int) -> DataFrame:
         """The ``k`` pairs ``a < b`` that share the most baskets; ties go to the smaller items."""
-        small_counts = materialize(_add_up(_once_each(_expand(self._small))), "pair-counts")
-        # The k-th best count in small baskets alone is one that all k winners must reach.
-        leaders = small_counts.orderBy(F.desc("n_baskets")).take(k)
-        reached = leaders[-1].n_baskets if leaders and len(leaders) == k else 0
-        min_support = max(reached, 2)
-        pairs = self._complete(small_counts, self._set_aside(min_support), min_support)
-        pairs = pairs.select("a", "b", "n_baskets")
+        reached = self._count_reached_by(k)
+        pairs = self.frequent_pairs(max(reached, 2)).select("a", "b", "n_baskets")
         if reached < 2:
             # Pairs seen once may be needed to fill the list. They tie, so only the smallest can
             # make it, and a basket's k smallest pairs lie among its k + 1 smallest items.
             smallest = _as_arrays(top_per_group(self._large, ["basket"], ["item"], k + 1))
             pairs = (
-                union_all([pairs, small_counts, _once_each(_expand(smallest))])
+                pairs.union(_once_each(_expand(self._small.union(smallest))))
                 .groupBy("a", "b")
                 .agg(F.max("n_baskets").alias("n_baskets"))
             )
@@ -79,9 +74,8 @@ class Baskets:
         which comes last, extends almost nothing.
         """
         large = self._set_aside(min_support)
-        in_small = _expand(self._small)
-        frequent = materialize(self._complete(_once_each(in_small), large, min_support), "pairs")
-        seen = in_small.union(self._prefix_pairs(large)).join(frequent.select(_PAIR), ["a", "b"])
+        frequent = materialize(self._count_pairs(large, min_support), "frequent-pairs")
+        seen = self._seen_pairs(large).join(frequent.select(_PAIR), ["a", "b"])
         a_is_rarer = F.col("support_a") <= F.col("support_b")
         links = seen.unionByName(_probe(frequent, large)).select(
             "basket",
@@ -102,6 +96,20 @@ class Baskets:
             occurrences = join_summary(grown, frequent, members, "left_semi")
         return union_all(found)
 
+    def _count_reached_by(self, k: int) -> int:
+        """A number of baskets that ``k`` pairs are known to reach, and so each of the best must.
+
+        The pairs among the most common items nearly always give one, at little cost.
+        """
+        supports = self._small.select(F.explode("items").alias("item")).groupBy("item").count()
+        common = [row.item for row in supports.orderBy(F.desc("count")).take(self._small_basket)]
+        in_small = _expand(self._small)
+        for pairs in (in_small.where(F.col("a").isin(common) & F.col("b").isin(common)), in_small):
+            best = _add_up(_once_each(pairs)).orderBy(F.desc("n_baskets")).take(k)
+            if best and len(best) == k and best[-1].n_baskets > 1:
+                return best[-1].n_baskets
+        return 0
+
     def _set_aside(self, min_support: int) -> DataFrame:
         """The rows of large baskets, marked ``aside`` in each item's largest ones."""
         if min_support < 2:
@@ -112,14 +120,15 @@ class Baskets:
         aside = F.col("position").isNotNull().alias("aside")
         return materialize(marked.select("basket", "item", aside), "large-baskets")
 
-    def _prefix_pairs(self, large: DataFrame) -> DataFrame:
-        """Candidate pairs from what is left of the large baskets after the prefix filter."""
+    def _seen_pairs(self, large: DataFrame) -> DataFrame:
+        """Occurrences in the small baskets and in what the prefix filter left of the large ones."""
         prefixes = large.where(~F.col("aside")).select("basket", "item")
         firsts, seconds = prefixes.toDF("basket", "a"), prefixes.toDF("basket", "b")
-        return join_in_tiles(firsts, seconds, "basket", "b", self._tile).where("a < b")
+        tiled = join_in_tiles(firsts, seconds, "basket", "b", self._small_basket)
+        return _expand(self._small).union(tiled.where(F.col("a") < F.col("b")))
 
-    def _complete(self, small_counts: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
-        """The frequent pairs, once the large baskets are added to the counts in small ones."""
+    def _count_pairs(self, large: DataFrame, min_support: int) -> DataFrame:
+        """The frequent pairs: those seen, with the baskets that were set aside added by probing."""
         items = (
             self._small.select(F.explode("items").alias("item"))
             .unionByName(large.select("item", "aside"), allowMissingColumns=True)
@@ -128,7 +137,12 @@ class Baskets:
             .where(F.col("support") >= min_support)
         )
         items = materialize(items, "item-supports")
-        hopeful = _add_up(small_counts.union(_once_each(self._prefix_pairs(large))))
+        seen = self._seen_pairs(large)
+        if is_small(items):
+            # With few frequent items, the other pairs can be dropped before they are shuffled.
+            for end in "ab":
+                seen = seen.join(F.broadcast(items.select("item").toDF(end)), end, "left_semi")
+        hopeful = _add_up(_once_each(seen))
         # A pair can gain no more baskets than either of its items has large ones.
         for end in "ab":
             hopeful = (

@@ -17,14 +17,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the files behind a table are within ``BROADCAST_BYTES``; false if that is unknown."""
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if the files behind it are within ``BROADCAST_BYTES``.
+    """Mark a lookup table for broadcast after checking its size.
 
     The large side then never moves, even where automatic broadcasts are switched off. A larger
-    table, or one of unknown size, is left to a shuffled join with adaptive skew handling.
+    table is left to a shuffled join with adaptive skew handling.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def group_after_join(joined: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:
