@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from ledgerwing.operators.joins import join_summary
 from ledgerwing.sources.scratch import materialize
 
+LINKS_PER_CHUNK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has a neighbour with the smallest node of its ``component``.
 
     ``edges`` has two non-null bigint columns. The method is the alternating star contraction of
-    Kiveris et al. (2014), with the small-star step widened to collapse everything that a task
-    holds. The number of passes grows with the logarithm of a chain's length, not the length.
+    Kiveris et al. (2014), with the small-star step widened to collapse a whole chunk of links
+    at once. The number of passes grows with the logarithm of a chain's length, not the length.
     """
     links = edges.toDF("node", "parent")
     while True:
-        # Collapsing before the shuffle as well leaves a hub with one link per input task.
-        links = materialize(_collapse(_collapse(links).repartition("node")), "component-links")
+        # Collapsing before the shuffle as well leaves a hub with one link per chunk.
+        by_node = _collapse(links).repartition("node").sortWithinPartitions("node")
+        links = materialize(_collapse(by_node), "component-links")
         if _is_forest_of_stars(links):
             break
         lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
@@ -33,13 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _collapse(links: DataFrame) -> DataFrame:
-    """Within each task, link every node straight to the smallest node it is connected to."""
+    """Within each chunk of links, tie every node straight to the smallest one it is connected to.
+
+    The last node of a chunk is carried into the next, where more of its links may follow.
+    """
+    chunk_size = LINKS_PER_CHUNK
 
-    def link_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not chunks:
-            return
-        nodes, ends = np.unique(np.hstack(chunks), return_inverse=True)
+    def tie_to_roots(pairs: np.ndarray) -> np.ndarray:
+        nodes, ends = np.unique(pairs, return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
         while (ends[0] != ends[1]).any():
@@ -47,10 +51,21 @@ def _collapse(links: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
             ends = root[ends]
-        is_child = nodes[root] != nodes
-        yield pa.record_batch({"node": nodes[is_child], "parent": nodes[root][is_child]})
+        return np.stack([nodes, nodes[root]])[:, nodes[root] != nodes]
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(np.stack([column.to_numpy() for column in batch.columns]))
+            if sum(pairs.shape[1] for pairs in held) >= chunk_size:
+                tied = tie_to_roots(np.hstack(held))
+                is_last = tied[0] == held[-1][0, -1]
+                yield pa.record_batch(list(tied[:, ~is_last]), ["node", "parent"])
+                held = [tied[:, is_last]]
+        if held:
+            yield pa.record_batch(list(tie_to_roots(np.hstack(held))), ["node", "parent"])
 
-    return links.mapInArrow(link_to_roots, "node long, parent long")
+    return links.mapInArrow(in_chunks, "node long, parent long")
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
