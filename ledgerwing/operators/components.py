@@ -20,17 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al. (2014), with the small-star step widened to collapse a whole chunk of links
     at once. The number of passes grows with the logarithm of a chain's length, not the length.
     """
-    links = edges.toDF("node", "parent")
-    while True:
-        # Collapsing before the shuffle as well leaves a hub with one link per chunk.
-        by_node = _collapse(links).repartition("node").sortWithinPartitions("node")
-        links = materialize(_collapse(by_node), "component-links")
-        if _is_forest_of_stars(links):
-            break
+    links = materialize(edges.toDF("node", "parent"), "component-edges")
+    # The fuller the chunks, the more they settle before anything is shuffled.
+    in_full_chunks = links.coalesce(links.count() // LINKS_PER_CHUNK + 1)
+    links = materialize(_collapse(in_full_chunks), "component-links")
+    while not _is_forest_of_stars(links):
         lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = join_summary(links, lowest, "parent", "left").select(
+        jumped = join_summary(links, lowest, "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
+        # Collapsing before the shuffle as well leaves a hub with one link per chunk.
+        by_node = _collapse(jumped).repartition("node").sortWithinPartitions("node")
+        links = materialize(_collapse(by_node), "component-links")
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.union(roots).withColumnRenamed("parent", "component")
 

@@ -123,8 +123,9 @@ def test_similar_sets(spark, threshold, limits):
     assert_same_rows(similar_sets(as_rows(spark, sets, "owner"), threshold, 3, **limits), expected)
 
 
-def test_components_of_long_chains_and_hubs_across_tasks(spark, settings):
-    settings(MANY_TASKS)
+def test_components_of_long_chains_and_hubs_across_tasks(spark, settings, monkeypatch):
+    settings({**MANY_TASKS, "spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
+    monkeypatch.setattr("ledgerwing.operators.components.LINKS_PER_CHUNK", 60)
     rng = random.Random(5)
     nodes = rng.sample(range(-(10**15), 10**15), 900)
     chain, star, ring = nodes[:600], sorted(nodes[600:897]), nodes[897:]
