@@ -1,47 +1,40 @@
 """The current report of each flight, kept from repeated, late and corrected deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ledgerwing.flights.reports import PRECEDENCE, current_reports, lacks_identity
 from ledgerwing.operators.joins import rows_not_in
-from ledgerwing.operators.ranks import latest_per_key
 from ledgerwing.sources.files import Location
+from ledgerwing.sources.keyed import KeyedTable
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.schemas import FLIGHT_IDENTITY, SCHEMAS
+from ledgerwing.sources.scratch import materialized
 from ledgerwing.sources.tables import read_table, verify_tables
 from ledgerwing.sources.versioned import VersionedTable, week_bucket
 
 _SCHEMA = SCHEMAS["flights"]
 
-# Reports of a flight are compared by time of receipt, then by the other columns in table order.
-PRECEDENCE = (
-    "reported_at",
-    *(name for name in _SCHEMA.names if name not in (*FLIGHT_IDENTITY, "reported_at")),
-)
-
 
 class FlightLog:
     """The stored table with one report per flight, and the quarantine of unidentifiable rows.
 
-    Loads can come in any order and any number of times, and each rewrites only the weeks of
-    flights that it touches.
+    Loads can come in any order and any number of times, and each writes only the flights that it
+    changes.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         root = Location(spark, target)
-        self.reports = VersionedTable(root / "reports", _SCHEMA, week_bucket("flight_date"))
+        by_week = week_bucket("flight_date")
+        self.reports = KeyedTable(root / "reports", _SCHEMA, FLIGHT_IDENTITY, by_week)
         self.quarantine = VersionedTable(root / "quarantine", _SCHEMA)
 
     def merge(self, load: DataFrame) -> None:
         """Apply a load of reports; one that is older than the stored report replaces nothing."""
-        lacks_identity = F.greatest(*(F.col(name).isNull() for name in FLIGHT_IDENTITY))
-        identified, rejected = load.where(~lacks_identity), load.where(lacks_identity)
-        candidates = self.reports.read_near(identified).unionByName(identified)
-        current = latest_per_key(candidates, FLIGHT_IDENTITY, PRECEDENCE)
+        rejected = load.where(lacks_identity())
         run_together(
             load.sparkSession,
             [
-                lambda: self.reports.replace(current),
+                lambda: self._apply(load),
                 lambda: self.quarantine.append(rows_not_in(rejected, self.quarantine.read())),
             ],
         )
@@ -50,6 +43,10 @@ class FlightLog:
         """The current report of every flight."""
         return self.reports.read()
 
+    def _apply(self, load: DataFrame) -> None:
+        with materialized(current_reports(load), "load") as arrivals:
+            self.reports.append(self.reports.improvements(arrivals, PRECEDENCE))
+
 
 def merge_flight_reports(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge flight reports into the table at ``target`` and return what that holds."""

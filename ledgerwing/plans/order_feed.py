@@ -7,8 +7,10 @@ from pyspark.sql.types import StringType
 from ledgerwing.operators.joins import rows_not_in
 from ledgerwing.operators.ranks import latest_per_key
 from ledgerwing.sources.files import Location
+from ledgerwing.sources.keyed import KeyedTable
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.schemas import SCHEMAS, schema_of
+from ledgerwing.sources.scratch import materialized
 from ledgerwing.sources.tables import read_table, verify_tables
 from ledgerwing.sources.versioned import VersionedTable, id_bucket
 
@@ -40,13 +42,13 @@ class OrderBook:
     """The stored working copy of the orders, and the quarantine of its feed.
 
     Each order remembers when its version was received. Loads can therefore come in any order
-    and any number of times, and each rewrites only the id ranges that it touches.
+    and any number of times, and each writes only the orders that it changes.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         root = Location(spark, target)
         schema = schema_of(*SCHEMAS["order_feed"], status=StringType())
-        self.orders = VersionedTable(root / "orders", schema, id_bucket("order_id"))
+        self.orders = KeyedTable(root / "orders", schema, ["order_id"], id_bucket("order_id"))
         self.quarantine = VersionedTable(root / "quarantine", QUARANTINE_SCHEMA)
 
     def start_from(self, orders: DataFrame) -> None:
@@ -57,20 +59,10 @@ class OrderBook:
     def merge(self, feed: DataFrame, customers: DataFrame) -> None:
         """Apply a load of the feed, setting aside the rows that would break a key."""
         accepted, rejected = screen_feed(feed, customers)
-        versions = self.orders.read_near(accepted).unionByName(
-            accepted.withColumn("status", F.lit("inserted"))
-        )
-        is_original = F.bool_or(F.col("status") != "inserted").alias("is_original")
-        status = (
-            F.when(F.col("received_at").isNull(), "kept")
-            .when(F.col("is_original"), "updated")
-            .otherwise("inserted")
-        )
-        merged = latest_per_key(versions, ["order_id"], PRECEDENCE, is_original)
         run_together(
             feed.sparkSession,
             [
-                lambda: self.orders.replace(merged.withColumn("status", status)),
+                lambda: self._apply(accepted),
                 lambda: self.quarantine.append(rows_not_in(rejected, self.quarantine.read())),
             ],
         )
@@ -79,6 +71,12 @@ class OrderBook:
         """Every order as it now stands, with a ``status`` of kept, updated or inserted."""
         return self.orders.read().drop("received_at")
 
+    def _apply(self, accepted: DataFrame) -> None:
+        status = F.when(F.col("old.status") != "inserted", "updated").otherwise("inserted")
+        with materialized(latest_per_key(accepted, ["order_id"], PRECEDENCE), "load") as arrivals:
+            changes = self.orders.improvements(arrivals, PRECEDENCE)
+            self.orders.append(changes.withColumn("status", status))
+
 
 def merge_order_feed(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge the order feed into the working copy at ``target`` and return what that holds."""

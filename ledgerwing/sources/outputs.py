@@ -75,6 +75,12 @@ def finish_edition(edition: Location) -> None:
     (edition / FINISHED_MARKER).touch()
 
 
+def unfinished_edition(target: Location) -> Location | None:
+    """The newest edition under ``target``, if a run began it and has not completed it."""
+    newest = [target / name for name in _editions(target)[-1:]]
+    return next((edition for edition in newest if not (edition / FINISHED_MARKER).exists()), None)
+
+
 def current_edition(spark: SparkSession, target: str) -> str:
     """The folder of the newest complete edition under ``target``."""
     root = Location(spark, target)

@@ -1,19 +1,21 @@
 """A Parquet table that loads and micro-batches can change exactly once."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwing.errors import StorageError
+from ledgerwing.operators.joins import broadcast_if_small
 from ledgerwing.sources.files import Location
 from ledgerwing.sources.outputs import publish
 
 _MOST_PARTITIONS = 1024
 _PARTITION = "part"
 _WHOLE_TABLE = ""
+_COMPACTED = "-compacted"
 _COMMIT_NAME = re.compile(r"\d{10}-(append|replace)")
 
 
@@ -69,30 +71,13 @@ class VersionedTable:
         """The lowest version that can still be committed; 0 for a new table."""
         return max(map(_version_of, self._commits), default=-1) + 1
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Labels of the partitions in which these rows belong."""
-        return {str(label) for (label,) in rows.select(self._partition).distinct().collect()}
-
     def read(
         self, before: int | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """The stored rows, optionally only of some partitions or as they were before a version."""
-        paths = [
-            folder
-            for label, folders in self._live_folders(before).items()
-            if partitions is None or label in partitions
-            for folder in folders
-        ]
-        spark = self.location.spark
-        if not paths:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return spark.range(0).select(columns).limit(0)
-        return spark.read.schema(self.schema).parquet(*paths)
-
-    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of only those partitions in which ``rows`` belong."""
-        is_empty = not self._live_folders(before)
-        return self.read(before, () if is_empty else self.partitions_of(rows))
+        live = self._live_folders(before)
+        wanted = [label for label in live if partitions is None or label in partitions]
+        return self._rows_in([live[label] for label in wanted])
 
     def look_up(self, rows: DataFrame, key: str, before: int | None = None) -> DataFrame:
         """A part of the table that holds every stored row which shares its ``key`` with ``rows``.
@@ -111,20 +96,37 @@ class VersionedTable:
         ]
         return self.read(before, {label for label, _, _ in ranges}).where(_any_of(in_range))
 
+    def matching(
+        self, rows: DataFrame, keys: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """The stored rows that share their keys with ``rows``; the first key fixes the partition.
+
+        If ``rows`` are stored and small, the other rows are dropped where they are read.
+        """
+        wanted = broadcast_if_small(rows.select(*keys))
+        return self.look_up(rows, keys[0], before).join(wanted, list(keys), "left_semi")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole content of their partitions, or of an unpartitioned table."""
         self._commit(rows, version, "replace")
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows. A partition that has gathered many small commits is rewritten as one."""
+    def append(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        still_needed: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> None:
+        """Add rows. A partition that has gathered many small commits is rewritten as one.
+
+        ``still_needed`` may leave out stored rows on that occasion.
+        """
         live = self._live_folders(version)
-        crowded = {label for label in live if len(live[label]) >= self._compact_after}
-        if not crowded:
-            self._commit(rows, version, "append")
-            return
-        if self._partition is not None:
-            crowded |= self.partitions_of(rows)
-        self.replace(self.read(version, crowded).union(rows.select(self.schema.names)), version)
+        crowded = [label for label in live if self._is_crowded(live[label])]
+        if crowded:
+            stored = still_needed(self.read(version, crowded))
+            rows = self._combined(stored, rows.select(self.schema.names))
+        is_rewritten = crowded and self._partition is None
+        self._commit(rows, version, "replace" if is_rewritten else "append", crowded)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay of the newest version needs.
@@ -141,7 +143,26 @@ class VersionedTable:
         stored = (folder for folders in self._commits.values() for folder in folders.values())
         return [folder for folder in stored if folder not in needed]
 
-    def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _is_crowded(self, folders: list[str]) -> bool:
+        return len(folders) >= self._compact_after
+
+    def _combined(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        return stored.unionByName(added)
+
+    def _rows_in(self, partitions: list[list[str]]) -> DataFrame:
+        """The content of some partitions, each given as its folders from oldest to newest."""
+        return self._scan([folder for folders in partitions for folder in folders])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        spark = self.location.spark
+        if not folders:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return spark.range(0).select(columns).limit(0)
+        return spark.read.schema(self.schema).parquet(*folders)
+
+    def _commit(
+        self, rows: DataFrame, version: int | None, kind: str, compacted: Sequence[str] = ()
+    ) -> None:
         newest = self.next_version - 1
         version = newest + 1 if version is None else version
         if version == newest:
@@ -153,8 +174,10 @@ class VersionedTable:
         if self._partition is None:
             publish(rows, self.location / name)
         else:
+            label = self._partition.cast("string")
+            label = F.concat_ws("", label, F.when(label.isin(list(compacted)), _COMPACTED))
             # Rebalancing merges small files and splits a hot partition over several tasks.
-            labelled = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            labelled = rows.withColumn(_PARTITION, label).hint("rebalance", _PARTITION)
             publish(labelled, self.location / name, [_PARTITION])
         self._commits[name] = self._folders_of(name)
         self._own_commits.append(name)
@@ -177,7 +200,7 @@ class VersionedTable:
             return {_WHOLE_TABLE: commit.path}
         prefix = f"{_PARTITION}="
         return {
-            entry.removeprefix(prefix): (commit / entry).path
+            entry.removeprefix(prefix).removesuffix(_COMPACTED): (commit / entry).path
             for entry in commit.names()
             if entry.startswith(prefix)
         }
@@ -188,7 +211,7 @@ class VersionedTable:
             if before is not None and _version_of(name) >= before:
                 break
             for label, folder in folders.items():
-                if name.endswith("replace"):
+                if name.endswith("replace") or folder.endswith(_COMPACTED):
                     live[label] = []
                 live.setdefault(label, []).append(folder)
         return live

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerwing.sources.files import Location
+from ledgerwing.sources.keyed import KeyedTable
 from ledgerwing.sources.tables import read_stream, read_table
-from ledgerwing.sources.versioned import VersionedTable
+from ledgerwing.sources.versioned import VersionedTable, id_bucket
 
 
 class StreamJob(ABC):
@@ -75,6 +76,9 @@ class StreamJob(ABC):
     ) -> VersionedTable:
         return VersionedTable(self._target / name, schema, partition)
 
+    def _table_by_id(self, name: str, schema: StructType | str, key: str) -> KeyedTable:
+        return KeyedTable(self._target / name, schema, [key], id_bucket(key))
+
 
 def add_up(totals: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Running totals after some changes: every column but the keys is summed, skipping nulls."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.dates import first_day_outside_lookback
+from ledgerwing.operators.joins import broadcast_if_small, rows_not_in
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.scratch import materialized
@@ -53,7 +54,7 @@ class LoyaltyAlerts(StreamJob):
     @cached_property
     def alerts(self) -> VersionedTable:
         schema = "customer_id long, qualified_on date, num_orders long"
-        return self._table("alerts", schema, id_bucket("customer_id"))
+        return self._table_by_id("alerts", schema, "customer_id")
 
     @cached_property
     def order_days(self) -> VersionedTable:
@@ -67,24 +68,23 @@ class LoyaltyAlerts(StreamJob):
         return self._stream("shop_orders").select("customer_id", "order_date").dropna()
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        standing = self.alerts.read_near(batch, before=version)
-        arrivals = (
-            batch.groupBy("customer_id", "order_date")
-            .agg(F.count("*").alias("n_orders"))
-            .join(self._fixed("customers"), "customer_id", "left_semi")
-            .join(standing, "customer_id", "left")
-            .where(F.col("order_date") <= F.coalesce("qualified_on", "order_date"))
-            .select(self.order_days.schema.names)
-        )
-        with materialized(arrivals, "order-days") as arrivals:
-            earlier = self.order_days.look_up(arrivals, "customer_id", before=version)
-            history = earlier.join(arrivals, "customer_id", "left_semi").union(arrivals)
-            revised = first_qualifying_day(history, self._months, self._more_than)
-            alerts = standing.join(arrivals, "customer_id", "left_anti").union(revised)
+        days = batch.groupBy("customer_id", "order_date").agg(F.count("*").alias("n_orders"))
+        with materialized(days, "order-days") as days:
+            standing = self.alerts.matching(days, ["customer_id"], before=version)
+            ordering = broadcast_if_small(days.select("customer_id"))
+            known = self._fixed("customers").join(ordering, "customer_id", "left_semi")
+            arrivals = (
+                days.join(known, "customer_id", "left_semi")
+                .join(standing, "customer_id", "left")
+                .where(F.col("order_date") <= F.coalesce("qualified_on", "order_date"))
+                .select(self.order_days.schema.names)
+            )
+            earlier = self.order_days.matching(days, ["customer_id"], before=version)
+            revised = first_qualifying_day(earlier.union(arrivals), self._months, self._more_than)
             run_together(
                 self.spark,
                 [
-                    lambda: self.alerts.replace(alerts, version),
+                    lambda: self.alerts.append(rows_not_in(revised, standing), version),
                     lambda: self.order_days.append(arrivals, version),
                 ],
             )

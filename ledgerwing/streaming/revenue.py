@@ -1,7 +1,7 @@
 """Revenue figures that follow orders, order lines and corrections as they arrive."""
 
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from ledgerwing.plans.order_feed import (
 )
 from ledgerwing.retail.promotions import during
 from ledgerwing.retail.thresholds import Thresholds
+from ledgerwing.sources.keyed import KeyedTable
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.schemas import SCHEMAS
 from ledgerwing.sources.scratch import materialized
@@ -63,13 +64,14 @@ class RegionRevenue(StreamJob):
 class PromotionRevenue(StreamJob):
     """Lines and list revenue per promotion, from orders and lines on separate streams.
 
-    A line is stored only while it waits for its order. Of an order only the date is kept.
+    Of an order only the date is kept, and a line only if it comes before its order. An order comes
+    once, so a line is released once and can stay where it is until its partition is compacted.
     """
 
     @cached_property
     def totals(self) -> VersionedTable:
         schema = "promotion_id long, n_lines long, promo_revenue decimal(38,2)"
-        return self._table("totals", schema, id_bucket("promotion_id"))
+        return self._table_by_id("totals", schema, "promotion_id")
 
     @cached_property
     def order_dates(self) -> VersionedTable:
@@ -77,7 +79,13 @@ class PromotionRevenue(StreamJob):
 
     @cached_property
     def waiting_lines(self) -> VersionedTable:
-        return self._table("waiting_lines", "order_id long, product_id long, quantity int")
+        schema = "order_id long, product_id long, quantity int"
+        return self._table("waiting_lines", schema, id_bucket("order_id"))
+
+    def still_waiting(self, lines: DataFrame, before: int | None = None) -> DataFrame:
+        """Those of the stored lines whose order has not arrived."""
+        arrived = self.order_dates.matching(lines, ["order_id"], before)
+        return lines.join(arrived, "order_id", "left_anti")
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -91,19 +99,20 @@ class PromotionRevenue(StreamJob):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         is_line = F.col("product_id").isNotNull()
-        new_orders = batch.where(~is_line).select(self.order_dates.schema.names)
-        new_lines = batch.where(is_line).select(self.waiting_lines.schema.names)
-        orders = self.order_dates.look_up(new_lines, "order_id", before=version).union(new_orders)
-        lines = self.waiting_lines.read(before=version).union(new_lines)
-        still_waiting = lines.join(orders, "order_id", "left_anti")
-        run_together(
-            self.spark,
-            [
-                lambda: self._count(lines.join(orders, "order_id"), version),
-                lambda: self.order_dates.append(new_orders, version),
-                lambda: self.waiting_lines.replace(still_waiting, version),
-            ],
-        )
+        with materialized(batch, "orders-and-lines") as batch:
+            new_orders = batch.where(~is_line).select(self.order_dates.schema.names)
+            new_lines = batch.where(is_line).select(self.waiting_lines.schema.names)
+            orders = self.order_dates.matching(new_lines, ["order_id"], version).union(new_orders)
+            lines = self.waiting_lines.matching(new_orders, ["order_id"], version).union(new_lines)
+
+            def remember() -> None:
+                early = new_lines.join(orders, "order_id", "left_anti")
+                unreleased = partial(self.still_waiting, before=version)
+                self.waiting_lines.append(early, version, unreleased)
+                self.order_dates.append(new_orders, version)
+
+            count = partial(self._count, lines.join(orders, "order_id"), version)
+            run_together(self.spark, [count, remember])
 
     def _count(self, dated_lines: DataFrame, version: int) -> None:
         daily = dated_lines.groupBy("product_id", "order_date").agg(
@@ -118,8 +127,8 @@ class PromotionRevenue(StreamJob):
             .select("promotion_id", "n_lines", revenue.alias("promo_revenue"))
         )
         with materialized(changes, "promotion-changes") as changes:
-            totals = self.totals.read_near(changes, before=version)
-            self.totals.replace(add_up(totals, changes, ["promotion_id"]), version)
+            totals = self.totals.matching(changes, ["promotion_id"], before=version)
+            self.totals.append(add_up(totals, changes, ["promotion_id"]), version)
 
 
 class CorrectedRevenue(StreamJob):
@@ -134,8 +143,8 @@ class CorrectedRevenue(StreamJob):
         return self._table("totals", "month date, n_orders long, total_revenue decimal(38,2)")
 
     @cached_property
-    def order_versions(self) -> VersionedTable:
-        return self._table("order_versions", SCHEMAS["order_feed"], id_bucket("order_id"))
+    def order_versions(self) -> KeyedTable:
+        return self._table_by_id("order_versions", SCHEMAS["order_feed"], "order_id")
 
     @cached_property
     def quarantine(self) -> VersionedTable:
@@ -154,8 +163,11 @@ class CorrectedRevenue(StreamJob):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         accepted, rejected = screen_feed(batch, self._fixed("customers"))
-        stored = self.order_versions.look_up(accepted, "order_id", before=version)
-        with materialized(_winning_versions(accepted, stored), "winning-versions") as winners:
+        winning = partial(self.order_versions.improvements, precedence=PRECEDENCE, before=version)
+        with (
+            materialized(latest_per_key(accepted, ["order_id"], PRECEDENCE), "load") as arrivals,
+            materialized(winning(arrivals), "winning-versions") as winners,
+        ):
             replaced = winners.where(F.col("old").isNotNull()).select("old.*")
             entries = _entries(winners, +1).union(_entries(replaced, -1))
             run_together(
@@ -172,18 +184,6 @@ class CorrectedRevenue(StreamJob):
         self.totals.replace(totals.where(F.col("n_orders") > 0), version)
 
 
-def _winning_versions(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per order, the best arrival if it beats the best stored version, which is kept as ``old``."""
-    arrivals = latest_per_key(accepted, ["order_id"], PRECEDENCE)
-    as_version = F.struct(*PRECEDENCE)
-    return (
-        arrivals.join(stored.select("order_id", as_version.alias("old")), "order_id", "left")
-        .groupBy(arrivals.columns)
-        .agg(F.max("old").alias("old"))
-        .where(F.col("old").isNull() | (as_version > F.col("old")))
-    )
-
-
 def _entries(orders: DataFrame, sign: int) -> DataFrame:
     """Orders as additions to, or with a negative sign withdrawals from, their month."""
     return orders.select(

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ledgerwing.retail.shop import Shop
 from ledgerwing.sources.schemas import SCHEMAS
 from ledgerwing.sources.tables import table_path
+from ledgerwing.sources.versioned import VersionedTable
 
 
 def frame(spark: SparkSession, table_or_ddl: str, rows) -> DataFrame:
@@ -50,6 +51,12 @@ def deliver(folder: Path, name: str, *loads) -> None:
         hidden.rename(directory / f"load-{number}.parquet")
 
 
+def rows_in_last_commit(table: VersionedTable) -> int:
+    """How many rows the newest commit of a table wrote."""
+    newest = max(Path(table.location.path).glob("0*"))
+    return sum(pq.read_metadata(file).num_rows for file in newest.rglob("part-*"))
+
+
 def flight(dep_time=800, arr_time=900, actual_elapsed_time=60, **columns) -> dict:
     """A completed flight from AAA to BBB, with any column overridden."""
     return {

@@ -12,6 +12,7 @@ from ledgerwing.errors import SchemaMismatchError, StorageError
 from ledgerwing.session import size_shuffles
 from ledgerwing.sources import outputs, scratch
 from ledgerwing.sources.files import Location
+from ledgerwing.sources.keyed import KeyedTable
 from ledgerwing.sources.tables import verify_tables
 from ledgerwing.sources.versioned import VersionedTable
 from tests.compare import plan_of
@@ -92,7 +93,7 @@ def test_replacing_touches_only_the_given_partitions(open_table, numbers):
     reopened = open_table()
     assert reopened.next_version == 4
     assert ids(reopened.read()) == [1, 2, 3, 12, 13, 21]
-    assert ids(reopened.read_near(numbers(19, 99))) == [12, 13]
+    assert ids(reopened.read(partitions={"1", "9"})) == [12, 13]
 
 
 def test_a_look_up_pushes_each_partitions_key_range_to_the_scan(open_table, numbers):
@@ -126,6 +127,23 @@ def test_many_appends_are_compacted(open_table, numbers, tmp_path, partitioned):
     assert len(list((tmp_path / "table").iterdir())) == 2
 
 
+def test_a_keyed_table_resolves_changes_and_compacts_only_where_they_pile_up(spark, tmp_path):
+    def opened() -> KeyedTable:
+        halves = (F.col("id") >= 0).cast("int")
+        return KeyedTable(Location(spark, str(tmp_path)), "id long, value long", ["id"], halves)
+
+    opened().append(spark.range(-2, 50_000).withColumn("value", F.lit(0)))
+    for value in (1, 2, 3):
+        opened().append(frame(spark, "id long, value long", [(-1, value), (7, value)]))
+    table = opened()
+    assert table.read().count() == 50_002
+    assert sorted(table.read().where("value > 0").collect()) == [(-1, 3), (7, 3)]
+    assert sorted(table.read(before=3).where("value > 0").collect()) == [(-1, 2), (7, 2)]
+    assert {path.name for path in tmp_path.rglob("*-compacted")} == {"part=0-compacted"}
+    # The one shuffle is that of the changes.
+    assert plan_of(table.read()).count("hashpartitioning") == 1
+
+
 def test_only_folders_of_the_same_run_are_removed(open_table, numbers, tmp_path):
     open_table().replace(numbers(1))
     later = open_table()

@@ -2,13 +2,14 @@
 
 import pytest
 
+from ledgerwing.sources.files import Location
 from ledgerwing.streaming.flights import DailyMismatchRate, FlightDedup
 from ledgerwing.streaming.loyalty import LoyaltyAlerts
 from ledgerwing.streaming.revenue import CorrectedRevenue, PromotionRevenue, RegionRevenue
 from tests.compare import assert_matches_sql, assert_same_rows, day, rows_of
 from tests.odd_rows import odd_tables
 from tests.stops import stopping_before
-from tests.tables import deliver, flight, write_tables
+from tests.tables import deliver, flight, rows_in_last_commit, write_tables
 
 # Each job with the tables that it streams and the stored table that holds its result.
 JOBS = {
@@ -59,7 +60,7 @@ def test_result_survives_shuffled_batches_and_stops(open_job, source, monkeypatc
     assert_matches_sql(open_job(job).catch_up(), name, source)
 
 
-def test_a_line_waits_for_its_order(open_job, source):
+def test_a_line_waits_for_its_order(open_job, source, monkeypatch):
     promotion = (7, 1, "2025-01-01", "2025-01-31")
     write_tables(source, products=[(1, "Toys", "Ball", 10)], promotions=[promotion])
     deliver(source, "shop_orders", [(1, 1, "2025-01-05")])
@@ -68,10 +69,42 @@ def test_a_line_waits_for_its_order(open_job, source):
     assert rows_of(job.catch_up()) == [] and rows_of(job.waiting_lines.read()) == [(2, 1, 3)]
 
     deliver(source, "shop_orders", [(2, 1, "2025-01-06")])
-    assert rows_of(job.catch_up()) == [(7, 1, 30)] and rows_of(job.waiting_lines.read()) == []
+    assert rows_of(job.catch_up()) == [(7, 1, 30)]
+    assert rows_of(job.still_waiting(job.waiting_lines.read())) == []
 
-    deliver(source, "order_items", [(2, 1, 1, 1)])
+    monkeypatch.setattr(job.waiting_lines, "_compact_after", 1)
+    deliver(source, "order_items", [(2, 1, 1, 1), (3, 9, 1, 5)])
     assert rows_of(job.catch_up()) == [(7, 2, 40)]
+    assert rows_of(job.waiting_lines.read()) == [(9, 1, 5)]
+
+
+@pytest.mark.parametrize(
+    "job, table, row, written",
+    [
+        (LoyaltyAlerts, "shop_orders", (900, 5, "2025-01-01"), {"alerts": 1, "order_days": 1}),
+        (PromotionRevenue, "order_items", (-1, 5, 5, 1), {"totals": 1, "waiting_lines": 0}),
+        (CorrectedRevenue, "order_feed", (5, 5, None, 1, "2026-02-01"), {"order_versions": 1}),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_what_it_changes(open_job, source, job, table, row, written):
+    tables = {
+        "customers": [(n,) for n in range(200)],
+        "products": [(n, None, None, 1) for n in range(200)],
+        "promotions": [(n, n, "2025-01-01", "2025-01-31") for n in range(200)],
+        "shop_orders": [(n, n % 200, "2025-01-05") for n in range(600)],
+        "order_items": [(n, n, n % 200, 1) for n in range(800)],
+        "order_feed": [(n, 1, "2025-01-06", 1, "2026-01-01") for n in range(3)],
+    }
+    for name, rows in tables.items():
+        deliver(source, name, rows)
+    running = open_job(job)
+    running.catch_up()
+    deliver(source, table, [row])
+    with pytest.MonkeyPatch.context() as patch:
+        # In tables this small, the files' footers alone would call for compaction.
+        patch.setattr(Location, "size", lambda location: 0)
+        running.catch_up()
+    assert {name: rows_in_last_commit(getattr(running, name)) for name in written} == written
 
 
 def test_a_correction_moves_an_order_to_another_month(open_job, source):
