@@ -6,6 +6,8 @@ among either item's s - 1 largest, so each item can set those aside without a fr
 going unseen. A basket that was set aside, however huge, is only probed for pairs already seen.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,30 +32,54 @@ _PAIR = ["a", "b", "support_a", "support_b"]
 class Baskets:
     """Non-null ``(basket, item)`` rows, arranged for counting; a repeated row counts once.
 
-    A basket of at most ``small_basket`` rows is stored as one sorted array, and a larger one
-    stays in rows.
+    The rows are read once. When first needed, a basket of at most ``small_basket`` items is stored
+    as one sorted array, and a larger one stays in rows.
     """
 
     def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET):
-        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
-        sizes = materialize(sizes.where(F.col("size") > small_basket), "large-sizes")
-        large = broadcast_if_small(sizes)
-        self._small = materialize(_as_arrays(rows.join(large, "basket", "left_anti")), "baskets")
-        self._large = group_after_join(rows.join(large, "basket"), ["basket", "item", "size"])
-        self._ids = self._small.select("basket").union(sizes.select("basket"))
+        self._rows = materialize(rows.select("basket", "item").distinct(), "basket-items")
         self._small_basket = small_basket
 
+    @cached_property
+    def _large_sizes(self) -> DataFrame:
+        sizes = self._rows.groupBy("basket").agg(F.count("*").alias("size"))
+        return materialize(sizes.where(F.col("size") > self._small_basket), "large-sizes")
+
+    @cached_property
+    def _small(self) -> DataFrame:
+        rows = self._rows.join(broadcast_if_small(self._large_sizes), "basket", "left_anti")
+        return materialize(_as_arrays(rows), "baskets")
+
+    @cached_property
+    def _large(self) -> DataFrame:
+        return self._rows.join(broadcast_if_small(self._large_sizes), "basket")
+
     def count(self) -> Column:
         """The number of baskets, as a scalar subquery."""
-        return self._ids.agg(F.count("*")).scalar()
+        ids = self._small.select("basket").union(self._large_sizes.select("basket"))
+        return ids.agg(F.count("*")).scalar()
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Pairs ``a < b`` that share ``n_baskets >= min_support``, with each item's own support."""
         return self._count_pairs(self._set_aside(min_support), min_support)
 
     def top_pairs(self, k: int) -> DataFrame:
-        """The ``k`` pairs ``a < b`` that share the most baskets; ties go to the smaller items."""
-        reached = self._count_reached_by(k)
+        """The ``k`` pairs ``a < b`` that share the most baskets; ties go to the smaller items.
+
+        The pairs among the most common items are counted first. They are the answer if the last of
+        them is in more baskets than any other item, and otherwise a bound for the full search.
+        """
+        supports = self._rows.groupBy("item").agg(F.count("*").alias("support"))
+        leaders = supports.orderBy(F.desc("support")).take(self._small_basket + 1)
+        common, others = leaders[: self._small_basket], leaders[self._small_basket :]
+        arrays = _as_arrays(self._rows.where(F.col("item").isin([row.item for row in common])))
+        best = _best(_add_up(_once_each(_expand(arrays))), k).toArrow()
+        reached = best["n_baskets"][-1].as_py() if 0 < k == len(best) else 0
+        if all(row.support < reached for row in others):
+            return _best(self._rows.sparkSession.createDataFrame(best), k)
+        if reached < 2:
+            in_small = _best(_add_up(_once_each(_expand(self._small))), k).collect()
+            reached = in_small[-1].n_baskets if 0 < k == len(in_small) else 0
         pairs = self.frequent_pairs(max(reached, 2)).select("a", "b", "n_baskets")
         if reached < 2:
             # Pairs seen once may be needed to fill the list. They tie, so only the smallest can
@@ -64,7 +90,7 @@ class Baskets:
                 .groupBy("a", "b")
                 .agg(F.max("n_baskets").alias("n_baskets"))
             )
-        return pairs.orderBy(F.desc("n_baskets"), "a", "b").limit(k)
+        return _best(pairs, k)
 
     def frequent_sets(self, min_support: int, max_size: int) -> DataFrame:
         """Sorted arrays of 2 to ``max_size`` ``items`` held whole by ``n_baskets >= min_support``.
@@ -96,20 +122,6 @@ class Baskets:
             occurrences = join_summary(grown, frequent, members, "left_semi")
         return union_all(found)
 
-    def _count_reached_by(self, k: int) -> int:
-        """A number of baskets that ``k`` pairs are known to reach, and so each of the best must.
-
-        The pairs among the most common items nearly always give one, at little cost.
-        """
-        supports = self._small.select(F.explode("items").alias("item")).groupBy("item").count()
-        common = [row.item for row in supports.orderBy(F.desc("count")).take(self._small_basket)]
-        in_small = _expand(self._small)
-        for pairs in (in_small.where(F.col("a").isin(common) & F.col("b").isin(common)), in_small):
-            best = _add_up(_once_each(pairs)).orderBy(F.desc("n_baskets")).take(k)
-            if best and len(best) == k and best[-1].n_baskets > 1:
-                return best[-1].n_baskets
-        return 0
-
     def _set_aside(self, min_support: int) -> DataFrame:
         """The rows of large baskets, marked ``aside`` in each item's largest ones."""
         if min_support < 2:
@@ -155,6 +167,26 @@ class Baskets:
         return counts.where(F.col("n_baskets") >= min_support)
 
 
+def twin_items(rows: DataFrame) -> DataFrame:
+    """Each ``item`` that is in exactly the same ``n_baskets`` as a smaller one, its ``twin``.
+
+    ``rows`` are distinct ``(basket, item)`` pairs. The smallest of some twins can stand for them
+    all, which spares pairing up the many items that only a few huge baskets hold. Sets of baskets
+    are compared by a 128-bit fingerprint.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(seed) for seed in ("high", "low")]
+    marked = rows.groupBy("item").agg(F.count("*").alias("n_baskets"), *halves)
+    same_baskets = marked.columns[1:]
+    classes = marked.groupBy(same_baskets).agg(F.min("item").alias("twin"), F.count("*").alias("n"))
+    twins = join_summary(marked, classes.where(F.col("n") > 1), same_baskets)
+    others = twins.where(F.col("item") != F.col("twin"))
+    return materialize(others.select("item", "twin", "n_baskets"), "twin-items")
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return pairs.orderBy(F.desc("n_baskets"), "a", "b").limit(k)
+
+
 def _as_arrays(bounded: DataFrame) -> DataFrame:
     """One sorted array per basket, for baskets whose size the caller has bounded."""
     return group_after_join(bounded, ["basket"], F.sort_array(F.collect_set("item")).alias("items"))

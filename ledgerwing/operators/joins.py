@@ -1,6 +1,6 @@
 """Joins that stay spread out when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 10 * 1024 * 1024
 
 _DAYS_PER_SLOT = 16
-_SLOTS = 64
+SLOTS = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,9 +17,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether the files behind a table are within ``BROADCAST_BYTES``; false if that is unknown."""
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+def is_small(lookup: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of a table's files are within ``BROADCAST_BYTES``; false if unknown."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size * copies <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -54,20 +55,27 @@ def join_summary(
 
 
 def join_periods(
-    rows: DataFrame, periods: DataFrame, key: str, day: str, how: str = "inner"
+    rows: DataFrame,
+    periods: DataFrame,
+    key: str,
+    day: str,
+    how: str = "inner",
+    salts: Mapping[int, int] | None = None,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Pair each row with the periods of its key that have ``start_date <= day <= end_date``.
 
     The calendar is cut into slots that join along with the key. That spreads a hot key over
     many tasks and compares a row only with periods near its day. Slot numbers repeat in a
-    cycle, so even an open-ended period is copied a bounded number of times.
+    cycle, so even an open-ended period is copied a bounded number of times. ``salts``
+    names keys whose rows are spread further, over so many tasks by the column ``salt_by``.
     """
 
     def slot(column: str) -> Column:
         return F.floor(F.unix_date(column) / _DAYS_PER_SLOT)
 
     first = slot("start_date")
-    covered = F.sequence(first, F.least(slot("end_date"), first + (_SLOTS - 1)))
+    covered = F.sequence(first, F.least(slot("end_date"), first + (SLOTS - 1)))
     slotted = (
         periods.where(F.col("start_date") <= F.col("end_date"))
         .withColumnRenamed(key, "_key")
@@ -75,10 +83,25 @@ def join_periods(
     )
     matches = [
         F.col(key) == F.col("_key"),
-        F.pmod(slot(day), F.lit(_SLOTS)) == F.pmod("_slot", F.lit(_SLOTS)),
+        F.pmod(slot(day), F.lit(SLOTS)) == F.pmod("_slot", F.lit(SLOTS)),
         F.col(day).between(F.col("start_date"), F.col("end_date")),
     ]
-    return rows.join(slotted, matches, how).drop("_key", "_slot")
+    if salts:
+        by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+
+        def n_salts(column: str) -> Column:
+            return F.coalesce(F.try_element_at(by_key, F.col(column)), F.lit(1))
+
+        slotted = slotted.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts("_key") - 1)))
+        matches.append(F.pmod(F.xxhash64(salt_by), n_salts(key)) == F.col("_salt"))
+    return rows.join(slotted, matches, how).drop("_key", "_slot", "_salt")
+
+
+def salts_for_hot_keys(rows: DataFrame, key: str, shares: int = 256) -> dict[int, int]:
+    """For the fewer than ``shares`` keys with more than one such share of the rows, how many."""
+    counts = rows.groupBy(key).count()
+    n_shares = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar()).alias("n")
+    return dict(counts.select(key, n_shares).where(F.col("n") > 1).dropna().collect())
 
 
 def join_in_tiles(

@@ -5,22 +5,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerwing.operators.joins import union_all
+from ledgerwing.plans.editions import count_answers, edition_for, missing_tables, store_tables
 from ledgerwing.retail import baskets, customers, products, promotions, revenue
 from ledgerwing.retail.shop import Shop
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.files import Location
-from ledgerwing.sources.outputs import (
-    finish_edition,
-    is_published,
-    open_edition,
-    publish,
-    run_together,
-)
-from ledgerwing.sources.schemas import RETAIL_TABLES, schema_of
-from ledgerwing.sources.tables import table_path, verify_tables
+from ledgerwing.sources.outputs import unfinished_edition
+from ledgerwing.sources.schemas import RETAIL_TABLES
+
+_DATE_MARKER = "_as-of-"
 
 
 class Answer:
@@ -81,36 +75,33 @@ def write_business_report(
 ) -> DataFrame:
     """Store every answer as ``<answer>.parquet`` in an edition of ``target`` and count its rows.
 
-    The report date is today by default. A rerun computes only the answers that its edition
-    lacks; changed source files, date or thresholds start a new edition.
+    A rerun computes only the answers that its edition lacks; changed source files, date or
+    thresholds start a new edition. Without a report date, a stopped run is completed as of its own
+    date, and any other reports as of today.
     """
-    report_date = report_date or dt.date.today()
     thresholds = thresholds or Thresholds()
-    verify_tables(spark, source, RETAIL_TABLES)
-    inputs = [table_path(source, name) for name in RETAIL_TABLES]
-    edition = open_edition(Location(spark, target), inputs, f"{report_date} {thresholds}")
-    places = {
-        answer: Location(spark, table_path(edition.path, answer.name))
-        for answer in answers(report_date, thresholds)
-    }
-
-    if missing := [answer for answer in places if not is_published(places[answer])]:
-        shop = Shop.from_folder(spark, source).with_stored_purchases()
-
-        def store(answer: Answer) -> None:
-            publish(answer.compute(shop), places[answer])
-
-        # The later questions take longest, so they start first.
-        run_together(spark, [partial(store, answer) for answer in reversed(missing)])
-    finish_edition(edition)
-
-    return union_all(
-        spark.read.schema(schema_of())
-        .parquet(place.path)
-        .agg(
-            F.lit(answer.name).alias("answer"),
-            F.lit(answer.question).alias("question"),
-            F.count("*").alias("n_rows"),
-        )
-        for answer, place in places.items()
-    )
+
+    def edition_as_of(day: dt.date) -> Location:
+        return edition_for(spark, source, RETAIL_TABLES, target, f"{day} {thresholds}")
+
+    report_date = report_date or _default_date(Location(spark, target), edition_as_of)
+    edition = edition_as_of(report_date)
+    (edition / f"{_DATE_MARKER}{report_date}").touch()
+    wanted = answers(report_date, thresholds)
+    questions = {answer.name: answer.question for answer in wanted}
+    shop = Shop.from_folder(spark, source)
+    if missing_tables(edition, questions):
+        shop = shop.with_stored_joins()
+    # The later questions take longest, so they start first.
+    store_tables(edition, {answer.name: partial(answer.compute, shop) for answer in wanted[::-1]})
+    return count_answers(edition, questions, "question")
+
+
+def _default_date(target: Location, edition_as_of: Callable[[dt.date], Location]) -> dt.date:
+    stopped = unfinished_edition(target)
+    for name in stopped.names() if stopped else []:
+        if name.startswith(_DATE_MARKER):
+            day = dt.date.fromisoformat(name.removeprefix(_DATE_MARKER))
+            if edition_as_of(day) == stopped:
+                return day
+    return dt.date.today()

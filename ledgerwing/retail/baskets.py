@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.operators.components import connected_components
-from ledgerwing.operators.itemsets import Baskets
-from ledgerwing.operators.joins import group_after_join, join_summary
+from ledgerwing.operators.itemsets import Baskets, twin_items
+from ledgerwing.operators.joins import broadcast_if_small, group_after_join, join_summary
 from ledgerwing.operators.similarity import similar_sets
 from ledgerwing.retail.shop import Shop
 from ledgerwing.retail.thresholds import Thresholds
+from ledgerwing.sources.scratch import materialize
 
 
 def order_baskets(lines: DataFrame) -> Baskets:
     """The baskets of order lines that have both an order and a product."""
-    rows = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    return Baskets(rows.select("order_id", "product_id").toDF("basket", "item"))
+    return Baskets(_basket_items(lines))
 
 
 def association_rules(lines: DataFrame, min_orders: int = 5) -> DataFrame:
@@ -65,13 +65,18 @@ def product_bundles(
     """Families of products connected by chains of strong links, named after their smallest id.
 
     Two products are linked when they share ``min_orders`` orders, and those are at least
-    ``min_share`` of the orders that hold either product.
+    ``min_share`` of the orders that hold either product. Products that are in exactly the same
+    orders have the same links, so only one of them is paired up and the others are tied to it.
     """
+    rows = materialize(_basket_items(shop.lines).distinct(), "order-products")
+    twins = twin_items(rows)
     shared = F.col("n_baskets")
     either = F.col("support_a") + F.col("support_b") - shared
-    pairs = order_baskets(shop.lines).frequent_pairs(min_orders)
+    pairs = Baskets(rows.join(broadcast_if_small(twins), "item", "anti")).frequent_pairs(min_orders)
     links = pairs.where(shared * min_share.denominator >= either * min_share.numerator)
-    members = connected_components(links.select("a", "b")).toDF("product_id", "bundle_id")
+    ties = twins.where(shared >= min_orders).select("item", "twin")
+    members = connected_components(links.select("a", "b").union(ties))
+    members = members.toDF("product_id", "bundle_id")
     sizes = members.groupBy("bundle_id").agg(F.count("*").alias("bundle_size"))
     return join_summary(members, sizes, "bundle_id").select(*members.columns, "bundle_size")
 
@@ -84,3 +89,7 @@ def similar_customers(
     return similar_sets(bought.toDF("owner", "item"), min_similarity, min_products).toDF(
         "customer_a", "customer_b", "shared_products", "similarity"
     )
+
+
+def _basket_items(lines: DataFrame) -> DataFrame:
+    return lines.select("order_id", "product_id").dropna().toDF("basket", "item")

@@ -2,11 +2,19 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerwing.functions.decimals import MONEY, MONEY_TOTAL, money_sum, rounded_mean, rounded_ratio
+from ledgerwing.functions.decimals import (
+    MONEY,
+    MONEY_TOTAL,
+    money_or_zero,
+    money_sum,
+    ratio,
+    rounded_mean,
+    rounded_ratio,
+)
 from ledgerwing.operators.joins import join_summary
 from ledgerwing.operators.ranks import top_per_group
 from ledgerwing.retail.shop import Shop, is_discounted, line_revenue, list_revenue
@@ -155,6 +163,48 @@ def most_discounted_products(shop: Shop, k: int = 1) -> DataFrame:
     return amounts.join(largest, is_largest, "left_semi")
 
 
+def abc_classes(shop: Shop, a_below: int = 80, b_below: int = 95) -> DataFrame:
+    """Class each product by the ``share_ahead`` of it: its category's revenue from better earners.
+
+    Class A has less than ``a_below`` percent ahead, B less than ``b_below``, and C the rest. A
+    product without positive list revenue has class "none". Equal revenues are counted together and
+    summed in blocks by their square root, so no task sorts a whole category.
+    """
+    units = shop.lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    earned = shop.products.join(units, "product_id", "left").select(
+        "product_id",
+        # As a struct, the null category joins like any other.
+        F.struct("category").alias("group"),
+        money_or_zero(list_revenue("units")).alias("revenue"),
+    )
+    earned = materialize(earned, "product-revenue")
+    levels = (
+        earned.where(F.col("revenue") > 0)
+        .groupBy("group", F.floor(F.sqrt("revenue")).alias("block"), "revenue")
+        .agg(F.sum("revenue").alias("amount"))
+    )
+
+    def above(order: str, *within: str) -> Column:
+        from_top = Window.partitionBy(*within).orderBy(F.desc(order))
+        return F.sum("amount").over(from_top) - F.col("amount")
+
+    blocks = levels.groupBy("group", "block").agg(F.sum("amount").alias("amount"))
+    total = F.sum("amount").over(Window.partitionBy("group")).alias("total")
+    blocks = blocks.select("group", "block", above("block", "group").alias("ahead"), total)
+    placed = levels.join(blocks, ["group", "block"]).withColumn(
+        "ahead", F.col("ahead") + above("revenue", "group", "block")
+    )
+    ahead, total = F.col("ahead"), F.col("total")
+    letter = F.when(ahead.isNull(), "none").when(100 * ahead < a_below * total, "A")
+    return earned.join(placed, ["group", "revenue"], "left").select(
+        "product_id",
+        "group.category",
+        "revenue",
+        ratio(ahead, total).alias("share_ahead"),
+        letter.when(100 * ahead < b_below * total, "B").otherwise("C").alias("abc_class"),
+    )
+
+
 def _discount_totals() -> list[Column]:
     return [F.sum("discount").alias("discounts"), F.count("discount").alias("n_discounts")]
 

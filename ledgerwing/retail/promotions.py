@@ -7,8 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.decimals import MONEY_TOTAL, money_or_zero, money_sum, ratio
-from ledgerwing.operators.joins import group_after_join, join_periods, join_summary
-from ledgerwing.operators.periods import coverage, merge_periods, timeline, well_formed
+from ledgerwing.operators.joins import (
+    SLOTS,
+    broadcast_if_small,
+    is_small,
+    join_periods,
+    join_summary,
+    salts_for_hot_keys,
+)
+from ledgerwing.operators.periods import coverage, merge_periods, well_formed
 from ledgerwing.retail.shop import Shop, is_discounted, line_revenue, list_revenue
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.scratch import materialize
@@ -21,10 +28,21 @@ def during(sales: DataFrame, periods: DataFrame, how: str = "inner") -> DataFram
     return join_periods(sales, periods, "product_id", "order_date", how)
 
 
+def lines_during(shop: Shop, lines: DataFrame, periods: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`during` for single order lines, of which one product and day may hold a large part.
+
+    Few periods are sent to the lines. Otherwise the best sellers' lines are salted by order.
+    """
+    periods = materialize(periods, "periods")
+    if is_small(periods, copies=SLOTS):
+        return during(lines, F.broadcast(periods), how)
+    salts = salts_for_hot_keys(shop.lines, "product_id")
+    return join_periods(lines, periods, "product_id", "order_date", how, salts, "order_id")
+
+
 def promotion_orders(shop: Shop) -> DataFrame:
     """One row per order line and matching promotion, with the order's customer and total."""
-    lines = shop.lines.join(shop.known_orders, "order_id")
-    return during(lines, shop.promotions).select(
+    return lines_during(shop, _of_promoted(shop, shop.customer_lines), shop.promotions).select(
         "order_item_id", "promotion_id", "customer_id", "total_amount"
     )
 
@@ -63,10 +81,9 @@ def promotion_spend_per_order(shop: Shop) -> DataFrame:
 
 def promotion_revenue(shop: Shop) -> DataFrame:
     """List revenue of the promoted product during each promotion with a sale, highest first."""
-    totals = during(_stretch_sales(shop), shop.promotions).groupBy("promotion_id")
     return (
-        totals.agg(F.max("product_id").alias("product_id"), F.sum("units").alias("units"))
-        .join(shop.products, "product_id")
+        _promotion_totals(shop, _of_promoted(shop, shop.dated_lines))
+        .where(F.col("n_lines") > 0)
         .select("promotion_id", list_revenue("units").cast(MONEY_TOTAL).alias("promo_revenue"))
         .orderBy(F.desc_nulls_first("promo_revenue"), "promotion_id")
     )
@@ -78,25 +95,11 @@ def incremental_revenue(shop: Shop) -> DataFrame:
     It needs a sale both before and during the promotion. The baseline is per order line;
     :func:`promotion_scorecard` gives the same figure against a baseline per day.
     """
-    is_before = F.col("order_date") < F.col("start_date")
-    totals = (
-        well_formed(shop.promotions)
-        .join(_stretch_sales(shop), "product_id")
-        .where(F.col("order_date") <= F.col("end_date"))
-        .groupBy("promotion_id")
-        .agg(
-            F.max("product_id").alias("product_id"),
-            F.max(_period_days()).alias("promo_days"),
-            _sum_if(~is_before, "units").alias("units"),
-            _sum_if(is_before, "units").alias("earlier_units"),
-            _sum_if(is_before, "n_quantities").alias("earlier_lines"),
-            (F.bool_or(is_before) & F.bool_or(~is_before)).alias("sold_before_and_during"),
-        )
-    )
+    gain = _over_baseline(F.col("earlier_n_quantities"))
     return (
-        totals.where("sold_before_and_during")
-        .join(shop.products, "product_id")
-        .select("promotion_id", _over_baseline(F.col("earlier_lines")).alias("incremental_revenue"))
+        _promotion_totals(shop, _of_promoted(shop, shop.dated_lines))
+        .where((F.col("n_lines") > 0) & (F.col("earlier_n_lines") > 0))
+        .select("promotion_id", gain.alias("incremental_revenue"))
     )
 
 
@@ -107,11 +110,13 @@ def promotion_scorecard(shop: Shop) -> DataFrame:
     with the same product and dates are measured once.
     """
     promotions = well_formed(shop.promotions)
-    visits = materialize(_stretch_visits(shop), "promotion-visits")
-    totals = _period_totals(promotions.select(_PERIOD).distinct(), visits)
+    sales = shop.dated_lines.select("product_id", "order_date", "customer_id", "quantity")
+    sales = materialize(_of_promoted(shop, sales), "promoted-sales")
+    buyers = _buyers(promotions.select(_PERIOD).distinct(), sales)
+    totals = join_summary(_promotion_totals(shop, sales), buyers, _PERIOD, "left")
     earlier_days = F.col("earlier_days")
     return (
-        join_summary(promotions, totals.join(shop.products, "product_id"), _PERIOD, "left")
+        promotions.join(totals.drop(*_PERIOD), "promotion_id", "left")
         .fillna(0, ["units", "buyers", "earlier_units", "list_price"])
         .withColumn("promo_days", _period_days())
         .select(
@@ -152,71 +157,74 @@ def discount_promotion_audit(shop: Shop) -> DataFrame:
     )
 
 
+def _of_promoted(shop: Shop, lines: DataFrame) -> DataFrame:
+    """The lines of products that have a promotion. Spark applies this before it joins orders."""
+    promoted = broadcast_if_small(shop.promotions.select("product_id"))
+    return lines.join(promoted, "product_id", "left_semi").dropna(subset=["order_date"])
+
+
 def _promoted_purchases(shop: Shop) -> DataFrame:
     """Purchases made under promotion, each once, with the ``n_active`` promotions it matches."""
-    return during(shop.purchases, coverage(shop.promotions, "product_id"))
+    prices = shop.products.select("product_id", "list_price")
+    priced = coverage(shop.promotions, "product_id").join(prices, "product_id")
+    return lines_during(shop, _of_promoted(shop, shop.customer_lines), priced)
 
 
-def _lines_by_stretch(shop: Shop) -> DataFrame:
-    """Lines of promoted products, with ``order_date`` moved to the end of its timeline stretch.
+def _promotion_totals(shop: Shop, sales: DataFrame) -> DataFrame:
+    """What sold during and before each promotion of a catalog product, without any range join.
 
-    No promotion can tell the days of a stretch apart, so lines can be totalled per stretch before
-    they meet promotions. A product has no more stretches than the calendar has days. The real
-    date is kept as ``sold_on``, and lines after a product's last promotion drop out.
+    Sales are totalled per product and day and summed up over the days. A promotion looks those
+    running sums up twice, on its eve and on its last day. ``units`` is null without a quantity.
     """
+    bounds = F.array(F.unix_date("start_date") - 1, F.unix_date("end_date"))
+    edges = well_formed(shop.promotions).select("*", F.posexplode(bounds).alias("is_end", "day"))
+    measures = {
+        "units": F.zeroifnull(F.sum("quantity")),
+        "n_quantities": F.count("quantity"),
+        "n_lines": F.count("order_date"),
+    }
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    running = (
+        sales.withColumn("day", F.unix_date("order_date"))
+        .unionByName(edges.select("product_id", "day"), allowMissingColumns=True)
+        .groupBy("product_id", "day")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("first_day", F.min(F.when(F.col("n_lines") > 0, F.col("day"))).over(so_far))
+        .withColumns({name: F.sum(name).over(so_far) for name in measures})
+    )
+    is_eve = F.col("is_end") == 0
     return (
-        join_summary(shop.dated_lines, timeline(shop.promotions, "product_id"), "product_id")
-        .withColumnRenamed("order_date", "sold_on")
-        .where(F.col("sold_on").between(F.coalesce("start_date", "sold_on"), F.col("end_date")))
-        .withColumnRenamed("end_date", "order_date")
+        edges.join(running, ["product_id", "day"])
+        .groupBy("promotion_id", *_PERIOD)
+        .agg(
+            *((_sum_if(~is_eve, name) - _sum_if(is_eve, name)).alias(name) for name in measures),
+            *(_sum_if(is_eve, name).alias(f"earlier_{name}") for name in measures),
+            F.max(F.when(is_eve, F.col("day") + 1 - F.col("first_day"))).alias("earlier_days"),
+        )
+        .withColumn("units", F.when(F.col("n_quantities") > 0, F.col("units")))
+        .withColumn("promo_days", _period_days())
+        .join(shop.products, "product_id")
     )
 
 
-def _stretch_sales(shop: Shop) -> DataFrame:
-    """Units, and lines that state a quantity, per product and stretch."""
-    totals = F.sum("quantity").alias("units"), F.count("quantity").alias("n_quantities")
-    return group_after_join(_lines_by_stretch(shop), ["product_id", "order_date"], *totals)
-
+def _buyers(periods: DataFrame, sales: DataFrame) -> DataFrame:
+    """The different customers of each period with a sale.
 
-def _stretch_visits(shop: Shop) -> DataFrame:
-    """Units and promoted customers per product and stretch, by the customer's previous stretch.
-
-    A period's different buyers are its visitors whose previous visit lies before its start, which
-    turns a distinct count per promotion into a plain sum.
+    They are its visitors whose previous visit lies before its start, which turns a distinct count
+    per promotion into a plain sum.
     """
-    visitor = F.when(F.col("n_active") > 0, F.col("customer_id")).alias("visitor")
-    history = Window.partitionBy("product_id", "visitor").orderBy("order_date")
-    first_sale = F.min("sold_on").alias("sold_on")
-    visit = ["product_id", visitor, "order_date"]
-    units = F.sum("quantity").alias("units")
-    return (
-        group_after_join(_lines_by_stretch(shop), visit, units, first_sale)
+    history = Window.partitionBy("product_id", "customer_id").orderBy("order_date")
+    visits = (
+        sales.select("product_id", "customer_id", "order_date")
+        .dropna()
+        .distinct()
         .withColumn("previous_date", F.lag("order_date").over(history))
         .groupBy("product_id", "order_date", "previous_date")
-        .agg(F.sum("units").alias("units"), F.count("visitor").alias("visitors"), first_sale)
+        .count()
     )
-
-
-def _period_totals(periods: DataFrame, visits: DataFrame) -> DataFrame:
-    """Units and buyers within each period, and the units and days of selling before it."""
     is_first_visit = F.coalesce(F.col("previous_date") < F.col("start_date"), F.lit(True))
-    earlier = (
-        visits.groupBy("product_id", "order_date")
-        .agg(F.sum("units").alias("earlier_units"), F.min("sold_on").alias("first_sale"))
-        .join(periods, "product_id")
-        .where(F.col("order_date") < F.col("start_date"))
-    )
-    return (
-        during(visits, periods)
-        .unionByName(earlier, allowMissingColumns=True)
-        .groupBy(_PERIOD)
-        .agg(
-            F.sum("units").alias("units"),
-            _sum_if(is_first_visit, "visitors").alias("buyers"),
-            F.sum("earlier_units").alias("earlier_units"),
-            F.max(F.datediff("start_date", "first_sale")).alias("earlier_days"),
-        )
-    )
+    buyers = _sum_if(is_first_visit, "count").alias("buyers")
+    return during(visits, periods).groupBy(_PERIOD).agg(buyers)
 
 
 def _period_days() -> Column:

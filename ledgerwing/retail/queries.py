@@ -158,6 +158,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(Shop.from_folder(spark, folder))
 
 
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class every product by how much of its category's revenue comes before it."""
+    return products.abc_classes(Shop.from_folder(spark, folder))
+
+
 def promotion_orders(spark: SparkSession, folder: str) -> DataFrame:
     """List the order lines placed while their product was promoted."""
     return promotions.promotion_orders(Shop.from_folder(spark, folder))

@@ -75,10 +75,30 @@ class Shop:
             .join(self.products.select("product_id", "category", "list_price"), "product_id")
         )
 
-    def with_stored_purchases(self) -> "Shop":
-        """The same shop with :attr:`purchases` computed once, for a run of many analyses."""
+    @cached_property
+    def customer_lines(self) -> DataFrame:
+        """Lines whose order and customer exist, with the order's columns."""
+        return self.lines.join(self.known_orders, "order_id")
+
+    @cached_property
+    def wide_lines(self) -> DataFrame:
+        """Every line with its order, region and product, as far as they exist.
+
+        ``has_order``, ``has_customer`` and ``has_product`` are true or null.
+        """
+        found = F.lit(True)
+        customers = self.customers.select("customer_id", "region", found.alias("has_customer"))
+        orders = self.orders.withColumn("has_order", found).join(customers, "customer_id", "left")
+        products = self.products.drop("product_name").withColumn("has_product", found)
+        return self.lines.join(orders, "order_id", "left").join(products, "product_id", "left")
+
+    def with_stored_joins(self) -> "Shop":
+        """The same shop with its lines joined once and for all, for a run of many analyses."""
         shop = Shop(self._load)
-        shop.purchases = materialize(self.purchases, "purchases")
+        stored = materialize(self.wide_lines.where("has_order"), "wide-lines")
+        shop.dated_lines = stored.select(self.dated_lines.columns)
+        shop.customer_lines = stored.where("has_customer").select(self.dated_lines.columns)
+        shop.purchases = stored.where("has_customer AND has_product").select(self.purchases.columns)
         return shop
 
     def per_customer(self, *totals: Column, where: Column | None = None) -> DataFrame:

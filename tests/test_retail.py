@@ -132,3 +132,38 @@ def test_the_bridge_leads_from_list_to_order_revenue(spark):
         order_items=[(1, 1, 1, 2, 40, "0.1")],
     )
     assert rows_of(revenue.revenue_bridge(shop)) == [(day("2025-01-01"), 100, -20, -8, 3, 75)]
+
+
+def test_hundreds_of_promotions_on_the_best_seller(spark, monkeypatch):
+    # One unit at 10.00 sells on each of 400 days, and promotion n covers days n to n + 9.
+    monkeypatch.setattr("ledgerwing.operators.joins.BROADCAST_BYTES", 0)
+    days = [day("2024-01-01") + dt.timedelta(n) for n in range(400)]
+    shop = shop_of(
+        spark,
+        customers=[(1,)],
+        products=[(1, "Toys", "Ball", 10)],
+        shop_orders=[(n, 1, on) for n, on in enumerate(days)],
+        order_items=[(n, n, 1, 1) for n in range(400)],
+        promotions=[(n, 1, days[n], days[n + 9]) for n in range(300)],
+    )
+    assert_same_rows(promotions.promotion_revenue(shop), [(n, 100) for n in range(300)])
+    assert_same_rows(promotions.incremental_revenue(shop), [(n, 0.0) for n in range(1, 300)])
+    assert rows_of(promotions.top_promotion_spenders(shop)) == [(1, 30_000)]
+
+
+def test_a_cohort_is_followed_from_its_signup_month(spark):
+    people = [(n, None, None, None, "2025-01-20") for n in range(4)]
+    orders = [(0, "01-19", 99), (0, "01-20", 10), (0, "03-01", 5), (0, "03-31", 5), (1, "03-02", 7)]
+    orders = [(n, who, f"2025-{when}", amount) for n, (who, when, amount) in enumerate(orders)]
+    found = customers.cohort_retention(shop_of(spark, customers=people, shop_orders=orders))
+    assert_same_rows(found.drop("cohort_month"), [(0, 4, 1, 25, 10), (2, 4, 2, 50, 17)])
+
+
+def test_abc_classes_on_their_boundaries(spark):
+    shop = shop_of(
+        spark,
+        products=[(n, None, None, 1) for n in range(6)],
+        order_items=[(n, n, n, units) for n, units in enumerate([40, 40, 15, 5, -3])],
+    )
+    found = [row[3:] for row in sorted(rows_of(products.abc_classes(shop)))]
+    assert found == [(0, "A"), (0, "A"), (0.8, "B"), (0.95, "C"), (None, "none"), (None, "none")]
