@@ -1,23 +1,24 @@
-"""Linear and logistic regression with MLlib, safe on little or one-sided training data.
+"""Robust linear and logistic regression with MLlib, safe on little or one-sided training data.
 
-Training rows with equal features become one weighted example, so every pass of a fit is short.
+Equal training rows become one weighted example, so every pass of a fit is short.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.sources.scratch import materialized
 
-# Hashing gives a categorical column a fixed number of weights, however many values it has.
-_HASHED_WEIGHTS = 256
 _RIDGE = 1e-4
+_REWEIGHTINGS = 4
 
 
 @dataclass(frozen=True)
@@ -31,23 +32,30 @@ class Features:
     def names(self) -> list[str]:
         return [*self.numeric, *self.categorical]
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector."""
-        hashed = [f"{name}_hashed" for name in self.categorical]
-        for name, output in zip(self.categorical, hashed, strict=True):
-            hasher = FeatureHasher(inputCols=[name], categoricalCols=[name], outputCol=output)
-            rows = hasher.setNumFeatures(_HASHED_WEIGHTS).transform(rows)
-        assembler = VectorAssembler(inputCols=[*self.numeric, *hashed], outputCol="features")
-        return assembler.transform(rows)
+    def encoder(self, examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds the ``features`` vector.
+
+        Each category of the examples, null included, has a weight of its own. Others have none.
+        """
+        texts, indices, vectors = (
+            [f"{name}_{form}" for name in self.categorical] for form in ("text", "index", "vector")
+        )
+        as_text = {text: F.to_json(F.array(name)) for text, name in zip(texts, self.categorical)}
+        stages = [VectorAssembler(inputCols=[*self.numeric, *vectors], outputCol="features")]
+        if self.categorical:
+            stages[:0] = [
+                StringIndexer(inputCols=texts, outputCols=indices, handleInvalid="keep"),
+                OneHotEncoder(inputCols=indices, outputCols=vectors),
+            ]
+        fitted = Pipeline(stages=stages).fit(examples.withColumns(as_text))
+        return lambda rows: fitted.transform(rows.withColumns(as_text))
 
 
 def predict_chance(
     training: DataFrame, rows: DataFrame, features: Features, label: str
 ) -> DataFrame:
     """Add to ``rows`` a ``prediction`` of the chance that the boolean label is true."""
-    counted = training.groupBy(*features.names, F.col(label).cast("int").alias("label")).count()
-    # A fixed order keeps rounding, which the iterations magnify, the same from run to run.
-    with materialized(counted.sortWithinPartitions(counted.columns), "examples") as examples:
+    with _examples(training, features, F.col(label).cast("int")) as examples:
         outcomes = dict(examples.groupBy("label").sum("count").collect())
         if len(outcomes) < 2:
             # Nothing can be told apart, so all rows get the smoothed share of true labels.
@@ -56,21 +64,39 @@ def predict_chance(
         regression = LogisticRegression(
             weightCol="count", regParam=_RIDGE, standardization=False, tol=1e-4
         )
-        model = regression.fit(features.encode(examples))
+        encode = features.encoder(examples)
+        model = regression.fit(encode(examples))
     chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(features.encode(rows)).select(*rows.columns, chance.alias("prediction"))
+    return model.transform(encode(rows)).select(*rows.columns, chance.alias("prediction"))
 
 
 def predict_value(
-    training: DataFrame, rows: DataFrame, features: Features, label: str
+    training: DataFrame, rows: DataFrame, features: Features, label: str, usual_error: float
 ) -> DataFrame:
-    """Add to ``rows`` a least-squares ``prediction`` of the numeric label; 0 without training."""
-    means = training.groupBy(features.names).agg(
-        F.avg(label).alias("label"), F.count("*").alias("count")
-    )
-    with materialized(means, "examples") as examples:
+    """Add to ``rows`` a ``prediction`` of a numeric label that lies around 0; 0 without training.
+
+    The fit approaches the Huber loss by reweighted least squares: an example that is further off
+    than ``usual_error`` pulls no harder than one that is just so far off. No label is cut.
+    """
+    with _examples(training, features, F.col(label).cast("double")) as examples:
         lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
             return rows.withColumn("prediction", F.lit(lowest or 0.0))
-        model = LinearRegression(weightCol="count", regParam=_RIDGE).fit(features.encode(examples))
-    return model.transform(features.encode(rows)).select(*rows.columns, "prediction")
+        encode = features.encoder(examples)
+        encoded = encode(examples)
+        excess = F.greatest(F.abs(F.col("label") - F.col("prediction")) / usual_error, F.lit(1.0))
+        regression = LinearRegression(weightCol="weight", regParam=_RIDGE)
+        fitted = encoded.withColumn("prediction", F.lit(0.0))
+        for _ in range(_REWEIGHTINGS):
+            weighted = fitted.select("features", "label", (F.col("count") / excess).alias("weight"))
+            model = regression.fit(weighted)
+            fitted = model.transform(encoded)
+    return model.transform(encode(rows)).select(*rows.columns, "prediction")
+
+
+@contextmanager
+def _examples(training: DataFrame, features: Features, label: Column) -> Iterator[DataFrame]:
+    counted = training.groupBy(*features.names, label.alias("label")).count()
+    # A fixed order keeps rounding, which the iterations magnify, the same from run to run.
+    with materialized(counted.sortWithinPartitions(counted.columns), "examples") as examples:
+        yield examples

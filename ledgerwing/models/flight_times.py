@@ -1,7 +1,7 @@
 """Elapsed times and schedule overruns, predicted from what is known when a flight is scheduled.
 
-Both models start from the route's median elapsed time, which wrong reports hardly move, and
-learn from there what the schedule, the airline and the hour of departure add.
+Both models start from the airline's median elapsed time on the route, which wrong reports hardly
+move, and learn from there what the schedule, the airline and the hour of departure add.
 """
 
 import datetime as dt
@@ -20,8 +20,10 @@ _FLIGHT = ["flight_date", "airline", "flight_number", *ROUTE]
 _ELAPSED = "actual_elapsed_time"
 _FEATURES = Features(numeric=["slack", "doubtful_slack"], categorical=["airline", "hour"])
 
-# Gaps beyond this many minutes are mostly wrong reports or offsets, and are cut off there.
-_LARGEST_GAP = 30
+# Flights usually miss their median by about this many minutes.
+_USUAL_GAP = 10
+# With this many flights on a route, an airline's own median counts as much as the route's.
+_TRUSTED_FLIGHTS = 3
 
 
 def predict_durations(flights: DataFrame, airports: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -33,14 +35,15 @@ def predict_durations(flights: DataFrame, airports: DataFrame, cutoff: dt.date)
     offsets = times.unambiguous_airports(airports)
     known = times.with_offsets(times.valid_flights(flights), offsets, "left")
     known = known.withColumn("scheduled_minutes", times.scheduled_duration())
-    routes = _route_medians(flights, cutoff)
-    training, upcoming = _split(known, routes, cutoff)
+    routes, services = _medians(flights, cutoff)
+    training, upcoming = _split(known, routes, services, cutoff)
 
-    overall = routes.agg(F.percentile("all_days.median", 0.5, F.col("all_days.n_flights"))).scalar()
+    everywhere = F.percentile("route.all_days.median", 0.5, F.col("route.all_days.n_flights"))
+    overall = routes.agg(everywhere).scalar()
     anchor = F.coalesce("median", "scheduled_minutes")
-    training = training.where(anchor.isNotNull()).withColumn("gap", _cut(F.col(_ELAPSED) - anchor))
+    training = training.withColumn("gap", F.rint(F.col(_ELAPSED) - anchor)).dropna(subset=["gap"])
     predicted = F.coalesce(anchor, overall, F.lit(0.0)) + F.col("prediction")
-    return predict_value(training, upcoming, _FEATURES, "gap").select(
+    return predict_value(training, upcoming, _FEATURES, "gap", _USUAL_GAP).select(
         *_FLIGHT, "sched_dep_time", _ELAPSED, predicted.alias("predicted_minutes")
     )
 
@@ -51,23 +54,27 @@ def predict_overruns(flights: DataFrame, airports: DataFrame, cutoff: dt.date) -
     ``overran`` is the real outcome; only those of earlier flights are learned from.
     """
     known = times.scheduled_flights(flights, airports).withColumn("overran", F.col("overrun") > 0)
-    training, upcoming = _split(known, _route_medians(known, cutoff), cutoff)
+    training, upcoming = _split(known, *_medians(known, cutoff), cutoff)
     return predict_chance(training, upcoming, _FEATURES, "overran").select(
         *_FLIGHT, "overran", F.col("prediction").alias("probability")
     )
 
 
-def _route_medians(flights: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each route's median and number of training flights, on even, on odd and on all days."""
-    histogram = (
+def _medians(flights: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Per ``route``, and per ``service`` of an airline on it, the median and number of flights.
+
+    Each is given for the training flights on even, on odd and on all days.
+    """
+    histogram = materialize(
         times.valid_flights(flights)
         .where(F.col("flight_date") < cutoff)
-        .groupBy(*ROUTE, _ELAPSED)
+        .groupBy(*ROUTE, "airline", _ELAPSED)
         .agg(
             F.count_if(_is_even_day()).alias("even_days"),
             F.count_if(~_is_even_day()).alias("odd_days"),
             F.count("*").alias("all_days"),
-        )
+        ),
+        "elapsed-times",
     )
     summaries = [
         F.struct(
@@ -75,34 +82,43 @@ def _route_medians(flights: DataFrame, cutoff: dt.date) -> DataFrame:
         ).alias(days)
         for days in ("even_days", "odd_days", "all_days")
     ]
-    return materialize(histogram.groupBy(ROUTE).agg(*summaries), "route-medians")
+
+    def medians(name: str, *keys: str) -> DataFrame:
+        return materialize(histogram.groupBy(*keys).agg(F.struct(*summaries).alias(name)), name)
+
+    return medians("route", *ROUTE), medians("service", *ROUTE, "airline")
 
 
-def _split(known: DataFrame, routes: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+def _split(
+    known: DataFrame, routes: DataFrame, services: DataFrame, cutoff: dt.date
+) -> tuple[DataFrame, DataFrame]:
     """Training and upcoming flights with their features.
 
-    ``slack`` is what the schedule allows beyond the route's median, and ``doubtful_slack`` the
-    part of it that rests on few flights. A training flight sees only the other half of the days,
-    since a median that included the flight itself would look more reliable than it is.
+    ``slack`` is what the schedule allows beyond the median, on a scale that turns logarithmic
+    because hours of it mostly come from wrong offsets. ``doubtful_slack`` is the part of it that
+    rests on few flights. A training flight sees only the other half of the days, since a median
+    that included the flight itself would look more reliable than it is.
     """
     is_training = F.col("flight_date") < cutoff
-    other_days = F.when(_is_even_day(), F.col("odd_days")).otherwise(F.col("even_days"))
-    history = F.when(is_training, other_days).otherwise(F.col("all_days"))
-    slack = _cut(F.zeroifnull(F.rint(F.col("scheduled_minutes") - history["median"])))
-    described = known.join(broadcast_if_small(routes), ROUTE, "left").withColumns(
-        {
-            "median": history["median"],
-            "slack": slack,
-            "doubtful_slack": F.rint(slack / (F.zeroifnull(history["n_flights"]) + 1)),
-            "hour": clock_hour(F.col("sched_dep_time")),
-        }
+
+    def history(summary: Column) -> Column:
+        other_days = F.when(_is_even_day(), summary["odd_days"]).otherwise(summary["even_days"])
+        return F.when(is_training, other_days).otherwise(summary["all_days"])
+
+    route, service = F.col("route"), F.col("service")
+    trust = service["n_flights"] ** 2 / (service["n_flights"] ** 2 + _TRUSTED_FLIGHTS**2)
+    median = route["median"] + F.zeroifnull(trust * (service["median"] - route["median"]))
+    slack = _USUAL_GAP * F.asinh((F.col("scheduled_minutes") - F.col("median")) / _USUAL_GAP)
+    described = (
+        known.join(broadcast_if_small(routes), ROUTE, "left")
+        .join(broadcast_if_small(services), [*ROUTE, "airline"], "left")
+        .withColumns({"route": history(route), "service": history(service)})
+        .withColumns({"median": median, "hour": clock_hour(F.col("sched_dep_time"))})
+        .withColumns({"slack": F.rint(F.zeroifnull(slack)), "n": F.zeroifnull(route["n_flights"])})
+        .withColumn("doubtful_slack", F.rint(F.col("slack") / (F.col("n") + 1)))
     )
     return described.where(is_training), described.where(~is_training)
 
 
 def _is_even_day() -> Column:
     return F.unix_date("flight_date") % 2 == 0
-
-
-def _cut(gap: Column) -> Column:
-    return F.greatest(F.lit(-_LARGEST_GAP), F.least(gap, F.lit(_LARGEST_GAP)))

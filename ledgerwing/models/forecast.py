@@ -1,8 +1,8 @@
-"""Monthly revenue forecasts per region, from last year's level, its growth and its season."""
+"""Monthly revenue forecasts: a straight trend per region, times a season that all regions share."""
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.dates import month_index
@@ -13,72 +13,81 @@ from ledgerwing.sources.scratch import materialize
 _YEAR = 12
 
 
-def revenue_forecast(
-    shop: Shop, first_month: dt.date, months: int = 3, trusted_orders: int = 20_000
-) -> DataFrame:
+def revenue_forecast(shop: Shop, first_month: dt.date, months: int = 3) -> DataFrame:
     """Forecast ``months`` from ``first_month`` on, beside the revenue that really came.
 
-    A month gets its seasonal share of the region's past twelve months, times the year-on-year
-    growth. A region's own growth and season are noisy, so they are blended with those of all
-    regions, and weigh half at ``trusted_orders`` earlier orders. With less than a year of
-    history the forecast is the region's mean month.
+    Each region's trend is fitted to the months in which it had orders. A calendar month's index is
+    the revenue of all regions in it over what their trends expect, and the trends are fitted again
+    with that season taken out. The same steps apply to any length of history: a month that was
+    never seen has index 1. A region that orders only now and then is scaled by how often it does.
     """
     if not 1 <= months <= _YEAR:
         raise ValueError("months must be from 1 to 12")
     start = F.lit(first_month.replace(day=1))
     # A month's age is 1 just before the forecast starts, and 0 or less within the forecast.
     age = (month_index(start) - month_index("order_date")).alias("age")
+    # As a struct, the null region joins like any other.
     monthly = materialize(
-        shop.known_orders.groupBy("region", age).agg(
-            F.sum("total_amount").alias("revenue"), F.count("*").alias("n_orders")
+        shop.known_orders.groupBy(F.struct("region").alias("area"), age).agg(
+            money_or_zero(F.sum("total_amount")).alias("revenue")
         ),
         "monthly-revenue",
     )
-    history_months = max(monthly.where(F.col("age") > 0).select("age").distinct().count(), 1)
-
-    n_orders = F.sum(F.when(F.col("age") > 0, F.col("n_orders")))
-    pattern = _pattern(months)
-    regions = monthly.groupBy("region").agg(
-        (n_orders / (n_orders + trusted_orders)).alias("trust"),
-        _revenue(1, _YEAR).cast("double").alias("level"),
-        pattern.alias("own"),
-        F.array([_revenue(-step, -step) for step in range(months)]).alias("actual"),
-    )
-
-    even_share = F.lit(1 / min(history_months, _YEAR))
-    common = F.coalesce(F.get(monthly.agg(pattern).scalar(), "step"), even_share)
-    own = F.coalesce(F.get("own", "step"), common)
-    factor = common + F.col("trust") * (own - common) if history_months >= _YEAR else even_share
+    history = monthly.where(F.col("age") > 0)
+    revenue = F.col("revenue").cast("double")
+    season = _season(history.join(_trends(history, revenue), "area"))
     return (
-        regions.where(F.col("trust").isNotNull())
-        .select("*", F.posexplode("actual").alias("step", "actual_revenue"))
+        _trends(history, revenue / season)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(1 - months))))
+        .join(monthly, ["area", "age"], "left")
         .select(
-            "region",
-            F.add_months(start, "step").alias("month"),
-            "actual_revenue",
-            (F.col("level") * factor).alias("forecast_revenue"),
+            "area.region",
+            F.add_months(start, -F.col("age")).alias("month"),
+            money_or_zero(F.col("revenue")).alias("actual_revenue"),
+            (_on_trend() * season * F.col("activity")).alias("forecast_revenue"),
         )
     )
 
 
-def _revenue(youngest: int, oldest: int) -> Column:
-    return money_or_zero(F.sum(F.when(F.col("age").between(youngest, oldest), F.col("revenue"))))
+def _trends(history: DataFrame, value: Column) -> DataFrame:
+    """Per region, a ``level`` and ``slope`` made of medians, which a freak month hardly moves.
 
-
-def _pattern(months: int) -> Column:
-    """Each forecast month as a multiple of the past year's revenue: its share times the growth.
-
-    Growth is the median over the past year's months, so one freak month does not set the trend.
+    The slope is the median of those between each month and the twelve before it, weighted by how
+    far apart they are. ``activity`` is the share of the region's months that had orders.
     """
+    points = history.withColumn("value", value)
+    before = Window.partitionBy("area").orderBy("age").rowsBetween(1, _YEAR)
+    distance = F.col("earlier.age") - F.col("age")
+    slope = F.percentile((F.col("value") - F.col("earlier.value")) / distance, 0.5, distance)
+    slopes = (
+        points.withColumn("earlier", F.collect_list(F.struct("age", "value")).over(before))
+        .withColumn("earlier", F.explode("earlier"))
+        .groupBy("area")
+        .agg(slope.alias("slope"))
+    )
+    return (
+        points.join(slopes, "area", "left")
+        .fillna({"slope": 0.0})
+        .groupBy("area", "slope")
+        .agg(
+            F.median(F.col("value") + F.col("slope") * F.col("age")).alias("level"),
+            (F.count("*") / F.max("age")).alias("activity"),
+        )
+    )
 
-    def share(part: Column, whole: Column) -> Column:
-        return F.try_divide(part.cast("double"), F.when(whole > 0, whole.cast("double")))
 
-    def month(age: int) -> Column:
-        return _revenue(age, age)
+def _on_trend() -> Column:
+    return F.col("level") - F.col("slope") * F.col("age")
 
-    year_on_year = F.array([share(month(age), month(age + _YEAR)) for age in range(1, _YEAR + 1)])
-    ratios = F.sort_array(F.array_compact(year_on_year))
-    growth = F.coalesce(F.get(ratios, F.shiftright(F.size(ratios), 1)), F.lit(1.0))
-    seasons = F.array([share(month(_YEAR - step), _revenue(1, _YEAR)) for step in range(months)])
-    return F.transform(seasons, lambda season: season * growth)
+
+def _season(fitted: DataFrame) -> Column:
+    """The index of a row's calendar month; 1 unless both revenue and trend were positive."""
+    month = F.pmod("age", F.lit(_YEAR))
+    indices = dict(
+        fitted.where(_on_trend() > 0)
+        .groupBy(month)
+        .agg((F.sum("revenue") / F.sum(_on_trend())).alias("index"))
+        .where(F.col("index") > 0)
+        .collect()
+    )
+    return F.get(F.lit([indices.get(number, 1.0) for number in range(_YEAR)]), month)

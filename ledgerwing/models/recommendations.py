@@ -11,29 +11,41 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.operators.joins import group_after_join, join_summary
+from ledgerwing.operators.itemsets import twin_items
+from ledgerwing.operators.joins import broadcast_if_small, group_after_join, join_summary
 from ledgerwing.operators.ranks import top_per_group, with_rank
 from ledgerwing.retail.baskets import association_rules
 from ledgerwing.retail.shop import Shop
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.scratch import materialize
 
-# A rule is believed once it is seen three times, is well above chance and is more than marginal.
-# The last test also limits a product to twenty rules per item of its mean order.
-_MIN_ORDERS = 3
-_MIN_LIFT = 2.0
-_MIN_CONFIDENCE = 0.05
 
+def recommend_products(
+    shop: Shop,
+    cutoff: dt.date,
+    k: int = 5,
+    min_orders: int = 3,
+    doubt: float = 10.0,
+    handicap: float = 0.01,
+) -> DataFrame:
+    """Each buyer's ``k`` best products among those sold before the cutoff but not to them.
 
-def recommend_products(shop: Shop, cutoff: dt.date, k: int = 5) -> DataFrame:
-    """Each buyer's ``k`` best products among those sold before the cutoff but not to them."""
+    Two products form a rule from ``min_orders`` shared orders on. Its gain over chance is shrunk
+    as if ``doubt`` more orders had shown none, and then lessened by ``handicap``. That leaves a
+    product at most 1 / handicap rules per item of its mean order; with 0, every rule counts.
+
+    Products that are in exactly the same orders score alike, so one stands in for them all.
+    """
     lines = shop.purchases.where(F.col("order_date") < cutoff)
     lines = group_after_join(lines, ["customer_id", "order_id", "product_id"])
-    training = materialize(lines, "training-lines")
+    lines = materialize(lines, "training-lines")
+    twins = twin_items(lines.select("order_id", "product_id").toDF("basket", "item"))
+    twins = twins.select("item", "twin").toDF("product_id", "stand_in")
+    training = lines.join(broadcast_if_small(twins), "product_id", "left_anti")
     rules, catalog, bought = run_together(
         training.sparkSession,
         [
-            lambda: materialize(_rules(training), "rules"),
+            lambda: materialize(_rules(training, min_orders, doubt, handicap), "rules"),
             lambda: _by_popularity(training),
             lambda: materialize(_purchase_weights(training), "purchase-weights"),
         ],
@@ -56,22 +68,37 @@ def recommend_products(shop: Shop, cutoff: dt.date, k: int = 5) -> DataFrame:
         .agg(score.alias("score"))
         .where(F.col("score") >= 0)
     )
+    return _best(_with_twins(_best(scored, k), twins, k), k)
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _rules(training: DataFrame) -> DataFrame:
+def _with_twins(offers: DataFrame, twins: DataFrame, k: int) -> DataFrame:
+    """Beside each offer its smallest twins; ties go to those, so no others can be among ``k``."""
+    smallest = (
+        top_per_group(twins, ["stand_in"], ["product_id"], k)
+        .groupBy("stand_in")
+        .agg(F.collect_list("product_id"))
+        .toDF("product_id", "twins")
+    )
+    offered = F.array_append(F.coalesce("twins", F.array()), F.col("product_id"))
+    paired = join_summary(offers, smallest, "product_id", "left")
+    return paired.select("customer_id", F.explode(offered).alias("product_id"), "score")
+
+
+def _rules(training: DataFrame, min_orders: int, doubt: float, handicap: float) -> DataFrame:
     """The ``gain`` in a consequent's chance, over its usual one, when a product is in the order."""
-    confidence, lift = F.col("confidence"), F.col("lift")
+    confidence = F.col("confidence")
+    usual, n_seen = confidence / F.col("lift"), F.col("n_orders") / confidence
+    gain = (confidence - usual) * n_seen / (n_seen + doubt) - handicap
     return (
-        association_rules(training, _MIN_ORDERS)
-        .where((lift >= _MIN_LIFT) & (confidence >= _MIN_CONFIDENCE))
-        .select(
-            F.col("antecedent").alias("product_id"),
-            "consequent",
-            (confidence / lift).alias("share"),
-            (confidence - confidence / lift).alias("gain"),
-        )
+        association_rules(training, min_orders)
+        .select("antecedent", "consequent", usual, gain)
+        .toDF("product_id", "consequent", "share", "gain")
+        .where(F.col("gain") > 0)
     )
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerwing.flights.times import scheduled_flights
 from ledgerwing.models import customers, flight_times, forecast, queries, recommendations, uplift
+from ledgerwing.models.discounts import discount_response
+from ledgerwing.models.fitting import Features
+from ledgerwing.retail.baskets import product_bundles
 from ledgerwing.sources.tables import read_tables
 from tests.compare import assert_same_rows, day, rows_of, sql_rows
 from tests.odd_rows import odd_tables
@@ -149,17 +152,35 @@ def test_forecast_beats_repeating_the_last_month(spark, data_dir):
     assert error < 0.6 * float(naive)
 
 
-@pytest.mark.parametrize("history, expected", [(24, [400.0, 1200.0]), (12, [200.0, 600.0])])
-def test_forecast_continues_trend_and_season(spark, history, expected):
-    # Revenue doubles from year to year, and every February is three times a normal month.
-    days = [dt.date(year, month, 5) for year in (2023, 2024) for month in range(1, 13)]
+def forecasts(spark, **histories) -> dict[str, list[float]]:
+    """The first quarter of 2025 for regions whose monthly revenues end in December 2024."""
     orders = [
-        (n, 1, on, (300 if on.month == 2 else 100) * 2 ** (on.year - 2023))
-        for n, on in enumerate(days[-history:])
+        (100 * key + age, key, dt.date(2024 - age // 12, 12 - age % 12, 5), amount)
+        for key, history in enumerate(histories.values())
+        for age, amount in enumerate(reversed(history))
     ]
-    shop = shop_of(spark, customers=[(1,)], shop_orders=orders)
-    found = forecast.revenue_forecast(shop, day("2025-01-01"), months=2).orderBy("month")
-    assert [row.forecast_revenue for row in found.collect()] == pytest.approx(expected)
+    people = [(key, None, None, region) for key, region in enumerate(histories)]
+    shop = shop_of(spark, customers=people, shop_orders=orders)
+    rows = forecast.revenue_forecast(shop, day("2025-01-01")).orderBy("month").collect()
+    return {name: [r.forecast_revenue for r in rows if r.region == name] for name in histories}
+
+
+@pytest.mark.parametrize("months", [2, 11, 12, 13])
+def test_forecast_continues_a_trend_of_any_length(spark, months):
+    found = forecasts(spark, north=[100 * n for n in range(1, months + 1)])
+    assert found["north"] == pytest.approx([100 * (months + n) for n in (1, 2, 3)])
+
+
+def test_a_young_region_is_forecast_from_its_own_months(spark):
+    found = forecasts(spark, old=[1000] * 24, young=[1000] * 3, new=[1000])
+    assert found == {region: pytest.approx([1000] * 3) for region in found}
+
+
+@pytest.mark.parametrize("months, growth", [(24, 10), (12, 0)])
+def test_forecast_continues_trend_and_season(spark, months, growth):
+    # Every February is three times a normal month.
+    revenues = [(200 + growth * n) * (3 if n % 12 == 1 else 1) for n in range(months + 3)]
+    assert forecasts(spark, north=revenues[:-3])["north"] == pytest.approx(revenues[-3:])
 
 
 def test_forecast_has_every_region_and_ignores_the_future(spark, odd_folder, without_orders_from):
@@ -274,3 +295,46 @@ def test_flights_without_any_history_fall_back_on_their_schedule(spark):
     airports = frame(spark, "airports", [("AAA", None, 0), ("BBB", None, 1)])
     found = flight_times.predict_durations(flights, airports, day("2025-01-01"))
     assert rows_of(found.select("predicted_minutes")) == [(90.0,)]
+
+
+def test_a_much_slower_airline_gets_its_own_duration(spark):
+    reports = [
+        flight(800, arrival, minutes, airline=airline, flight_date=on, sched_arr_time=arrival)
+        | {"sched_dep_time": 800}
+        for on in (day("2025-01-20") + dt.timedelta(n) for n in range(41))
+        for airline, arrival, minutes in [("A", 940, 100)] * 3 + [("B", 1120, 200)]
+    ]
+    airports = frame(spark, "airports", [("AAA", None, 0), ("BBB", None, 0)])
+    flights = frame(spark, "flights", reports)
+    found = flight_times.predict_durations(flights, airports, day("2025-03-01")).collect()
+    predicted = {row.airline: row.predicted_minutes for row in found}
+    assert predicted == pytest.approx({"A": 100, "B": 200}, abs=5)
+
+
+def test_no_two_categories_share_a_weight(spark):
+    carriers = frame(spark, "airline string", [(None,), ("",), *((f"C{n}",) for n in range(400))])
+    rows = carriers.union(frame(spark, "airline string", [("unseen",)]))
+    encoded = Features([], ["airline"]).encoder(carriers)(rows).collect()
+    assert len({tuple(row.features.indices) for row in encoded}) == 403
+
+
+def test_products_of_three_huge_orders_are_not_paired_up(spark):
+    # All pairs of these products would be 200 million rows.
+    lines = [(order, product) for order in range(3) for product in range(20_000)] + [(3, 20_000)]
+    shop = shop_of(
+        spark,
+        customers=[(0,), (1,)],
+        products=[(product,) for product in range(20_001)],
+        shop_orders=[(order, order // 3, "2025-01-01") for order in range(4)],
+        order_items=[(n, *line) for n, line in enumerate(lines)],
+    )
+    assert rows_of(product_bundles(shop).drop("product_id").distinct()) == [(0, 20_000)]
+    offers = recommendations.recommend_products(shop, day("2025-10-01")).drop("score")
+    assert_same_rows(offers, [(0, 1, 20_000), *((1, n + 1, n) for n in range(5))])
+
+
+def test_the_discount_response_of_three_lines(spark):
+    sales = [(1, None), (2, 0.1), (6, 0.2), (-5, 0.5)]
+    lines = [(n, n, 1, units, 10, discount) for n, (units, discount) in enumerate(sales)]
+    shop = shop_of(spark, products=[(1, "Toys")], order_items=lines)
+    assert_same_rows(discount_response(shop), [("Toys", 3, 25.0, 0.5, 12.5 / 14)])
