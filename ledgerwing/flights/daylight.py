@@ -1,61 +1,50 @@
-"""Daylight-saving calendars learned from one-hour mismatches, without zone names.
+"""Daylight-saving calendars and wrong offsets, learned from mismatches without zone names.
 
 With fixed offsets, a flight comes out an hour long when only its destination is on daylight
 saving, and an hour short when only its origin is. Flights thus show differences between
-airports, and the calendar is pieced together in three steps:
+airports, and each airport's clock is pieced together in three steps:
 
-1. Clocks change on few dates, which show as the days when several routes change their mismatch.
+1. Clocks change on few dates, which show as the days when routes change their mismatch.
 2. Between two such dates nothing changes, so all flights of that season are pooled and each
-   airport's clock is placed relative to the busiest one. This also places airports that see
-   only a few flights, or that only connect to airports with the same calendar.
-3. The lowest clock that more than a stray few airports keep in a season is standard time.
+   airport's clock is placed relative to the busiest one of its network. This also places airports
+   that see only a few flights, or that only connect to airports with the same calendar.
+3. The lowest clock that more than a stray few airports of a network keep is its standard time.
 """
 
 import datetime as dt
-from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.flights import times
-from ledgerwing.flights.mismatches import difference, is_near
-from ledgerwing.functions.clocks import MINUTES_PER_HOUR
+from ledgerwing.flights.mismatches import difference
+from ledgerwing.flights.offsets import completed_airports
+from ledgerwing.functions.clocks import MINUTES_PER_HOUR, offset_minutes, wrap_offset
+from ledgerwing.operators.components import connected_components
 from ledgerwing.operators.periods import with_run_number
-from ledgerwing.operators.propagation import both_directions, spread_by_vote
+from ledgerwing.operators.propagation import both_directions, most_voted, spread_by_vote
 from ledgerwing.sources.scratch import materialize
 
 _PAIR = ["source", "target"]
+_QUARTER_HOUR = 15
 
-# A route that was not flown for longer than this says too little about when it changed.
-_LONGEST_GAP_DAYS = 31
-# Flights in the air during a change make it appear up to this much earlier or later.
-_CHANGE_BLUR = dt.timedelta(days=2)
+# Flights in the air during a change make it appear up to this many days earlier or later.
+_CHANGE_BLUR = 2
 
 
 def dst_calendar(
-    flights: DataFrame, airports: DataFrame, min_routes: int = 2, standard_share: float = 0.02
+    flights: DataFrame, airports: DataFrame, min_evidence: int = 2, standard_share: float = 0.02
 ) -> DataFrame:
-    """Each airport's periods with the minutes by which its clock ran ahead of its listed offset.
+    """Each flown airport's periods with the minutes by which its clock ran ahead of its offset.
 
-    A ``shift_minutes`` of 60 is ``daylight_saving``; a negative one means that the listed offset
-    is too high. An airport that cannot be placed in a period has nulls there. A change date needs
-    ``min_routes`` routes, and standard time must be kept by ``standard_share`` of the airports.
+    The offset is the listed one or, failing that, inferred. A ``shift_minutes`` of 60 is
+    ``daylight_saving``; others but 0 mean that the offset is wrong. An airport without any usable
+    flight has one row of nulls. A change date needs ``min_evidence`` flights to confirm it, on any
+    number of routes, and standard time must be kept by ``standard_share`` of a network.
     """
-    steps = materialize(_daily_steps(flights, airports), "daily-steps")
-    changes = _pick_change_dates(_change_windows(steps).collect(), min_routes)
-    season = sum(((F.col("flight_date") >= day).cast("int") for day in changes), F.lit(0))
-    steps = steps.withColumn("season", season)
-    seasons = steps.groupBy("season").agg(
-        F.min("flight_date").alias("first_date"), F.max("flight_date").alias("last_date")
-    )
-
-    clocks = _relative_clocks(steps)
-    shifts = (
-        clocks.join(_standard_clocks(clocks, standard_share), "season", "left")
-        .join(seasons, "season")
-        .withColumn("shift_minutes", F.col("value") - F.col("standard"))
-    )
-    return (
+    shifts = _season_clocks(flights, airports, min_evidence, standard_share)
+    periods = (
         with_run_number(shifts, ["faa"], "season", "shift_minutes")
         .groupBy("faa", "run")
         .agg(
@@ -67,100 +56,155 @@ def dst_calendar(
         )
         .drop("run")
     )
+    flown = flights.select(F.explode(F.array(*times.ROUTE)).alias("faa")).dropna().distinct()
+    return flown.join(periods, "faa", "left")
+
+
+def audit_offsets(
+    flights: DataFrame, airports: DataFrame, min_evidence: int = 2, standard_share: float = 0.02
+) -> DataFrame:
+    """The listings whose offset is not their airport's standard time, by its flights' clocks.
+
+    Every offset listed for a code is audited. It fits if the airport kept it, or an hour more, in
+    every season in which more than ``min_evidence`` flights agree. ``implied_minutes`` is the
+    lowest offset kept. An offset that is always one hour too low passes as unbroken summer time.
+    """
+    listings = airports.select("faa", offset_minutes(F.col("tz")).alias("listed_minutes"))
+    ahead = wrap_offset(F.col("clock_minutes") - F.col("listed_minutes"))
+    return (
+        _season_clocks(flights, airports, min_evidence, standard_share)
+        .where(F.col("votes") > min_evidence)
+        .join(listings.distinct(), "faa")
+        .groupBy("faa", "listed_minutes")
+        .agg(
+            F.min("clock_minutes").alias("implied_minutes"),
+            F.count_if(~ahead.isin(0, MINUTES_PER_HOUR)).alias("contradicting_seasons"),
+            F.count("*").alias("n_seasons"),
+            F.sum("n_flights").alias("n_flights"),
+        )
+        .where(F.col("contradicting_seasons") > 0)
+    )
 
 
-def _daily_steps(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Flights per airport pair, date and whole-hour mismatch, with both directions pooled."""
+def _season_clocks(
+    flights: DataFrame, airports: DataFrame, min_evidence: int, standard_share: float
+) -> DataFrame:
+    """Per airport and season, its offset from UTC in ``clock_minutes`` and the shift in that."""
+    offsets = materialize(completed_airports(flights, airports), "completed-airports")
+    steps = materialize(_daily_steps(flights, offsets), "daily-steps")
+    changes = _pick_change_dates(_change_windows(steps).collect(), min_evidence)
+    season = sum(((F.col("flight_date") >= day).cast("int") for day in changes), F.lit(0))
+    steps = steps.withColumn("season", season)
+    seasons = steps.groupBy("season").agg(
+        F.min("flight_date").alias("first_date"), F.max("flight_date").alias("last_date")
+    )
+    clocks = _relative_clocks(steps)
+    shift = wrap_offset(F.col("value") - F.col("standard"))
+    return (
+        clocks.join(_standard_clocks(clocks, standard_share), "network", "left")
+        .join(seasons, "season")
+        .join(offsets, "faa")
+        .withColumn("shift_minutes", shift)
+        .withColumn("clock_minutes", wrap_offset(offset_minutes(F.col("tz")) + shift))
+    )
+
+
+def _daily_steps(flights: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Flights per airport pair, date and mismatch that clocks can cause, both directions pooled.
+
+    That is a whole number of hours give or take a minute, or exactly one of quarter hours.
+    """
     diff = difference()
-    hours = F.round(diff / MINUTES_PER_HOUR).cast("int")
+    hours = F.rint(diff / MINUTES_PER_HOUR) * MINUTES_PER_HOUR
+    step = F.when(F.abs(diff - hours) <= 1, hours).when(diff % _QUARTER_HOUR == 0, diff)
     direction = F.when(F.col("origin") < F.col("dest"), 1).otherwise(-1)
     return (
-        times.utc_differences(flights, times.unambiguous_airports(airports))
+        times.utc_differences(flights, offsets)
         .where(F.col("flight_date").isNotNull() & (F.col("origin") != F.col("dest")))
-        .where(is_near(diff, -MINUTES_PER_HOUR, 0, MINUTES_PER_HOUR))
         .groupBy(
             F.least(*times.ROUTE).alias("source"),
             F.greatest(*times.ROUTE).alias("target"),
             "flight_date",
-            (hours * direction * MINUTES_PER_HOUR).alias("step"),
+            wrap_offset(step * direction).alias("step"),
         )
-        .agg(F.count("*").alias("votes"))
+        .agg(F.count(step).alias("votes"))
+        .where(F.col("votes") > 0)
     )
 
 
 def _change_windows(steps: DataFrame) -> DataFrame:
-    """Routes per span of days in which their mismatch changed; the calendar bounds its size."""
+    """The ``evidence`` per span of days in which routes changed; the calendar bounds its size.
+
+    One odd flight may be a wrong report, so the evidence for a change is the flights beyond the
+    first that confirm its weaker side.
+    """
     daily = steps.groupBy(*_PAIR, "flight_date").agg(
-        F.round(F.sum(F.signum("step") * F.col("votes")) / F.sum("votes")).alias("hours"),
-        F.sum("votes").alias("votes"),
-    )
-    day_after_previous = F.date_add(
-        F.lag("last_date").over(Window.partitionBy(_PAIR).orderBy("run")), 1
+        most_voted("step", "votes").alias("step"),
+        (2 * F.max("votes") - F.sum("votes")).alias("lead"),
     )
-    previous_hours = F.lag("hours").over(Window.partitionBy(_PAIR).orderBy("run"))
+    by_run = Window.partitionBy(_PAIR).orderBy("run")
     return (
-        with_run_number(daily, _PAIR, "flight_date", "hours")
-        .groupBy(*_PAIR, "run", "hours")
+        with_run_number(daily.where(F.col("lead") > 0), _PAIR, "flight_date", "step")
+        .groupBy(*_PAIR, "run")
         .agg(
             F.min("flight_date").alias("latest"),
             F.max("flight_date").alias("last_date"),
-            F.sum("votes").alias("votes"),
+            (F.sum("lead") - 1).alias("confirming"),
         )
-        # A run of a single flight is more likely a wrong report than a change of clocks.
-        .where(F.col("votes") > 1)
-        .withColumn("earliest", F.when(previous_hours != F.col("hours"), day_after_previous))
-        .where(F.datediff("latest", "earliest") < _LONGEST_GAP_DAYS)
+        .withColumn("earliest", F.date_add(F.lag("last_date").over(by_run), 1))
+        .withColumn("evidence", F.least("confirming", F.lag("confirming", 1, 0).over(by_run)))
         .groupBy("earliest", "latest")
-        .agg(F.count("*").alias("routes"))
+        .agg(F.sum("evidence").alias("evidence"))
+        .where(F.col("evidence") > 0)
     )
 
 
-def _pick_change_dates(windows: list[Row], min_routes: int) -> list[dt.date]:
-    """Repeatedly take the day that explains the most routes not yet explained."""
+def _pick_change_dates(windows: list[Row], min_evidence: int) -> list[dt.date]:
+    """Repeatedly take the likeliest day, with each window's evidence spread over its width."""
+    spans = np.array([(w.earliest.toordinal(), w.latest.toordinal(), w.evidence) for w in windows])
     picked = []
-    while windows:
-        routes_on = Counter()
-        for window in windows:
-            for offset in range((window.latest - window.earliest).days + 1):
-                routes_on[window.earliest + dt.timedelta(days=offset)] += window.routes
-        day = max(sorted(routes_on), key=routes_on.get)
-        if routes_on[day] < min_routes:
-            break
-        picked.append(day)
-        windows = [
-            window
-            for window in windows
-            if not window.earliest - _CHANGE_BLUR <= day <= window.latest + _CHANGE_BLUR
-        ]
+    while len(spans):
+        first, last, evidence = spans.T
+        density = evidence / (last - first + 1)
+        day = max(np.unique(first), key=lambda on: density[(first <= on) & (on <= last)].sum())
+        is_explained = (first - _CHANGE_BLUR <= day) & (day <= last + _CHANGE_BLUR)
+        if evidence[is_explained].sum() >= min_evidence:
+            picked.append(dt.date.fromordinal(day))
+        spans = spans[~is_explained]
     return sorted(picked)
 
 
 def _relative_clocks(steps: DataFrame) -> DataFrame:
-    """Per season and airport, its clock's ``value`` relative to the season's busiest airport."""
+    """Per season and airport, its clock's ``value`` relative to the hub of its ``network``."""
     ends = [F.struct("season", F.col(end).alias("faa")).alias(end) for end in _PAIR]
     pooled = steps.groupBy(*ends, "step").agg(F.sum("votes").alias("votes"))
     links = materialize(both_directions(pooled), "season-steps")
-    traffic = links.groupBy(F.col("source").alias("node")).agg(F.sum("votes").alias("n_flights"))
+    networks = connected_components(links.select(*map(F.xxhash64, _PAIR))).toDF("id", "network")
+    traffic = (
+        links.groupBy(F.col("source").alias("node"))
+        .agg(F.sum("votes").alias("n_flights"))
+        .join(networks, F.xxhash64("node") == F.col("id"))
+    )
     hubs = (
-        traffic.groupBy("node.season")
+        traffic.groupBy("network")
         .agg(F.max(F.struct("n_flights", "node")).alias("busiest"))
-        .select("busiest.node", F.lit(0).alias("value"))
+        .select("busiest.node", F.lit(0).alias("value"), F.col("busiest.n_flights").alias("votes"))
     )
     hubs = materialize(hubs, "season-hubs")
-    placed = hubs.union(spread_by_vote(links, hubs).select(hubs.columns))
-    return materialize(
-        traffic.join(placed, "node", "left").select("node.*", "value", "n_flights"), "season-clocks"
-    )
+    placed = hubs.union(spread_by_vote(links, hubs, wrap_offset).select(hubs.columns))
+    clocks = traffic.join(placed, "node").select("node.*", "network", "value", "votes", "n_flights")
+    return materialize(clocks, "season-clocks")
 
 
 def _standard_clocks(clocks: DataFrame, standard_share: float) -> DataFrame:
-    placed_airports = F.sum("count").over(Window.partitionBy("season"))
+    """Per network, the most common clock, or one an hour behind it that enough airports keep."""
+    network = Window.partitionBy("network")
     return (
-        clocks.where(F.col("value").isNotNull())
-        .groupBy("season", "value")
+        clocks.groupBy("network", "value")
         .count()
-        .withColumn("share", F.col("count") / placed_airports)
-        .where(F.col("share") >= standard_share)
-        .groupBy("season")
+        .withColumn("share", F.col("count") / F.sum("count").over(network))
+        .withColumn("behind", most_voted("value", "count").over(network) - F.col("value"))
+        .where(F.col("behind").isin(0, MINUTES_PER_HOUR) & (F.col("share") >= standard_share))
+        .groupBy("network")
         .agg(F.min("value").alias("standard"))
     )

@@ -25,6 +25,9 @@ CAUSE_PEAKS = {
     "rollover": tuple(hours * MINUTES_PER_HOUR - MINUTES_PER_DAY for hours in (-1, 0, 1)),
 }
 
+# Elapsed times that a reporting system fills in when it has none.
+DEFAULT_ELAPSED_TIMES = (0, 999)
+
 
 def difference(rollover: bool = True) -> Column:
     """Clock duration minus reported duration, with or without the midnight correction."""
@@ -136,6 +139,37 @@ def mismatch_causes(differences: DataFrame) -> DataFrame:
     )
 
 
+def leftover_causes(differences: DataFrame, rounding_minutes: int = 10) -> DataFrame:
+    """The mismatches under each of six explanations, and which of them are ``dominant``.
+
+    A mismatch counts for the first that applies: a default elapsed time or clock, a negative
+    elapsed time, whole days that clocks cannot show, rounded clocks, one hour, or anything else.
+    """
+    diff, elapsed = difference(), F.col("actual_elapsed_time")
+    has_default_clock = (F.col("dep_time") == 0) | (F.col("arr_time") == 0)
+    tests = {
+        "default_value": elapsed.isin(*DEFAULT_ELAPSED_TIMES) | has_default_clock,
+        "negative_elapsed": elapsed < 0,
+        "multi_day": (diff < 0) & is_near(diff % MINUTES_PER_DAY, 0, -MINUTES_PER_DAY),
+        "rounding": F.abs(diff) <= rounding_minutes,
+        "one_hour": is_near(diff, *CAUSE_PEAKS["dst"]),
+        "other": F.lit(True),
+    }
+    cause = F.coalesce(*(F.when(test, name) for name, test in tests.items()))
+    counts = F.array(*(F.count_if(F.col("cause") == name) for name in tests))
+    by_cause = F.explode(F.map_from_arrays(F.lit(list(tests)), "counts"))
+    flights = F.col("num_flights")
+    return (
+        differences.where(is_mismatch(diff))
+        .select(cause.alias("cause"))
+        .agg(counts.alias("counts"), F.count("*").alias("total"))
+        .select(by_cause.alias("cause", "num_flights"), "counts", "total")
+        .withColumn("percent", percent(flights, F.col("total")))
+        .withColumn("dominant", (flights > 0) & (flights == F.array_max("counts")))
+        .drop("counts", "total")
+    )
+
+
 def airline_scorecard(differences: DataFrame) -> DataFrame:
     """Per airline and month, the mismatches and the share that daylight saving cannot explain."""
     diff = difference()

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.flights import times
-from ledgerwing.functions.clocks import offset_minutes, wrap_offset
-from ledgerwing.operators.joins import broadcast_if_small
-from ledgerwing.operators.propagation import both_directions, most_voted, spread_by_vote
+from ledgerwing.functions.clocks import MINUTES_PER_HOUR, offset_minutes, wrap_offset
+from ledgerwing.operators.propagation import both_directions, spread_by_vote
 from ledgerwing.sources.scratch import materialize
 
 
@@ -33,40 +32,11 @@ def infer_missing_offsets(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def audit_offsets(flights: DataFrame, airports: DataFrame, min_partners: int = 2) -> DataFrame:
-    """Airports whose listed offset most of their partner airports contradict in the same way.
-
-    Each partner votes once, for the offset that most flights between the two imply, so a single
-    wrongly listed hub cannot outvote the others. At least ``min_partners`` have to agree. Ties go
-    to the smaller offset. A gap of exactly one hour can also be daylight saving that lasted for
-    most of the flights, which :mod:`ledgerwing.flights.daylight` tells apart.
-    """
-    listed = broadcast_if_small(_listed_offsets(airports))
-    by_partner = (
-        _measured_steps(flights)
-        .join(listed.toDF("source", "value"), "source")
-        .groupBy("target", "source", wrap_offset(F.col("value") + F.col("step")).alias("implied"))
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("target", "source")
-        .agg(most_voted("implied", "votes").alias("implied"))
-    )
-    verdicts = (
-        by_partner.groupBy(F.col("target").alias("faa"), "implied")
-        .count()
-        .groupBy("faa")
-        .agg(
-            most_voted("implied", "count").alias("implied_minutes"),
-            F.max("count").alias("agreeing_partners"),
-            F.sum("count").alias("n_partners"),
-        )
-    )
-    agreeing = F.col("agreeing_partners")
-    return (
-        listed.toDF("faa", "listed_minutes")
-        .join(verdicts, "faa")
-        .where(F.col("implied_minutes") != wrap_offset(F.col("listed_minutes")))
-        .where((agreeing >= min_partners) & (agreeing * 2 > F.col("n_partners")))
-    )
+def completed_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """One ``(faa, tz)`` row per airport whose offset is listed unambiguously or can be inferred."""
+    inferred = infer_missing_offsets(flights, airports).dropna()
+    in_hours = inferred.select("faa", F.col("offset_minutes") / MINUTES_PER_HOUR)
+    return times.unambiguous_airports(airports).union(in_hours)
 
 
 def _listed_offsets(airports: DataFrame) -> DataFrame:

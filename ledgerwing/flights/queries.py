@@ -10,6 +10,7 @@ from ledgerwing.flights import (
     durations,
     mismatches,
     offsets,
+    punctuality,
     repairs,
     routes,
     times,
@@ -118,6 +119,17 @@ def zoned_mismatch_rate(spark: SparkSession, folder: str) -> DataFrame:
     return mismatches.mismatch_rate(zones.zoned_differences(*_flights_and_airports(spark, folder)))
 
 
+def leftover_mismatch_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which explanation dominates the mismatches that daylight saving leaves."""
+    differences = zones.zoned_differences(*_flights_and_airports(spark, folder))
+    return mismatches.leftover_causes(differences)
+
+
+def flight_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """Count cancelled, diverted and late flights per airline, origin and month."""
+    return punctuality.punctuality(_flights(spark, folder))
+
+
 def duration_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each remaining mismatch which time is wrong, and propose the right duration."""
     return repairs.duration_repairs(*_flights_and_airports(spark, folder))
@@ -145,7 +157,7 @@ def airport_offset_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find the airports whose listed offset disagrees with the clocks of their flights."""
-    return offsets.audit_offsets(*_flights_and_airports(spark, folder))
+    return daylight.audit_offsets(*_flights_and_airports(spark, folder))
 
 
 def dst_calendar_inference(spark: SparkSession, folder: str) -> DataFrame:

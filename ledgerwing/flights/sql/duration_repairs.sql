@@ -3,7 +3,7 @@ WITH compared AS (
                   OVER (PARTITION BY origin, dest) AS typical_minutes
     FROM zoned_flights
 )
-SELECT * EXCLUDE (diff_minutes),
+SELECT * EXCLUDE (diff_minutes, dep_time, arr_time),
        CASE sign(abs(actual_elapsed_time::BIGINT - typical_minutes)
                  - abs(flight_duration - typical_minutes))
             WHEN 1 THEN 'elapsed_time' WHEN -1 THEN 'clocks' END AS suspect,

@@ -27,5 +27,5 @@ WITH numbered AS MATERIALIZED (
     GROUP BY flight
 )
 SELECT flight_date, airline, flight_number, origin, dest, actual_elapsed_time, flight_duration,
-       flight_duration::BIGINT - actual_elapsed_time AS diff_minutes
+       flight_duration::BIGINT - actual_elapsed_time AS diff_minutes, dep_time, arr_time
 FROM numbered LEFT JOIN durations USING (flight)

@@ -22,7 +22,7 @@ def zoned_differences(flights: DataFrame, airports: DataFrame) -> DataFrame:
     clock shows the arrival time. A repeated wall time takes its earlier instant and a skipped
     one moves forward. Without a date, possible clocks and two real zones both values are null.
     """
-    zone = _iana_zone(flights.sparkSession, F.col("tzone"))
+    zone = iana_zone(flights.sparkSession, F.col("tzone"))
     zoned = times.with_airport_values(times.valid_flights(flights), airports, "zone", zone)
     rules = broadcast_if_small(materialize(_rules_around_each_date(zoned), "zone-rules"))
     for end in times.ROUTE:
@@ -90,7 +90,7 @@ def _offset(wall_minutes: Column) -> Column:
     return ahead_of_utc.cast("long") / 60
 
 
-def _iana_zone(spark: SparkSession, name: Column) -> Column:
+def iana_zone(spark: SparkSession, name: Column) -> Column:
     """The name if it is an IANA zone that Spark has rules for, otherwise null.
 
     Spark fails the whole query on an unknown zone, and accepts non-names such as "+01:00".

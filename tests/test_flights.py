@@ -9,6 +9,10 @@ import pytest
 
 from ledgerwing.errors import ImpossibleClockError
 from ledgerwing.flights import daylight, durations, mismatches, offsets, queries, times, zones
+from ledgerwing.flights.punctuality import punctuality
+from ledgerwing.flights.repairs import duration_repairs
+from ledgerwing.flights.routes import dst_periods, duration_outliers, duration_proposal
+from ledgerwing.flights.timeline import flight_timeline
 from tests.compare import assert_same_rows, day, rows_of, sql_rows
 from tests.tables import flight, frame
 
@@ -155,30 +159,57 @@ def test_offset_inference_equals_voting_flight_by_flight(spark, request, tables)
     assert_same_rows(queries.airport_offset_inference(spark, folder), expected.values())
 
 
-def test_dst_calendar_reaches_airports_that_never_show_a_mismatch(spark):
-    # HUB and FAR put their clocks forward on 11 March; SUN does not.
-    reports = []
+def test_dst_calendar_reaches_every_airport_of_separate_networks(spark):
+    # HUB, FAR and ISLE put their clocks forward on 11 March; SUN and COVE do not. FAR never shows a
+    # mismatch and has no listed offset, and nothing is known about X and Y.
+    reports = [flight(origin="X", dest="Y")]
     for number in range(1, 21):
-        on = dt.date(2025, 3, number)
-        to_sun = flight(800, 800 if number >= 11 else 900, flight_date=on, origin="HUB", dest="SUN")
-        reports += [to_sun, flight(flight_date=on, origin="FAR", dest="HUB")]
-    airports = airports_of(spark, HUB=0, FAR=0, SUN=0)
-    calendar = daylight.dst_calendar(flights_of(spark, *reports), airports, min_routes=1)
+        on, arrival = dt.date(2025, 3, number), 800 if number >= 11 else 900
+        reports += [
+            flight(800, arrival, flight_date=on, origin="HUB", dest="SUN"),
+            flight(800, arrival, flight_date=on, origin="ISLE", dest="COVE"),
+            flight(flight_date=on, origin="FAR", dest="HUB"),
+        ]
+    airports = airports_of(spark, HUB=0, FAR=None, SUN=0, ISLE=3, COVE=3)
+    calendar = daylight.dst_calendar(flights_of(spark, *reports), airports)
     winter = (day("2025-03-01"), day("2025-03-10"), 0, False)
     summer = (day("2025-03-11"), day("2025-03-20"), 60, True)
     assert_same_rows(
         calendar.drop("n_flights"),
-        [(code, *period) for code in ("HUB", "FAR") for period in (winter, summer)]
-        + [("SUN", day("2025-03-01"), day("2025-03-20"), 0, False)],
+        [(code, *period) for code in ("HUB", "FAR", "ISLE") for period in (winter, summer)]
+        + [(code, day("2025-03-01"), day("2025-03-20"), 0, False) for code in ("SUN", "COVE")]
+        + [(code, None, None, None, None) for code in "XY"],
     )
 
 
+def test_one_route_shows_a_change_even_across_months_without_flights(spark):
+    reports = [flight()] * 3 + [flight(800, 1000, flight_date="2025-07-01")] * 3
+    calendar = daylight.dst_calendar(flights_of(spark, *reports), airports_of(spark, AAA=0, BBB=0))
+    summers = calendar.where("daylight_saving").select("faa", "first_date")
+    assert rows_of(summers) == [("BBB", day("2025-07-01"))]
+
+
+def test_the_offset_audit_finds_exactly_what_the_zone_rules_contradict(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    listings = "SELECT faa, tz, tzone FROM airports JOIN pg_timezone_names() ON name = tzone"
+    wrong = set()
+    for code, hours, zone in sql_rows(folder, f"{listings} WHERE tz IS NOT NULL"):
+        noon = dt.datetime(2025, 1, 15, 12, tzinfo=ZoneInfo(zone))
+        if (standard := (noon.utcoffset() - noon.dst()) // dt.timedelta(minutes=1)) != hours * 60:
+            wrong.add((code, round(hours * 60), standard))
+    assert len(wrong) == 3
+    assert {row[:3] for row in rows_of(queries.airport_offset_audit(spark, folder))} == wrong
+
+
 def test_dst_calendar_agrees_with_the_zone_rules_it_never_saw(spark, sample_folder):
     real_zones = "SELECT faa, tzone FROM airports JOIN pg_timezone_names() ON name = tzone"
     zone_of = dict(sql_rows(sample_folder, real_zones))
     outcomes = Counter()
-    for period in queries.dst_calendar_inference(spark, sample_folder).collect():
-        if period.faa in zone_of:
+    periods = queries.dst_calendar_inference(spark, sample_folder).collect()
+    flown = sql_rows(sample_folder, "SELECT origin FROM flights UNION SELECT dest FROM flights")
+    assert {period.faa for period in periods} == {code for (code,) in flown} - {None}
+    for period in periods:
+        if period.faa in zone_of and period.first_date:
             zone = ZoneInfo(zone_of[period.faa])
             noon = dt.datetime.combine(period.first_date, dt.time(12), zone)
             for offset in range((period.last_date - period.first_date).days + 1):
@@ -200,3 +231,84 @@ def test_review_sample_holds_ten_real_mismatches_per_airline(spark, request, tab
     sample = rows_of(queries.mismatch_review_sample(spark, folder))
     assert Counter(sample) <= Counter(everything)
     assert Counter(row[0] for row in sample) == {row[0]: min(row[1], 10) for row in everything}
+
+
+def zoned_airports(spark):
+    """AAA is in New York and BBB in London; CCC is listed in both."""
+    places = [("AAA", "America/New_York"), ("AAA", "Nowhere"), ("BBB", "Europe/London")]
+    places += [("CCC", "America/New_York"), ("CCC", "Europe/London")]
+    return frame(spark, "airports", [(code, None, None, zone) for code, zone in places])
+
+
+def test_leftover_mismatches_are_counted_explained_and_repaired(spark):
+    # Leaving New York at 8:00 in January and landing in London at 20:00 takes 420 minutes.
+    reported = [420, 420, 421, 999, 0, -5, 1861, 3300, 425, 480, 100]
+    reports = [flight(800, 2000, minutes) for minutes in reported] + [flight(800, 2300, 420)]
+    flights, airports = flights_of(spark, *reports), zoned_airports(spark).where("tzone < 'N'")
+    differences = zones.zoned_differences(flights, airports)
+    assert rows_of(mismatches.mismatch_rate(differences)) == [(12, 9, 75)]
+    assert_same_rows(
+        mismatches.leftover_causes(differences).drop("percent"),
+        [(cause, 2, True) for cause in ("default_value", "multi_day", "other")]
+        + [(cause, 1, False) for cause in ("negative_elapsed", "rounding", "one_hour")],
+    )
+    repaired = duration_repairs(flights, airports).select("suspect", "repaired_minutes")
+    assert Counter(rows_of(repaired)) == {("elapsed_time", 420): 8, ("clocks", 420): 1}
+
+
+def test_causes_without_and_with_rollover(spark):
+    reports = [flight(), flight(800, 1000), flight(2330, 30), flight(999), flight(800, 915)]
+    flights, airports = flights_of(spark, *reports), airports_of(spark, AAA=0, BBB=0)
+    causes = mismatches.mismatch_causes(times.utc_differences(flights, airports))
+    assert_same_rows(
+        causes.drop("percent"),
+        [(False, cause, 1) for cause in ("match", "dst", "rollover", "missing", "other")]
+        + [(True, "match", 2), (True, "dst", 1), (True, "missing", 1), (True, "other", 1)],
+    )
+
+
+def test_a_routes_proposal_and_outliers(spark):
+    planned = {"sched_dep_time": 800, "sched_arr_time": 900}
+    durations = [50, 60, 62, 64, 66, 84, 500]
+    flights = flights_of(spark, *(flight(800, 900, minutes, **planned) for minutes in durations))
+    proposal = duration_proposal(flights, airports_of(spark, AAA=0, BBB=0), min_flights=7)
+    assert_same_rows(proposal, [("AAA", "BBB", day("2025-01-01"), 7, 64, 486 / 7, 478 / 7)])
+    assert [row[-3:] for row in rows_of(duration_outliers(flights, 7))] == [(500, 60, 84)]
+
+
+def test_a_routes_hour_off_periods_span_unflown_days(spark):
+    arrivals = {1: 1000, 4: 1000, 5: 900, 6: 1000, 7: 800}
+    reports = [flight(800, clock, flight_date=f"2025-03-0{n}") for n, clock in arrivals.items()]
+    found = dst_periods(flights_of(spark, *reports), airports_of(spark, AAA=0, BBB=0)).collect()
+    periods = sorted((row.first_date.day, row.last_date.day, row.shift_minutes) for row in found)
+    assert periods == [(1, 4, 60), (6, 6, 60), (7, 7, -60)]
+
+
+def test_delays_wrap_around_midnight_and_follow_the_latest_report(spark):
+    planned = {"sched_dep_time": 2350, "sched_arr_time": 50}
+    reports = [
+        flight(2350, 50, **planned),
+        flight(20, 115, **planned, reported_at="2025-01-16T09:00"),
+        flight(2340, 105, **planned, flight_number=2),
+        flight(**planned, flight_number=3, cancelled=1),
+    ]
+    [row] = rows_of(punctuality(flights_of(spark, *reports)))
+    assert row[3:] == (3, 1, 0, 2, 2, 1, 10, 20)
+
+
+def test_the_timeline_recovers_dates_across_a_change_of_clocks(spark):
+    # New York's clocks go back at 06:00 UTC on 3 November, so 1:30 comes twice.
+    planned = {"flight_date": "2024-11-02", "sched_dep_time": 2400, "sched_arr_time": 1100}
+    cases = [
+        (flight(2330, 1030, 420), ["03 04:00", "03 11:00", "03 03:30", "03 10:30"]),
+        (flight(130, 1230, 1861), ["03 04:00", "03 11:00", "03 05:30", "04 12:30"]),
+        (flight(2159, 100, None), ["03 04:00", "03 11:00", "04 02:59", "05 01:00"]),
+        (flight(2200, 999), ["03 04:00", "03 11:00", "03 02:00", None]),
+        (flight(0, diverted=1), ["03 04:00", "03 11:00", "03 04:00", None]),
+        (flight(cancelled=None), ["03 04:00", "03 11:00", None, None]),
+        (flight(0, dest="CCC"), ["03 04:00", None, "03 04:00", None]),
+    ]
+    reports = [report | planned | {"flight_number": n} for n, (report, _) in enumerate(cases)]
+    found = sorted(rows_of(flight_timeline(flights_of(spark, *reports), zoned_airports(spark))))
+    shown = [[moment and f"{moment:%d %H:%M}" for moment in row[5:]] for row in found]
+    assert shown == [expected for _, expected in cases]
