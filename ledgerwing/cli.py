@@ -21,8 +21,11 @@ from ledgerwing.plans.duration_checks import (
     review_schedules,
 )
 from ledgerwing.plans.flight_reports import merge_flight_reports
+from ledgerwing.plans.flight_study import write_flight_study
 from ledgerwing.plans.order_feed import merge_order_feed
+from ledgerwing.plans.sales_facts import load_sales_facts
 from ledgerwing.plans.schema_setup import set_up_retail_schema
+from ledgerwing.plans.timeline_load import load_flight_timeline
 from ledgerwing.plans.validated_load import load_validated_flights
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.session import build_session, size_shuffles
@@ -144,17 +147,21 @@ def _parser() -> argparse.ArgumentParser:
     command("buyer-sketches", store_buyer_sketches, stores=True)
     command("merge-flights", merge_flight_reports, stores=True)
     command("load-flights", load_validated_flights, stores=True)
+    command("load-timeline", load_flight_timeline, stores=True)
+    command("load-sales", load_sales_facts, stores=True)
 
     audit = command("audit-durations", audit_local_durations)
     reconcile = command("reconcile-durations", reconcile_utc_durations)
-    reconcile.add_argument("--histogram-output", help="new Parquet directory for the histogram")
+    reconcile.add_argument("--histogram-output", help="folder for editions of the histogram")
     for check in (audit, reconcile):
         check.add_argument("--tolerance-seconds", type=int, help="default: 60")
         check.add_argument("--strict", action="store_true", help="fail on an impossible clock")
 
-    review = command("review-schedules", review_schedules)
-    review.add_argument("--month", type=int, choices=range(1, 13), help="default: 1")
-    review.add_argument("--min-flights", type=int, help="default: 30")
+    study = command("flight-study", write_flight_study, stores=True)
+    study.add_argument("--tolerance-seconds", type=int, help="default: 60")
+    for review in (command("review-schedules", review_schedules), study):
+        review.add_argument("--month", type=int, choices=range(1, 13), help="default: 1")
+        review.add_argument("--min-flights", type=int, help="default: 30")
 
     stream = command("stream", _run_stream, stores=True)
     stream.add_argument("name", choices=STREAMS)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwing.flights import mismatches, routes, times
+from ledgerwing.plans.editions import edition_for, store_tables
 from ledgerwing.sources.schemas import FLIGHT_TABLES
 from ledgerwing.sources.tables import read_table, verify_tables
 
@@ -65,8 +66,8 @@ def reconcile_utc_durations(
     """Give the mismatch rate once clocks are corrected for time zones and for midnight.
 
     One view holds offsets and UTC clocks, and a second one on top of it adds the durations. The
-    number of flights per difference is a view too, and is stored if ``histogram_output`` names a
-    new directory. With ``strict``, a counted flight with an impossible clock fails the check.
+    number of flights per difference is a view too, and is stored as ``histogram`` in an edition of
+    ``histogram_output``, if given. With ``strict``, an impossible clock fails the check.
     """
     flights, airports = _flights_and_airports(spark, source)
     clocks = _as_view(times.utc_times(flights, airports), UTC_TIMES_VIEW)
@@ -77,7 +78,8 @@ def reconcile_utc_durations(
     )
     histogram = _as_view(mismatches.histogram(durations), UTC_HISTOGRAM_VIEW)
     if histogram_output is not None:
-        histogram.write.parquet(histogram_output)
+        edition = edition_for(spark, source, FLIGHT_TABLES, histogram_output)
+        store_tables(edition, {"histogram": lambda: histogram})
     return DurationCheck(
         summary=mismatches.mismatch_rate(durations, tolerance_seconds=tolerance_seconds),
         histogram=histogram,

@@ -11,8 +11,11 @@ from ledgerwing.plans import (
     buyer_sketches,
     duration_checks,
     flight_reports,
+    flight_study,
     order_feed,
+    sales_facts,
     schema_setup,
+    timeline_load,
     validated_load,
 )
 from ledgerwing.retail.thresholds import YEAR_END
@@ -50,6 +53,21 @@ def flights_validated_load(spark: SparkSession, folder: str) -> DataFrame:
     return validated_load.load_validated_flights(spark, folder, new_workspace(spark, "flight-load"))
 
 
+def sales_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each order line with its customer, product, promotion and revenue."""
+    return sales_facts.load_sales_facts(spark, folder, new_workspace(spark, "sales-facts"))
+
+
+def flight_timeline_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each flight with full UTC timestamps for its scheduled and actual times."""
+    return timeline_load.load_flight_timeline(spark, folder, new_workspace(spark, "timeline"))
+
+
+def flight_study_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the twenty answers of the flight-duration study and count each one's rows."""
+    return flight_study.write_flight_study(spark, folder, new_workspace(spark, "flight-study"))
+
+
 def flight_duration_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Give the rate, bias and spread of gaps between local and reported durations."""
     return duration_checks.audit_local_durations(spark, folder).summary

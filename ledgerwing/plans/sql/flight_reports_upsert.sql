@@ -1,11 +1 @@
-SELECT * FROM flights
-WHERE flight_date IS NOT NULL AND airline IS NOT NULL
-  AND flight_number IS NOT NULL AND origin IS NOT NULL
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY flight_date, airline, flight_number, origin
-    ORDER BY reported_at DESC, dest DESC NULLS LAST,
-             sched_dep_time DESC NULLS LAST, sched_arr_time DESC NULLS LAST,
-             dep_time DESC NULLS LAST, arr_time DESC NULLS LAST,
-             actual_elapsed_time DESC NULLS LAST,
-             cancelled DESC NULLS LAST, diverted DESC NULLS LAST
-)
+SELECT * EXCLUDE (dep_time_f, arr_time_f, sched_dep_f, sched_arr_f) FROM current_flights

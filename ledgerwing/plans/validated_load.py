@@ -1,16 +1,13 @@
 """Splitting raw flight reports into those fit for duration checks and a quarantine."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.flights import times
 from ledgerwing.functions.dates import month_start
-from ledgerwing.sources.files import Location
-from ledgerwing.sources.outputs import finish_edition, open_edition, publish, run_together
+from ledgerwing.plans.editions import edition_for, store_tables
 from ledgerwing.sources.schemas import FLIGHT_TABLES
-from ledgerwing.sources.tables import read_table, table_path, verify_tables
+from ledgerwing.sources.tables import read_table, table_path
 
 ACCEPTED = "accepted"
 
@@ -47,22 +44,18 @@ def load_validated_flights(spark: SparkSession, source: str, target: str) -> Dat
     The result counts the stored rows per month and outcome. A rerun writes only what its
     edition lacks; changed source files start a new edition.
     """
-    verify_tables(spark, source, FLIGHT_TABLES)
-    inputs = [table_path(source, name) for name in FLIGHT_TABLES]
-    edition = open_edition(Location(spark, target), inputs)
+    edition = edition_for(spark, source, FLIGHT_TABLES, target)
     judged = with_outcome(*(read_table(spark, source, name) for name in FLIGHT_TABLES))
     is_accepted = F.col("outcome") == ACCEPTED
     outputs = {
-        table_path(edition.path, "flights"): judged.where(is_accepted).drop("outcome"),
-        table_path(edition.path, "quarantine"): judged.where(~is_accepted),
+        "flights": lambda: judged.where(is_accepted).drop("outcome"),
+        "quarantine": lambda: judged.where(~is_accepted),
     }
-    run_together(
-        spark, [partial(publish, rows, Location(spark, path)) for path, rows in outputs.items()]
-    )
-    finish_edition(edition)
+    store_tables(edition, outputs)
 
     # Accepted rows are stored without an outcome, so they read back with a null one.
-    stored = spark.read.schema("flight_date date, outcome string").parquet(*outputs)
+    paths = [table_path(edition.path, name) for name in outputs]
+    stored = spark.read.schema("flight_date date, outcome string").parquet(*paths)
     return (
         stored.fillna(ACCEPTED, "outcome")
         .groupBy(month_start("flight_date").alias("month"), "outcome")

@@ -1,8 +1,6 @@
 """Comparing query results with DuckDB and with each other."""
 
-import contextlib
 import datetime as dt
-import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -37,9 +35,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:

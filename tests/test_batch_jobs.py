@@ -11,11 +11,15 @@ from ledgerwing.flights.queries import utc_mismatch_without_rollover
 from ledgerwing.plans import duration_checks
 from ledgerwing.plans.business_report import write_business_report
 from ledgerwing.plans.flight_reports import FlightLog, merge_flight_reports
+from ledgerwing.plans.flight_study import write_flight_study
 from ledgerwing.plans.order_feed import OrderBook, merge_order_feed
+from ledgerwing.plans.sales_facts import load_sales_facts
 from ledgerwing.plans.schema_setup import set_up_retail_schema, store_bucketed_schema
+from ledgerwing.plans.timeline_load import load_flight_timeline
 from ledgerwing.plans.validated_load import load_validated_flights
 from ledgerwing.quality.queries import foreign_key_audit, primary_key_audit
-from ledgerwing.retail.promotions import promotion_revenue
+from ledgerwing.retail.promotions import incremental_revenue, promotion_orders, promotion_revenue
+from ledgerwing.retail.shop import Shop
 from ledgerwing.retail.thresholds import YEAR_END
 from ledgerwing.sources.outputs import current_edition
 from ledgerwing.sources.schemas import RETAIL_TABLES, SCHEMAS
@@ -23,7 +27,7 @@ from ledgerwing.sources.tables import read_as_stored, read_table
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_rows
 from tests.odd_rows import odd_tables
 from tests.stops import stopping_before
-from tests.tables import flight, frame, write_tables
+from tests.tables import flight, frame, rows_in_last_commit, write_tables
 
 
 def data_files(folder) -> set[Path]:
@@ -66,12 +70,13 @@ def test_strict_audits_fail_only_on_an_offender(spark, odd_folder, empty_folder,
 
 
 def test_report_stores_each_answer_once_despite_a_stop(spark, odd_folder, tmp_path):
-    def run():
-        return write_business_report(spark, odd_folder, str(tmp_path), report_date=YEAR_END)
+    def run(report_date=YEAR_END):
+        return write_business_report(spark, odd_folder, str(tmp_path), report_date=report_date)
 
     with stopping_before("top_products.parquet"):
         run()
-    summary = rows_of(run())
+    # On a later day and without a date, the stopped report is completed as of its own.
+    summary = rows_of(run(None))
     files = data_files(tmp_path)
     assert rows_of(run()) == summary and data_files(tmp_path) == files
 
@@ -82,6 +87,64 @@ def test_report_stores_each_answer_once_despite_a_stop(spark, odd_folder, tmp_pa
         assert len(assert_matches_sql(stored, answer, odd_folder)) == n_rows
 
 
+def test_answers_from_stored_joins_read_no_line_again(spark, odd_folder):
+    shop = Shop.from_folder(spark, odd_folder).with_stored_joins()
+    for answer in (promotion_orders, promotion_revenue, incremental_revenue):
+        assert not [file for file in answer(shop).inputFiles() if "order" in Path(file).name]
+
+
+def test_the_flight_study_stores_each_answer_once_despite_a_stop(spark, odd_folder, tmp_path):
+    with stopping_before("typed_flights.parquet"):
+        write_flight_study(spark, odd_folder, str(tmp_path))
+    summary = rows_of(write_flight_study(spark, odd_folder, str(tmp_path)))
+    assert len(summary) == 20
+    for answer, _, n_rows in summary:
+        assert len(list(tmp_path.rglob(f"{answer}.parquet"))) == 1
+        stored = read_as_stored(spark, current_edition(spark, str(tmp_path)), answer)
+        assert len(assert_matches_sql(stored, answer, odd_folder)) == n_rows
+
+
+@pytest.mark.parametrize(
+    "load, accepted, rejected",
+    [
+        (load_sales_facts, "purchases", "order_items ANTI JOIN purchases USING (order_item_id)"),
+        (
+            load_flight_timeline,
+            "current_flights",
+            "flights WHERE flight_date || airline || flight_number || origin IS NULL",
+        ),
+    ],
+)
+def test_a_stopped_load_doubles_no_row(spark, odd_folder, tmp_path, load, accepted, rejected):
+    with stopping_before("quarantine.parquet"):
+        load(spark, odd_folder, str(tmp_path))
+    stored = load(spark, odd_folder, str(tmp_path))
+    quarantine = read_as_stored(spark, current_edition(spark, str(tmp_path)), "quarantine")
+    for table, expected in ((stored, accepted), (quarantine, rejected)):
+        assert [(table.count(),)] == sql_rows(odd_folder, f"SELECT count(*) FROM {expected}")
+
+
+def test_a_small_load_writes_only_the_rows_that_it_changes(spark, sample_folder, tmp_path):
+    book = OrderBook(spark, str(tmp_path / "book"))
+    book.start_from(read_table(spark, sample_folder, "shop_orders"))
+    correction = frame(spark, "order_feed", [(5, None, None, 1, "2026-01-01")])
+    for expected in (1, 0):
+        book.merge(correction, read_table(spark, sample_folder, "customers"))
+        assert rows_in_last_commit(book.orders) == expected
+
+    log = FlightLog(spark, str(tmp_path / "log"))
+    log.merge(read_table(spark, sample_folder, "flights"))
+    log.merge(frame(spark, "flights", [flight()]))
+    assert rows_in_last_commit(log.reports) == 1
+
+
+def test_the_stored_histogram_survives_a_rerun(spark, odd_folder, tmp_path):
+    for _ in range(2):
+        duration_checks.reconcile_utc_durations(spark, odd_folder, histogram_output=str(tmp_path))
+    stored = read_as_stored(spark, current_edition(spark, str(tmp_path)), "histogram")
+    assert_matches_sql(stored, "utc_diff_histogram", odd_folder)
+
+
 def test_order_feed_may_come_in_any_loads_and_again(spark, odd_folder, tmp_path):
     feed, customers = odd_tables()["order_feed"], read_table(spark, odd_folder, "customers")
     for load in (feed[150:], feed[:70], feed[60:160]):

@@ -1,8 +1,11 @@
 """Every named query on sample, odd and empty tables: its rows, their order and its plan."""
 
+from pathlib import Path
+
 import pytest
 
 from ledgerwing.catalog import equivalent_sql, named_queries
+from ledgerwing.sources import scratch
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
 QUERIES = named_queries()
@@ -39,6 +42,30 @@ ORDERINGS = {
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("columns.txt").read_text().splitlines()
+)
+
+
+@pytest.fixture
+def run_query(spark, monkeypatch):
+    """Run a query, and check its columns and the plans of its result and of every stored step."""
+    plans, write = [], scratch._write_to_new_folder
+
+    def recording(rows, purpose):
+        plans.append(plan_of(rows))
+        return write(rows, purpose)
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        planned = " ".join([*plans, plan_of(result)])
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in planned]
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        return result
+
+    monkeypatch.setattr(scratch, "_write_to_new_folder", recording)
+    return run
+
 
 def assert_in_order(rows, columns, ordering):
     expected = list(rows)
@@ -54,21 +81,21 @@ def test_every_sql_file_belongs_to_a_query():
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(run_query, request, name, tables):
     folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    plan = plan_of(result)
+    result = run_query(name, folder)
     rows = assert_matches_sql(result, name, folder)
     assert rows or tables != "sample_folder"
     assert_in_order(rows, result.columns, ORDERINGS.get(name, []))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_accepts_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
+def test_query_without_sql_accepts_empty_tables(run_query, empty_folder, name):
+    result = run_query(name, empty_folder)
     if name == "retail_business_report":
         assert rows_of(result.where("n_rows > 0")) == [("order_value_summary", 8, 1)]
+    elif name == "flight_study_report":
+        assert result.count() == 20
     elif name == "approx_column_profile":
         assert set(rows_of(result.select("n_rows"))) == {(0,)}
     else:
