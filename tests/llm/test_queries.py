@@ -70,7 +70,9 @@ def test_each_stage_acts_on_planted_documents_among_odd_ones(spark, sample_folde
     good = [texts[key] for key, mark in by_id(sample_folder, "labels", "quality").items() if mark]
     one, two, three = [" ".join(text.split(" ")[::-1]) for text in good if len(text) > 2000][:3]
     planted = [one, f"{one} more", f"{two}~{one[:600]}", three.replace(" ", "### ")]
-    rows = [*enumerate([*planted, *odd_texts()], -100), (-100, one), (None, three)]
+    # Their source is so small that the mix draws all of it twice.
+    rows = [(key, text, "planted") for key, text in [*enumerate(planted, -100), (-100, one)]]
+    rows += [*enumerate(odd_texts(), -50), (None, three)]
     docs = read_as_stored(spark, sample_folder, "documents")
     docs, seen = docs.union(documents(spark, rows).select(docs.columns)), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
