@@ -93,8 +93,8 @@ def _season_clocks(
     offsets = materialize(completed_airports(flights, airports), "completed-airports")
     steps = materialize(_daily_steps(flights, offsets), "daily-steps")
     changes = _pick_change_dates(_change_windows(steps).collect(), min_evidence)
-    season = sum(((F.col("flight_date") >= day).cast("int") for day in changes), F.lit(0))
-    steps = steps.withColumn("season", season)
+    passed = F.filter(F.lit(changes).cast("array<date>"), lambda day: day <= F.col("flight_date"))
+    steps = steps.withColumn("season", F.size(passed))
     seasons = steps.groupBy("season").agg(
         F.min("flight_date").alias("first_date"), F.max("flight_date").alias("last_date")
     )
