@@ -46,9 +46,13 @@ class Baskets:
         return materialize(sizes.where(F.col("size") > self._small_basket), "large-sizes")
 
     @cached_property
-    def _small(self) -> DataFrame:
+    def _arrays(self) -> DataFrame:
         rows = self._rows.join(broadcast_if_small(self._large_sizes), "basket", "left_anti")
-        return materialize(_as_arrays(rows), "baskets")
+        return _as_arrays(rows)
+
+    @cached_property
+    def _small(self) -> DataFrame:
+        return materialize(self._arrays, "baskets")
 
     @cached_property
     def _large(self) -> DataFrame:
@@ -63,23 +67,23 @@ class Baskets:
         """Pairs ``a < b`` that share ``n_baskets >= min_support``, with each item's own support."""
         return self._count_pairs(self._set_aside(min_support), min_support)
 
-    def top_pairs(self, k: int) -> DataFrame:
+    def top_pairs(self, k: int, runners_up: int = 1000) -> DataFrame:
         """The ``k`` pairs ``a < b`` that share the most baskets; ties go to the smaller items.
 
-        The pairs among the most common items are counted first. They are the answer if the last of
-        them is in more baskets than any other item, and otherwise a bound for the full search.
+        Pairs are counted in the small baskets first. If the large ones cannot lift any pair from
+        behind the ``runners_up`` into the best ``k``, they are only probed for these few pairs.
+        Otherwise the count in ``k``-th place is a bound for the full search. Both ways are exact.
         """
-        supports = self._rows.groupBy("item").agg(F.count("*").alias("support"))
-        leaders = supports.orderBy(F.desc("support")).take(self._small_basket + 1)
-        common, others = leaders[: self._small_basket], leaders[self._small_basket :]
-        arrays = _as_arrays(self._rows.where(F.col("item").isin([row.item for row in common])))
-        best = _best(_add_up(_once_each(_expand(arrays))), k).toArrow()
-        reached = best["n_baskets"][-1].as_py() if 0 < k == len(best) else 0
-        if all(row.support < reached for row in others):
-            return _best(self._rows.sparkSession.createDataFrame(best), k)
-        if reached < 2:
-            in_small = _best(_add_up(_once_each(_expand(self._small))), k).collect()
-            reached = in_small[-1].n_baskets if 0 < k == len(in_small) else 0
+        n_listed = k + runners_up
+        listed = _best(_add_up(_once_each(_expand(self._arrays))), n_listed).toArrow()
+        counts = listed["n_baskets"].to_pylist()
+        reached = counts[k - 1] if 0 < k <= len(counts) else 0
+        best_unlisted = counts[-1] if 0 < n_listed == len(counts) else 0
+        gain = self._most_large_baskets_shared()
+        if best_unlisted + gain < reached:
+            hopeful = self._rows.sparkSession.createDataFrame(listed)
+            hopeful = hopeful.where(F.col("n_baskets") + gain >= reached)
+            return _best(_add_up(hopeful.unionByName(_once_each(self._in_large(hopeful)))), k)
         pairs = self.frequent_pairs(max(reached, 2)).select("a", "b", "n_baskets")
         if reached < 2:
             # Pairs seen once may be needed to fill the list. They tie, so only the smallest can
@@ -122,6 +126,17 @@ class Baskets:
             occurrences = join_summary(grown, frequent, members, "left_semi")
         return union_all(found)
 
+    def _most_large_baskets_shared(self) -> int:
+        """A bound for any pair: the large baskets of the item that is in the second most."""
+        leaders = self._large.groupBy("item").count().orderBy(F.desc("count")).take(2)
+        return leaders[1]["count"] if len(leaders) == 2 else 0
+
+    def _in_large(self, few_pairs: DataFrame) -> DataFrame:
+        """The occurrences in large baskets of pairs whose number the caller has bounded."""
+        rows = self._large.select("basket", "item")
+        with_first = rows.toDF("basket", "a").join(F.broadcast(few_pairs.select("a", "b")), "a")
+        return with_first.join(rows.toDF("basket", "b"), ["basket", "b"], "left_semi")
+
     def _set_aside(self, min_support: int) -> DataFrame:
         """The rows of large baskets, marked ``aside`` in each item's largest ones."""
         if min_support < 2:

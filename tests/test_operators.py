@@ -99,6 +99,16 @@ def test_top_pairs(spark, baskets):
     assert rows_of(found) == [(*pair, count) for pair, count in ranked[:6]]
 
 
+@pytest.mark.parametrize("runners_up", [0, 1, 10])
+@pytest.mark.parametrize("n_large", [0, 4, 9])
+def test_top_pairs_that_large_baskets_lift_from_behind(spark, runners_up, n_large):
+    small = [{1, 2}] * 8 + [{3, 4}] * 7 + [{5, 6}] * 5 + [{7, 8}]
+    baskets = dict(enumerate(small + [{5, 6, 20, 21, 22}] * n_large))
+    ranked = sorted(subset_counts(baskets, 2).items(), key=lambda pair: (-pair[1], pair[0]))
+    found = Baskets(as_rows(spark, baskets), small_basket=4).top_pairs(2, runners_up)
+    assert rows_of(found) == [(*pair, count) for pair, count in ranked[:2]]
+
+
 def test_a_huge_basket_is_counted_without_being_paired_up(spark):
     # Every item is frequent, so pairing up basket -1 would take five billion rows.
     items = spark.range(100_000).select(F.col("id").alias("item"))
