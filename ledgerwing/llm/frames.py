@@ -51,13 +51,18 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def has_repeated_ids(documents: DataFrame) -> bool:
+    """Whether two rows share a ``doc_id`` or both lack one. No other column is read."""
+    return not documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+
+
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, keep the first by text, null last. Rows without id stay.
 
     The ids are checked on their own first, so a table with unique ids is not shuffled.
     """
     identified = documents.where(F.col("doc_id").isNotNull())
-    if identified.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    if not has_repeated_ids(identified):
         return documents
     place = unused_name(documents, "_place")
     by_content = Window.partitionBy("doc_id").orderBy(

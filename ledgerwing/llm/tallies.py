@@ -25,7 +25,8 @@ from ledgerwing.llm.arrays import (
     parcels,
     reduce_lists,
 )
-from ledgerwing.llm.frames import total_bytes
+from ledgerwing.llm.frames import checkpoint, has_repeated_ids, total_bytes
+from ledgerwing.operators.joins import join_summary
 
 BYTES_PER_SHARD = 16_000_000
 
@@ -63,7 +64,18 @@ def sum_over_tokens(documents: DataFrame, tokens: Tokens, table: DataFrame) -> D
     """For each row: ``doc_id``, ``n_tokens`` and the sum of each value column over its tokens.
 
     ``table`` has one row for every ``token`` of the texts, followed by long or double values.
+    Equal rows would crowd one shard, so where ids repeat, each different text is summed once and
+    its rows look the result up by digest.
     """
+    if not has_repeated_ids(documents):
+        return _sum_in_shards(documents, tokens, table)
+    rows = documents.select("doc_id", _text()).withColumn("digest", F.sha2("text", 256))
+    texts = checkpoint(rows.select(F.col("digest").alias("doc_id"), "text").distinct(), "texts")
+    sums = _sum_in_shards(texts, tokens, table).withColumnRenamed("doc_id", "digest")
+    return join_summary(rows.drop("text"), sums, "digest").drop("digest")
+
+
+def _sum_in_shards(documents: DataFrame, tokens: Tokens, table: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     by_size = math.ceil(total_bytes(documents, "text") / BYTES_PER_SHARD)
     n_shards = max(by_size, spark.sparkContext.defaultParallelism)
