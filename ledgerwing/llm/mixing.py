@@ -47,6 +47,12 @@ class Recipe:
     shard_words: int = 2_000_000
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.max_epochs, self.block_words, self.shard_words) < 1:
+            raise ValueError("max_epochs, block_words and shard_words must be at least 1")
+        if min(self.volume, self.seed) < 0:
+            raise ValueError("volume and seed must not be negative")
+
     def weights_of(self, sources: Sequence[str | None]) -> list[float]:
         if isinstance(self.weights, Mapping):
             return [self.weights.get(source, 0) for source in sources]

@@ -42,6 +42,8 @@ class Similarity:
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingles need a word, and percent must lie in 1..100")
+        if self.bins_per_band < 1 or not 0 < self.miss_probability < 1:
+            raise ValueError("bands need a bin, and miss_probability must lie between 0 and 1")
 
     @property
     def bands(self) -> int:
