@@ -10,6 +10,7 @@ from ledgerwing.functions.decimals import MONEY_TOTAL, money_or_zero, money_sum,
 from ledgerwing.operators.joins import (
     SLOTS,
     broadcast_if_small,
+    group_after_join,
     is_small,
     join_periods,
     join_summary,
@@ -67,13 +68,18 @@ def top_promotion_spenders(
 
 def promotion_spend_per_order(shop: Shop) -> DataFrame:
     """Each customer's list revenue under promotions: per match, per line and per promoted order."""
+    per_order = group_after_join(
+        _promoted_purchases(shop),
+        ["customer_id", "order_id"],
+        money_sum(list_revenue() * F.col("n_active")).alias("spent"),
+        money_sum(list_revenue()).alias("spent_once"),
+    )
     return (
-        _promoted_purchases(shop)
-        .groupBy("customer_id")
+        per_order.groupBy("customer_id")
         .agg(
-            money_sum(list_revenue() * F.col("n_active")).alias("total_spent"),
-            money_sum(list_revenue()).alias("spent_once"),
-            F.count_distinct("order_id").alias("num_promoted_orders"),
+            money_sum(F.col("spent")).alias("total_spent"),
+            money_sum(F.col("spent_once")).alias("spent_once"),
+            F.count("*").alias("num_promoted_orders"),
         )
         .withColumn("spend_per_order", ratio(F.col("total_spent"), F.col("num_promoted_orders")))
     )
