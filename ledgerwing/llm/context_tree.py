@@ -82,9 +82,11 @@ def context_tree_scores(documents: DataFrame, is_training: Column, depth: int =
         .toArrow()
     )
     costs = subtrees.applyInArrow(
-        lambda table: _log_probabilities(table, depth, crown), "token long, score double"
+        lambda table: _log_probabilities(table, depth, crown),
+        "token long, count long, score double",
     )
-    return sum_over_tokens(documents, grams, checkpoint(costs, "gram-scores")).select(
+    costs = checkpoint(costs, "gram-scores")
+    return sum_over_tokens(documents, grams, costs, frequency="count").select(
         "doc_id",
         (F.col("n_tokens") - 1).alias("n_bytes"),
         "score",
@@ -182,4 +184,4 @@ def _log_probabilities(
             above = np.searchsorted(keys, nodes.keys >> 8 * height)
             probabilities = level.mix(above[node], bits, probabilities)
         scores += np.log10(probabilities)
-    return pa.table({"token": table["token"], "score": scores})
+    return pa.table({"token": table["token"], "count": table["count"], "score": scores})

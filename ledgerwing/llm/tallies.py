@@ -1,12 +1,14 @@
 """Count the tokens of a corpus, and add up a table's values over the tokens of each document.
 
-The table may grow with the corpus, so it is never broadcast. Nor are tokens joined to it one by
-one: each shard of documents asks once for each token it holds. A word that fills a third of the
-corpus thus costs one request per shard, like any other.
+The table may grow with the corpus, so only a bounded number of its commonest tokens is broadcast.
+Those are summed where the texts are read, and just the rare rest is shuffled and joined.
+
+Where that rest would be large, tokens are not joined one by one: each shard of documents asks once
+for each token it holds.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgerwing.llm.arrays import (
     Values,
@@ -29,8 +31,12 @@ from ledgerwing.llm.frames import checkpoint, has_repeated_ids, total_bytes
 from ledgerwing.operators.joins import join_summary
 
 BYTES_PER_SHARD = 16_000_000
+MOST_COMMON_TOKENS = 600_000
 
 _BYTES_AT_ONCE = 3_000_000
+_COUNTS_AT_ONCE = 1_000_000
+_LONGEST_COMMON_TOKEN = 32
+_LEAST_COMMON_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -56,25 +62,120 @@ def count_tokens(documents: DataFrame, tokens: Tokens, is_counted: Column) -> Da
                 yield pa.record_batch({"token": coded.dictionary, "count": counts})
 
     rows = documents.select(_text(), is_counted.eqNullSafe(True).alias("counted"))
-    partial = rows.mapInArrow(count, f"token {tokens.spark_type}, count long")
+    partial = rows.mapInArrow(
+        lambda batches: _combine(count(batches)), f"token {tokens.spark_type}, count long"
+    )
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def sum_over_tokens(documents: DataFrame, tokens: Tokens, table: DataFrame) -> DataFrame:
+def sum_over_tokens(
+    documents: DataFrame, tokens: Tokens, table: DataFrame, frequency: str | None = None
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens`` and the sum of each value column over its tokens.
 
     ``table`` has one row for every ``token`` of the texts, followed by long or double values.
-    Equal rows would crowd one shard, so where ids repeat, each different text is summed once and
-    its rows look the result up by digest.
+    ``frequency`` names a further column, not summed, of counts that tell which tokens are common.
+    It only affects speed; without it the texts are shuffled into shards.
+
+    Where ids repeat, each different text is summed once and its rows look the result up by digest.
     """
+    common = None
+    if frequency:
+        common, table = _common_entries(table, frequency), table.drop(frequency)
+
+    def sum_by_id(texts: DataFrame) -> DataFrame:
+        if common is None:
+            return _sum_in_shards(texts, tokens, table)
+        return _sum_in_place(texts, tokens, table, common)
+
     if not has_repeated_ids(documents):
-        return _sum_in_shards(documents, tokens, table)
+        return sum_by_id(documents)
     rows = documents.select("doc_id", _text()).withColumn("digest", F.sha2("text", 256))
     texts = checkpoint(rows.select(F.col("digest").alias("doc_id"), "text").distinct(), "texts")
-    sums = _sum_in_shards(texts, tokens, table).withColumnRenamed("doc_id", "digest")
+    sums = sum_by_id(texts).withColumnRenamed("doc_id", "digest")
     return join_summary(rows.drop("text"), sums, "digest").drop("digest")
 
 
+def _combine(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal tokens, about ``_COUNTS_AT_ONCE`` rows at a time."""
+
+    def added_up(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        coded = pc.dictionary_encode(table["token"].combine_chunks())
+        totals = np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(totals, coded.indices.to_numpy(), table["count"].to_numpy())
+        return pa.record_batch({"token": coded.dictionary, "count": totals})
+
+    waiting = []
+    for batch in counts:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _COUNTS_AT_ONCE:
+            yield added_up(waiting)
+            waiting = []
+    if waiting:
+        yield added_up(waiting)
+
+
+def _common_entries(table: DataFrame, frequency: str) -> pa.Table | None:
+    """The rows of at most ``MOST_COMMON_TOKENS`` tokens, if these make up most of the texts."""
+    is_short = F.octet_length(F.col("token").cast("string")) <= _LONGEST_COMMON_TOKEN
+    band = F.when(is_short, F.floor(8 * F.log2(F.col(frequency) + 1)))
+    bands = table.groupBy(band).agg(F.count("*"), F.sum(frequency)).collect()
+    lowest, n_entries, covered = None, 0, 0
+    for number, size, occurrences in sorted((b for b in bands if b[0] is not None), reverse=True):
+        if (n_entries := n_entries + size) > MOST_COMMON_TOKENS:
+            break
+        lowest, covered = number, covered + occurrences
+    if covered <= _LEAST_COMMON_SHARE * sum(occurrences for *_, occurrences in bands):
+        return None
+    return table.where(band >= lowest).drop(frequency).toArrow().combine_chunks()
+
+
+def _sum_in_place(
+    documents: DataFrame, tokens: Tokens, table: DataFrame, common: pa.Table
+) -> DataFrame:
+    """Sum the ``common`` tokens without moving the texts, and add the others through a join."""
+    values = table.columns[1:]
+    shared = documents.sparkSession.sparkContext.broadcast(common)
+
+    def add_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        entries, parts = shared.value, []
+        for rows in bounded_slices(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
+            found, offsets = tokens.cut(batch["text"][rows])
+            parts.append((batch["doc_id"][rows], pc.dictionary_encode(found), offsets))
+        # Every lookup hashes all entries anew, so the parts share one. Place -1 holds a zero.
+        wanted = pa.chunked_array([coded.dictionary for _, coded, _ in parts])
+        places = pc.index_in(wanted, entries["token"]).fill_null(-1).to_numpy()
+        columns = {name: np.append(entries[name].to_numpy(), 0) for name in values}
+        for ids, coded, offsets in parts:
+            own, places = np.split(places, [len(coded.dictionary)])
+            numbers = coded.indices.to_numpy().astype(np.intp)
+            sums = {
+                name: reduce_lists(np.add, column[own].take(numbers), offsets)
+                for name, column in columns.items()
+            }
+            missed = np.flatnonzero((own < 0).take(numbers))
+            rare = lists(coded.dictionary.take(numbers[missed]), np.searchsorted(missed, offsets))
+            lengths = np.diff(offsets)
+            yield pa.record_batch({"doc_id": ids, "n_tokens": lengths, **sums, "rare": rare})
+
+    def add_up_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in bounded_slices(byte_lengths(batch["text"]), BYTES_PER_SHARD):
+                yield from add_up(batch[rows])
+
+    schema = _sums_schema(documents, table).add("rare", ArrayType(table.schema["token"].dataType))
+    begun = checkpoint(documents.select("doc_id", _text()).mapInArrow(add_up_all, schema), "sums")
+    rest = begun.select("doc_id", F.explode("rare").alias("token"))
+    rest = rest.join(table.hint("merge"), "token").drop("token")
+    return (
+        begun.drop("rare")
+        .unionByName(rest, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in ["n_tokens", *values]))
+    )
+
+
 def _sum_in_shards(documents: DataFrame, tokens: Tokens, table: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     by_size = math.ceil(total_bytes(documents, "text") / BYTES_PER_SHARD)
@@ -122,10 +223,14 @@ def _sum_in_shards(documents: DataFrame, tokens: Tokens, table: DataFrame) -> Da
         .cogroup(table.mapInArrow(deal, f"part long, {as_lists}").groupBy("part"))
         .applyInArrow(answer, f"asker long, {as_lists}")
     )
-    head = StructType().add("doc_id", documents.schema["doc_id"].dataType).add("n_tokens", "long")
-    result = StructType([*head, *table.schema[1:]])
+    result = _sums_schema(documents, table)
     return shards.cogroup(answers.groupBy("asker")).applyInArrow(add_up, result)
 
 
+def _sums_schema(documents: DataFrame, table: DataFrame) -> StructType:
+    head = StructType().add("doc_id", documents.schema["doc_id"].dataType).add("n_tokens", "long")
+    return StructType([*head, *table.schema[1:]])
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")

@@ -26,12 +26,12 @@ def unigram_scores(documents: DataFrame, is_training: Column) -> DataFrame:
     train_tokens = (n_words or 0) + n_ends
     denominator = train_tokens + n_different + end_is_known + 1
 
-    table = counts.select(
-        "token", (count > 0).cast("long").alias("known"), F.log10(count + 1).alias("log_count")
+    table = counts.withColumns(
+        {"known": (count > 0).cast("long"), "log_count": F.log10(count + 1)}
     )
     n_tokens = F.col("n_tokens") + 1
     numerators = F.col("log_count") + F.log10(F.lit(n_ends + 1))
-    return sum_over_tokens(documents, WORDS, table).select(
+    return sum_over_tokens(documents, WORDS, table, frequency="count").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known") + end_is_known).alias("n_known"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwing.llm import context_tree
 from ledgerwing.llm.context_tree import BOUNDARY, context_tree_scores
 from ledgerwing.llm.unigram import unigram_scores
+from tests.compare import plan_of
 from tests.llm.corpus import documents, lower_ascii, odd_texts, prose, words_of
 
 
@@ -87,3 +88,9 @@ def test_nothing_to_learn_from(spark):
     assert row.bits_per_byte == pytest.approx(8)
     assert context_tree_scores(documents(spark, []), F.lit(True)).collect() == []
     assert unigram_scores(documents(spark, []), F.lit(True)).collect() == []
+
+
+@pytest.mark.parametrize("scores", [unigram_scores, context_tree_scores])
+def test_prose_is_scored_without_shuffling_its_texts(spark, scores):
+    given = documents(spark, [(key, prose(key, 50)) for key in range(10)])
+    assert "text#" not in plan_of(scores(given, F.lit(True)))

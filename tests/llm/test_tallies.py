@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwing.llm import tallies
 from ledgerwing.llm.arrays import hash_strings, split_words
 from ledgerwing.llm.tallies import Tokens, count_tokens, sum_over_tokens
+from tests.compare import plan_of
 from tests.llm.corpus import documents, prose, words_of
 
 WORDS = Tokens(split_words, hash_strings, "string")
@@ -28,3 +30,19 @@ def test_a_much_repeated_row_is_summed_once_and_returned_every_time(spark, hot_i
     expected = [(key, len(words_of(t)), sum(map(counts.get, words_of(t)))) for key, t in rows]
     assert found.columns == ["doc_id", "n_tokens", "count"]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+@pytest.mark.parametrize("most_common, moves_texts", [(1, True), (2, False), (1000, False)])
+def test_rare_tokens_count_however_few_are_broadcast(spark, monkeypatch, most_common, moves_texts):
+    monkeypatch.setattr(tallies, "MOST_COMMON_TOKENS", most_common)
+    monkeypatch.setattr(tallies, "_BYTES_AT_ONCE", 300)
+    rows = [(key, "the of the " * 20 + f"own{key} pair{key // 2}") for key in range(40)]
+    rows += [(None, "the " + "long" * 50), (40, None), (41, ""), (42, "only rare rare")]
+    given = documents(spark, rows)
+    table = count_tokens(given, WORDS, F.lit(True)).withColumn("weight", F.col("count"))
+    found = sum_over_tokens(given, WORDS, table, frequency="count")
+
+    counts = Counter(word for _, text in rows for word in words_of(text))
+    expected = [(key, len(words_of(t)), sum(map(counts.get, words_of(t)))) for key, t in rows]
+    assert ("FlatMapCoGroups" in plan_of(found)) == moves_texts
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
