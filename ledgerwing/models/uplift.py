@@ -32,24 +32,31 @@ def promotion_uplift(shop: Shop) -> DataFrame:
     pieces = materialize(coverage(shop.promotions, "product_id"), "promoted-pieces")
     sales = materialize(_daily_sales(shop, pieces), "daily-net-sales")
     plain = sales.where(F.col("n_active").isNull())
-    promoted_days = _promoted_days(pieces, sales)
-    index = materialize(_demand_index(plain, promoted_days), "demand-index")
-    exposed_days = promoted_days.join(broadcast_if_small(index), "order_date")
-    baselines = _baselines(plain, exposed_days, index.agg(F.sum("demand")).scalar())
-
+    index = materialize(_demand_index(plain, pieces), "demand-index")
+    exposure = materialize(_exposure(pieces, index), "promoted-demand")
+    baselines = _baselines(plain, exposure, index.agg(F.sum("demand")).scalar())
+
+    earned = (
+        sales.where(F.col("n_active").isNotNull())
+        .join(F.broadcast(index), "order_date", "left_semi")
+        .select(*_PRODUCT_DAY, "n_active", "revenue")
+    )
+    # A piece lies wholly within or outside a promotion, so its first day stands for it.
+    measured = exposure.withColumnRenamed("start_date", "order_date")
+    measured = measured.unionByName(earned, allowMissingColumns=True).repartition("product_id")
+    measured = materialize(measured.sortWithinPartitions(_PRODUCT_DAY), "promoted-sales")
     share = 1 / F.col("n_active")
-    days = exposed_days.join(sales.select(*_PRODUCT_DAY, "revenue"), _PRODUCT_DAY, "left")
     promotions = well_formed(shop.promotions)
     periods = (
-        during(days, promotions.select(_PERIOD).distinct())
+        during(measured, promotions.select(_PERIOD).distinct())
         .groupBy(_PERIOD)
         .agg(
-            F.count("*").alias("observed_days"),
+            F.sum("observed_days").alias("observed_days"),
             F.sum(F.zeroifnull("revenue") * share).alias("revenue"),
             F.sum(F.col("demand") * share).alias("demand"),
             F.sum(F.col("demand") * share * share).alias("noise_demand"),
         )
-        .join(baselines, "product_id", "left")
+        .join(baselines.hint("merge"), "product_id", "left")
     )
 
     scale = F.try_divide("demand", "plain_demand")
@@ -77,46 +84,58 @@ def _daily_sales(shop: Shop, pieces: DataFrame) -> DataFrame:
             F.sum(revenue).alias("revenue"),
             F.sum(revenue * revenue).alias("squares"),
         )
-        .join(shop.products.select("product_id"), "product_id")
+        .join(shop.products.select("product_id").hint("merge"), "product_id")
     )
     return during(daily, pieces, "left").drop("start_date", "end_date")
 
 
-def _promoted_days(pieces: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per product and promoted day within the span of all sales."""
-    first_sale, last_sale = sales.agg(F.min("order_date"), F.max("order_date")).first()
-    first = F.greatest("start_date", F.lit(first_sale))
-    last = F.least("end_date", F.lit(last_sale))
-    return pieces.where(F.lit(first_sale).isNotNull() & (first <= last)).select(
-        "product_id", F.explode(F.sequence(first, last)).alias("order_date"), "n_active"
+def _promoted_days(pieces: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per piece and ``order_date`` within the span of the calendar.
+
+    Spark takes these many rows to be as small as the pieces, and in a join would broadcast them.
+    """
+    first_day, last_day = calendar.agg(F.min("order_date"), F.max("order_date")).first()
+    first = F.greatest("start_date", F.lit(first_day))
+    last = F.least("end_date", F.lit(last_day))
+    within = pieces.where(F.lit(first_day).isNotNull() & (first <= last))
+    return within.withColumn("order_date", F.explode(F.sequence(first, last)))
+
+
+def _exposure(pieces: DataFrame, index: DataFrame) -> DataFrame:
+    """Per piece, its days that are in the index, which has one row a day, and their demand."""
+    return (
+        _promoted_days(pieces, index)
+        .join(F.broadcast(index), "order_date")
+        .groupBy("product_id", "start_date", "n_active")
+        .agg(F.count("*").alias("observed_days"), F.sum("demand").alias("demand"))
     )
 
 
-def _baselines(plain: DataFrame, exposed_days: DataFrame, total_demand: Column) -> DataFrame:
+def _baselines(plain: DataFrame, exposure: DataFrame, total_demand: Column) -> DataFrame:
     """Per product, its unpromoted sales and the demand of all its unpromoted days.
 
     That demand is the total less the promoted days', so no product-by-day grid is built.
     """
-    promoted = exposed_days.groupBy("product_id").agg(F.sum("demand").alias("promoted_demand"))
+    promoted = exposure.groupBy("product_id").agg(F.sum("demand").alias("promoted_demand"))
     return (
         plain.groupBy("product_id")
         .agg(*(F.sum(name).alias(f"plain_{name}") for name in ("n_lines", "revenue", "squares")))
-        .join(promoted, "product_id", "left")
+        .join(promoted.hint("merge"), "product_id", "left")
         .withColumn("plain_demand", total_demand - F.zeroifnull("promoted_demand"))
     )
 
 
-def _demand_index(plain: DataFrame, promoted_days: DataFrame) -> DataFrame:
+def _demand_index(plain: DataFrame, pieces: DataFrame) -> DataFrame:
     """Per day, the lines of its unpromoted products over the lines that they usually have."""
     lines = plain.groupBy("order_date").agg(F.sum("n_lines").alias("n_lines"))
-    flat_index = lines.select("order_date", F.lit(1).alias("demand"))
-    flat_days = promoted_days.join(flat_index, "order_date")
-    rates = _baselines(plain, flat_days, lines.agg(F.count("*")).scalar()).select(
+    lines = materialize(lines, "daily-lines")
+    flat_exposure = _exposure(pieces, lines.select("order_date", F.lit(1).alias("demand")))
+    rates = _baselines(plain, flat_exposure, lines.agg(F.count("*")).scalar()).select(
         "product_id", (F.col("plain_n_lines") / F.col("plain_demand")).alias("rate")
     )
     rates = materialize(rates, "product-rates")
     withdrawn = (
-        promoted_days.join(rates, "product_id")
+        _promoted_days(pieces.join(rates.hint("merge"), "product_id"), lines)
         .groupBy("order_date")
         .agg(F.sum("rate").alias("promoted_rate"))
     )

@@ -94,6 +94,9 @@ def join_periods(
 
         slotted = slotted.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts("_key") - 1)))
         matches.append(F.pmod(F.xxhash64(salt_by), n_salts(key)) == F.col("_salt"))
+    if not is_small(periods, copies=SLOTS):
+        # Spark would judge the copies by the size of the periods alone, and broadcast them.
+        slotted = slotted.hint("merge")
     return rows.join(slotted, matches, how).drop("_key", "_slot", "_salt")
 
 

@@ -163,6 +163,13 @@ def test_join_periods_finds_each_match_once(spark):
     assert_same_rows(joined, [*expected, (1, None, None, None), (None, points[0][1], None, None)])
 
 
+def test_periods_are_not_broadcast_when_their_copies_are_too_many(spark):
+    start = F.lit(dt.date(2025, 1, 1))
+    spans = spark.range(50_000).withColumns({"start_date": start, "end_date": start + 1000})
+    points = spark.range(10**10).withColumn("day", start)
+    assert "Broadcast" not in plan_of(joins.join_periods(points, spans, "id", "day"))
+
+
 def test_coverage_and_merged_periods_cover_the_same_days(spark):
     spans = random_periods(2)
     given = frame(spark, "key int, start_date date, end_date date", spans)
