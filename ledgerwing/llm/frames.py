@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.llm.arrays import bounded_slices, byte_lengths
+from ledgerwing.llm.memory import release_memory
 from ledgerwing.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -90,5 +91,7 @@ def in_slices(
         for batch in batches:
             for rows in bounded_slices(byte_lengths(batch.field(0)), limit):
                 yield function(*batch[rows].flatten())
+            del batch
+        release_memory()
 
     return apply(F.struct(*(value.alias(f"_{i}") for i, value in enumerate([text, *more]))))

@@ -28,8 +28,8 @@ from ledgerwing.llm.frames import in_slices, with_fields
 from ledgerwing.llm.lattice import Lattices, best_paths
 from ledgerwing.llm.vocabulary import Vocabulary
 
-_TEXT_BYTES_AT_ONCE = 4_000_000
-_SPAN_BYTES_AT_ONCE = 200_000
+_TEXT_BYTES_AT_ONCE = 2_000_000
+_SPAN_BYTES_AT_ONCE = 100_000
 
 _ENCODED = """struct<
     piece_ids: array<int>,

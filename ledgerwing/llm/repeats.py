@@ -43,6 +43,7 @@ from ledgerwing.llm.arrays import (
     text_bytes,
 )
 from ledgerwing.llm.frames import bind, checkpoint, one_row_per_id, total_bytes, unused_name
+from ledgerwing.llm.memory import released
 from ledgerwing.llm.suffix_array import common_prefixes, suffix_array
 
 ANCHORS_PER_SHARD = 400_000
@@ -158,20 +159,20 @@ class _Search:
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(self.shards))
         by_shard = pieces.withColumn("shard", shard).groupBy("shard")
         reports = by_shard.applyInArrow(
-            lambda key, rows: self._report(key[0].as_py(), _Pieces(rows)),
+            lambda key, rows: released(self._report(key[0].as_py(), _Pieces(rows))),
             "part long, tag array<int>, place array<short>, holders array<int>, load array<int>,"
             " sender long",
         )
         meetings = reports.groupBy("part").applyInArrow(
-            lambda key, rows: _meeting_points(key[0].as_py(), rows),
+            lambda key, rows: released(_meeting_points(key[0].as_py(), rows)),
             "sender long, anchor array<long>, meeting array<long>, salts array<int>",
         )
         stretches = by_shard.cogroup(meetings.groupBy("sender")).applyInArrow(
-            lambda rows, answers: self._dispatch(_Pieces(rows), answers),
+            lambda rows, answers: released(self._dispatch(_Pieces(rows), answers)),
             f"{piece}, salted boolean, block long",
         )
         return stretches.groupBy("block").applyInArrow(
-            lambda rows: self._compare(_Pieces(rows)), piece
+            lambda rows: released(self._compare(_Pieces(rows))), piece
         )
 
     def _report(self, shard: int, pieces: _Pieces) -> pa.Table:
