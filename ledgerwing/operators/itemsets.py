@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerwing.operators.joins import (
     broadcast_if_small,
-    group_after_join,
     is_small,
     join_in_tiles,
     join_summary,
@@ -32,8 +31,7 @@ _PAIR = ["a", "b", "support_a", "support_b"]
 class Baskets:
     """Non-null ``(basket, item)`` rows, arranged for counting; a repeated row counts once.
 
-    The rows are read once. When first needed, a basket of at most ``small_basket`` items is stored
-    as one sorted array, and a larger one stays in rows.
+    The rows are read once. Only baskets of at most ``small_basket`` items are paired up whole.
     """
 
     def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET):
@@ -45,14 +43,9 @@ class Baskets:
         sizes = self._rows.groupBy("basket").agg(F.count("*").alias("size"))
         return materialize(sizes.where(F.col("size") > self._small_basket), "large-sizes")
 
-    @cached_property
-    def _arrays(self) -> DataFrame:
-        rows = self._rows.join(broadcast_if_small(self._large_sizes), "basket", "left_anti")
-        return _as_arrays(rows)
-
     @cached_property
     def _small(self) -> DataFrame:
-        return materialize(self._arrays, "baskets")
+        return self._rows.join(broadcast_if_small(self._large_sizes), "basket", "left_anti")
 
     @cached_property
     def _large(self) -> DataFrame:
@@ -60,8 +53,7 @@ class Baskets:
 
     def count(self) -> Column:
         """The number of baskets, as a scalar subquery."""
-        ids = self._small.select("basket").union(self._large_sizes.select("basket"))
-        return ids.agg(F.count("*")).scalar()
+        return self._rows.agg(F.count_distinct("basket")).scalar()
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Pairs ``a < b`` that share ``n_baskets >= min_support``, with each item's own support."""
@@ -75,7 +67,7 @@ class Baskets:
         Otherwise the count in ``k``-th place is a bound for the full search. Both ways are exact.
         """
         n_listed = k + runners_up
-        listed = _best(_add_up(_once_each(_expand(self._arrays))), n_listed).toArrow()
+        listed = _best(_add_up(_once_each(_expand(self._small))), n_listed).toArrow()
         counts = listed["n_baskets"].to_pylist()
         reached = counts[k - 1] if 0 < k <= len(counts) else 0
         best_unlisted = counts[-1] if 0 < n_listed == len(counts) else 0
@@ -88,7 +80,8 @@ class Baskets:
         if reached < 2:
             # Pairs seen once may be needed to fill the list. They tie, so only the smallest can
             # make it, and a basket's k smallest pairs lie among its k + 1 smallest items.
-            smallest = _as_arrays(top_per_group(self._large, ["basket"], ["item"], k + 1))
+            smallest = top_per_group(self._large, ["basket"], ["item"], k + 1)
+            smallest = smallest.select("basket", "item")
             pairs = (
                 pairs.union(_once_each(_expand(self._small.union(smallest))))
                 .groupBy("a", "b")
@@ -157,7 +150,7 @@ class Baskets:
     def _count_pairs(self, large: DataFrame, min_support: int) -> DataFrame:
         """The frequent pairs: those seen, with the baskets that were set aside added by probing."""
         items = (
-            self._small.select(F.explode("items").alias("item"))
+            self._small.select("item")
             .unionByName(large.select("item", "aside"), allowMissingColumns=True)
             .groupBy("item")
             .agg(F.count("*").alias("support"), F.count("aside").alias("n_large"))
@@ -202,16 +195,10 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.orderBy(F.desc("n_baskets"), "a", "b").limit(k)
 
 
-def _as_arrays(bounded: DataFrame) -> DataFrame:
-    """One sorted array per basket, for baskets whose size the caller has bounded."""
-    return group_after_join(bounded, ["basket"], F.sort_array(F.collect_set("item")).alias("items"))
-
-
-def _expand(arrays: DataFrame) -> DataFrame:
-    """The ``(basket, a, b)`` occurrences in such arrays, a bounded number for each item."""
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    firsts = arrays.select("basket", "items", F.posexplode("items").alias("index", "a"))
-    return firsts.select("basket", "a", F.explode(later_items).alias("b"))
+def _expand(bounded: DataFrame) -> DataFrame:
+    """The ``(basket, a, b)`` occurrences in baskets whose size the caller has bounded."""
+    firsts, seconds = bounded.toDF("basket", "a"), bounded.toDF("basket", "b")
+    return firsts.join(seconds.hint("merge"), "basket").where(F.col("a") < F.col("b"))
 
 
 def _once_each(occurrences: DataFrame) -> DataFrame:

@@ -61,8 +61,9 @@ def above_average_customers(shop: Shop, k: int = Thresholds.top_customers) -> Da
 def multi_category_customers(shop: Shop, more_than: int = Thresholds.many_categories) -> DataFrame:
     """Customers who bought from ``more_than`` so many named categories, widest first."""
     return (
-        shop.purchases.groupBy("customer_id")
-        .agg(F.count_distinct("category").alias("num_categories"))
+        shop.shared(_bought_categories)
+        .groupBy("customer_id")
+        .agg(F.count("category").alias("num_categories"))
         .where(F.col("num_categories") > more_than)
         .orderBy(F.desc("num_categories"), "customer_id")
     )
@@ -76,7 +77,8 @@ def bought_all_categories(
         raise ValueError("at least one category is needed")
     bought = F.array([F.bool_or(F.col("category") == category) for category in categories])
     return (
-        shop.purchases.where(F.col("category").isin(list(categories)))
+        shop.shared(_bought_categories)
+        .where(F.col("category").isin(list(categories)))
         .groupBy("customer_id")
         .agg(F.array_min(bought).alias("bought_all"))
         .where("bought_all")
@@ -87,8 +89,9 @@ def bought_all_categories(
 def category_penetration(shop: Shop, at_least: int = Thresholds.category_buyers) -> DataFrame:
     """Exact number of different buyers of each category that has ``at_least`` so many."""
     return (
-        shop.purchases.groupBy("category")
-        .agg(F.count_distinct("customer_id").alias("unique_customers"))
+        shop.shared(_bought_categories)
+        .groupBy("category")
+        .agg(F.count("customer_id").alias("unique_customers"))
         .where(F.col("unique_customers") >= at_least)
     )
 
@@ -152,3 +155,7 @@ def cohort_retention(shop: Shop) -> DataFrame:
         percent(F.col("active_customers"), F.col("cohort_size")).alias("percent_active"),
         "revenue",
     )
+
+
+def _bought_categories(shop: Shop) -> DataFrame:
+    return shop.purchases.select("customer_id", "category").distinct()

@@ -44,7 +44,7 @@ def top_products(shop: Shop, k: int = Thresholds.top_products) -> DataFrame:
     """The ``k`` best sellers by units, with list revenue. Namesakes in one category merge."""
     names = ["category", "product_name"]
     return (
-        shop.per_product(F.sum("quantity").alias("units"))
+        shop.shared(_product_sales)
         .groupBy(names)
         .agg(
             F.sum("units").alias("tot_sales_quant"),
@@ -104,7 +104,7 @@ def category_volume_discounts(
 ) -> DataFrame:
     """Units and mean discount over all lines of a category, marking those of high volume."""
     return (
-        shop.per_product(F.sum("quantity").alias("units"), *_discount_totals())
+        shop.shared(_product_sales)
         .groupBy("category")
         .agg(
             F.sum("units").alias("total_items_sold"),
@@ -131,10 +131,7 @@ def underperforming_promoted(shop: Shop) -> DataFrame:
     The mean covers all lines of the category's sold products and is rounded to cents first.
     Products without a category drop out.
     """
-    sales = shop.per_product(
-        money_sum(F.when(is_discounted(), line_revenue())).alias("sales"),
-        money_sum(line_revenue()).alias("all_sales"),
-    )
+    sales = shop.shared(_product_sales)
     sales = materialize(sales.select("product_id", "category", "sales", "all_sales"), "sales")
     means = sales.groupBy("category").agg(rounded_mean("all_sales", MONEY_TOTAL).alias("avg_sales"))
     return (
@@ -146,9 +143,8 @@ def underperforming_promoted(shop: Shop) -> DataFrame:
 
 def most_discounted_products(shop: Shop, k: int = 1) -> DataFrame:
     """The ``k`` products of each category that gave away the most in discounts, ties kept."""
-    amount = F.sum(line_revenue() * F.col("discount")).cast(DecimalType(38, 4))
     amounts = materialize(
-        shop.per_product(amount.alias("discount_amount"))
+        shop.shared(_product_sales)
         .where(F.col("discount_amount").isNotNull())
         .select("category", "product_id", "product_name", "discount_amount"),
         "discount-amounts",
@@ -205,6 +201,17 @@ def abc_classes(shop: Shop, a_below: int = 80, b_below: int = 95) -> DataFrame:
     )
 
 
+def _product_sales(shop: Shop) -> DataFrame:
+    """Each sold catalog product with its totals, of which Spark computes only those in use."""
+    return shop.per_product(
+        F.sum("quantity").alias("units"),
+        *_discount_totals(),
+        money_sum(F.when(is_discounted(), line_revenue())).alias("sales"),
+        money_sum(line_revenue()).alias("all_sales"),
+        F.sum(line_revenue() * F.col("discount")).cast(DecimalType(38, 4)).alias("discount_amount"),
+    )
+
+
 def _discount_totals() -> list[Column]:
     return [F.sum("discount").alias("discounts"), F.count("discount").alias("n_discounts")]
 

@@ -88,7 +88,7 @@ def promotion_spend_per_order(shop: Shop) -> DataFrame:
 def promotion_revenue(shop: Shop) -> DataFrame:
     """List revenue of the promoted product during each promotion with a sale, highest first."""
     return (
-        _promotion_totals(shop, _of_promoted(shop, shop.dated_lines))
+        shop.shared(_promotion_sales)
         .where(F.col("n_lines") > 0)
         .select("promotion_id", list_revenue("units").cast(MONEY_TOTAL).alias("promo_revenue"))
         .orderBy(F.desc_nulls_first("promo_revenue"), "promotion_id")
@@ -103,7 +103,7 @@ def incremental_revenue(shop: Shop) -> DataFrame:
     """
     gain = _over_baseline(F.col("earlier_n_quantities"))
     return (
-        _promotion_totals(shop, _of_promoted(shop, shop.dated_lines))
+        shop.shared(_promotion_sales)
         .where((F.col("n_lines") > 0) & (F.col("earlier_n_lines") > 0))
         .select("promotion_id", gain.alias("incremental_revenue"))
     )
@@ -176,6 +176,11 @@ def _promoted_purchases(shop: Shop) -> DataFrame:
     return lines_during(shop, _of_promoted(shop, shop.customer_lines), priced)
 
 
+def _promotion_sales(shop: Shop) -> DataFrame:
+    totals = _promotion_totals(shop, _of_promoted(shop, shop.dated_lines))
+    return totals.drop("category", "product_name")
+
+
 def _promotion_totals(shop: Shop, sales: DataFrame) -> DataFrame:
     """What sold during and before each promotion of a catalog product, without any range join.
 

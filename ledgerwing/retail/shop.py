@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,14 +94,18 @@ class Shop:
         return self.lines.join(orders, "order_id", "left").join(products, "product_id", "left")
 
     def with_stored_joins(self) -> "Shop":
-        """The same shop with its lines joined once and for all, for a run of many analyses."""
-        shop = Shop(self._load)
+        """The same shop with joins and shared steps computed once, for a run of many analyses."""
+        shop = _StoringShop(self._load)
         stored = materialize(self.wide_lines.where("has_order"), "wide-lines")
         shop.dated_lines = stored.select(self.dated_lines.columns)
         shop.customer_lines = stored.where("has_customer").select(self.dated_lines.columns)
         shop.purchases = stored.where("has_customer AND has_product").select(self.purchases.columns)
         return shop
 
+    def shared(self, step: Callable[["Shop"], DataFrame]) -> DataFrame:
+        """The rows of a step that several analyses have in common."""
+        return step(self)
+
     def per_customer(self, *totals: Column, where: Column | None = None) -> DataFrame:
         """Totals over each known customer's orders, beside the customer's columns.
 
@@ -118,6 +123,21 @@ class Shop:
         return lines.groupBy("product_id").agg(*totals).join(self.products, "product_id")
 
 
+class _StoringShop(Shop):
+    """A shop that stores each shared step when it is first needed, by whichever thread."""
+
+    def __init__(self, load: Callable[[str], DataFrame]):
+        super().__init__(load)
+        self._locks: dict[Callable, Lock] = {}
+        self._stored: dict[Callable, DataFrame] = {}
+
+    def shared(self, step: Callable[[Shop], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(step, Lock()):
+            if step not in self._stored:
+                self._stored[step] = materialize(step(self), "shared" + step.__name__)
+            return self._stored[step]
+
+
 def list_revenue(units: str = "quantity") -> Column:
     """Units at the catalog price. The price is constant per product, so units may be summed."""
     return F.col(units) * F.col("list_price")
