@@ -8,17 +8,21 @@ products that go with it, in proportion to its part in the customer's purchases.
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.operators.itemsets import twin_items
-from ledgerwing.operators.joins import broadcast_if_small, group_after_join, join_summary
+from ledgerwing.operators.joins import broadcast_if_small, join_summary
 from ledgerwing.operators.ranks import top_per_group, with_rank
 from ledgerwing.retail.baskets import association_rules
 from ledgerwing.retail.shop import Shop
 from ledgerwing.sources.outputs import run_together
 from ledgerwing.sources.scratch import materialize
 
+ROWS_PER_TASK = 1_000_000
+
+_PURCHASES_PER_PART = 1000
+
 
 def recommend_products(
     shop: Shop,
@@ -37,7 +41,8 @@ def recommend_products(
     Products that are in exactly the same orders score alike, so one stands in for them all.
     """
     lines = shop.purchases.where(F.col("order_date") < cutoff)
-    lines = group_after_join(lines, ["customer_id", "order_id", "product_id"])
+    lines = lines.select("customer_id", "order_id", "product_id")
+    lines = _spread(lines, shop.lines.count(), "order_id", "product_id").distinct()
     lines = materialize(lines, "training-lines")
     twins = twin_items(lines.select("order_id", "product_id").toDF("basket", "item"))
     twins = twins.select("item", "twin").toDF("product_id", "stand_in")
@@ -50,27 +55,59 @@ def recommend_products(
             lambda: materialize(_purchase_weights(training), "purchase-weights"),
         ],
     )
-    raised = bought.join(rules, "product_id").select(
+    # A rule applies once per buyer of its product, and so at most once per order of it.
+    n_raised = rules.agg(F.sum("n_seen")).first()[0] or 0
+    raised = _with_rules(bought, rules, n_raised).select(
         "customer_id",
+        "n_purchases",
         F.col("consequent").alias("product_id"),
         "share",
         (F.col("weight") * F.col("gain")).alias("gain"),
     )
     popular = _popular_candidates(bought, catalog, k).withColumn("gain", F.lit(0.0))
     # A bought product enters with a gain of minus infinity, which rules it out in the same pass.
-    ruled_out = bought.select("customer_id", "product_id", F.lit(0.0), F.lit(-math.inf))
+    ruled_out = bought.select(*raised.columns[:3], F.lit(0.0), F.lit(-math.inf))
+    # A customer's candidates stay together, unless they are as many as a guest account's.
+    part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("n_purchases") / _PURCHASES_PER_PART))
+    candidates = raised.union(popular).union(ruled_out).withColumn("part", part).drop("n_purchases")
     # Rounding keeps the order of summation from deciding between equal scores.
     score = F.rint((F.max("share") + F.sum("gain")) * 1e12) / 1e12
     scored = (
-        raised.union(popular)
-        .union(ruled_out)
-        .groupBy("customer_id", "product_id")
+        _spread(candidates, n_raised + k * bought.count(), "customer_id", "part")
+        .groupBy("customer_id", "part", "product_id")
         .agg(score.alias("score"))
         .where(F.col("score") >= 0)
     )
     return _best(_with_twins(_best(scored, k), twins, k), k)
 
 
+def _spread(rows: DataFrame, n_rows: float, *keys: str) -> DataFrame:
+    """Deal about ``n_rows`` joined rows out by key, so that no task groups too many of them.
+
+    Grouped straight after a join, they would fill a hash table as large as that task's output.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), n_cores), *keys)
+
+
+def _with_rules(bought: DataFrame, rules: DataFrame, n_rows: float) -> DataFrame:
+    """Pair purchases with their product's rules, in tasks sized by the ``n_rows`` that result.
+
+    A product with too many pairs for one task is salted; there are fewer such products than tasks.
+    """
+    needed = rules.groupBy("product_id").agg(F.ceil(F.sum("n_seen") / ROWS_PER_TASK).alias("salts"))
+    crowded = F.broadcast(needed.where(F.col("salts") > 1))
+    n_salts = F.coalesce("salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        rows = rows.join(crowded, "product_id", "left").withColumn("salt", salt)
+        return _spread(rows.drop("salts"), n_rows, "product_id", "salt")
+
+    buyers = salted(bought, F.pmod(F.xxhash64("customer_id"), n_salts))
+    copies = salted(rules, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return buyers.join(copies.hint("merge"), ["product_id", "salt"])
+
+
 def _best(scored: DataFrame, k: int) -> DataFrame:
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
     return best.select("customer_id", "position", "product_id", "score")
@@ -96,8 +133,8 @@ def _rules(training: DataFrame, min_orders: int, doubt: float, handicap: float)
     gain = (confidence - usual) * n_seen / (n_seen + doubt) - handicap
     return (
         association_rules(training, min_orders)
-        .select("antecedent", "consequent", usual, gain)
-        .toDF("product_id", "consequent", "share", "gain")
+        .select("antecedent", "consequent", usual, gain, n_seen)
+        .toDF("product_id", "consequent", "share", "gain", "n_seen")
         .where(F.col("gain") > 0)
     )
 
@@ -130,13 +167,18 @@ def _popular_candidates(bought: DataFrame, catalog: DataFrame, k: int) -> DataFr
     owned_near_top = (
         bought.join(catalog, "product_id")
         .where(F.col("rank") < F.col("n_purchases") + k)
-        .select("customer_id", "rank")
+        .select("customer_id", "n_purchases", "rank")
     )
-    top = bought.select("customer_id", F.lit(0).alias("rank")).distinct()
+    top = bought.select("customer_id", "n_purchases", F.lit(0).alias("rank")).distinct()
     following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k))
-    return (
-        owned_near_top.union(top)
-        .select("customer_id", following.alias("rank"))
-        .join(catalog, "rank")
-        .select("customer_id", "product_id", "share")
-    )
+
+    def after(places: DataFrame, ranked: DataFrame) -> DataFrame:
+        return (
+            places.withColumn("rank", following)
+            .join(ranked, "rank")
+            .select("customer_id", "n_purchases", "product_id", "share")
+        )
+
+    top = _spread(top, bought.count() * k, "customer_id")
+    best_sellers = F.broadcast(catalog.where(F.col("rank") <= k))
+    return after(owned_near_top, catalog).union(after(top, best_sellers))
