@@ -32,10 +32,12 @@ class Baskets:
     """Non-null ``(basket, item)`` rows, arranged for counting; a repeated row counts once.
 
     The rows are read once. Only baskets of at most ``small_basket`` items are paired up whole.
+    Rows that are ``prepared``, meaning stored and free of repeats, are used without a copy.
     """
 
-    def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET):
-        self._rows = materialize(rows.select("basket", "item").distinct(), "basket-items")
+    def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET, prepared: bool = False):
+        rows = rows.select("basket", "item")
+        self._rows = rows if prepared else materialize(rows.distinct(), "basket-items")
         self._small_basket = small_basket
 
     @cached_property
@@ -51,6 +53,11 @@ class Baskets:
     def _large(self) -> DataFrame:
         return self._rows.join(broadcast_if_small(self._large_sizes), "basket")
 
+    @cached_property
+    def _large_items(self) -> DataFrame:
+        """Stored apart, so that probing the large baskets does not read all the small ones."""
+        return materialize(self._large.select("basket", "item"), "large-items")
+
     def count(self) -> Column:
         """The number of baskets, as a scalar subquery."""
         return self._rows.agg(F.count_distinct("basket")).scalar()
@@ -121,14 +128,16 @@ class Baskets:
 
     def _most_large_baskets_shared(self) -> int:
         """A bound for any pair: the large baskets of the item that is in the second most."""
-        leaders = self._large.groupBy("item").count().orderBy(F.desc("count")).take(2)
+        leaders = self._large_items.groupBy("item").count().orderBy(F.desc("count")).take(2)
         return leaders[1]["count"] if len(leaders) == 2 else 0
 
     def _in_large(self, few_pairs: DataFrame) -> DataFrame:
         """The occurrences in large baskets of pairs whose number the caller has bounded."""
-        rows = self._large.select("basket", "item")
+        rows = self._large_items
         with_first = rows.toDF("basket", "a").join(F.broadcast(few_pairs.select("a", "b")), "a")
-        return with_first.join(rows.toDF("basket", "b"), ["basket", "b"], "left_semi")
+        # These rows compress so well that Spark would broadcast far too many of them.
+        seconds = rows.toDF("basket", "b").hint("merge")
+        return with_first.join(seconds, ["basket", "b"], "left_semi")
 
     def _set_aside(self, min_support: int) -> DataFrame:
         """The rows of large baskets, marked ``aside`` in each item's largest ones."""

@@ -100,9 +100,14 @@ def join_periods(
     return rows.join(slotted, matches, how).drop("_key", "_slot", "_salt")
 
 
-def salts_for_hot_keys(rows: DataFrame, key: str, shares: int = 256) -> dict[int, int]:
-    """For the fewer than ``shares`` keys with more than one such share of the rows, how many."""
-    counts = rows.groupBy(key).count()
+def salts_for_hot_keys(
+    rows: DataFrame, key: str, shares: int = 256, weight: str | None = None
+) -> dict[int, int]:
+    """For the fewer than ``shares`` keys with more than one such share of the rows, how many.
+
+    If the rows have been counted already, ``weight`` names the column with their counts.
+    """
+    counts = rows.groupBy(key).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     n_shares = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar()).alias("n")
     return dict(counts.select(key, n_shares).where(F.col("n") > 1).dropna().collect())
 

@@ -13,14 +13,18 @@ from ledgerwing.operators.components import connected_components
 from ledgerwing.operators.itemsets import Baskets, twin_items
 from ledgerwing.operators.joins import broadcast_if_small, group_after_join, join_summary
 from ledgerwing.operators.similarity import similar_sets
+from ledgerwing.retail.products import order_products
 from ledgerwing.retail.shop import Shop
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.scratch import materialize
 
 
-def order_baskets(lines: DataFrame) -> Baskets:
-    """The baskets of order lines that have both an order and a product."""
-    return Baskets(_basket_items(lines))
+def order_baskets(lines: DataFrame, prepared: bool = False) -> Baskets:
+    """The baskets of order lines that have both an order and a product.
+
+    ``prepared`` lines are stored already and name no product twice in an order.
+    """
+    return Baskets(_basket_items(lines), prepared=prepared)
 
 
 def association_rules(lines: DataFrame, min_orders: int = 5) -> DataFrame:
@@ -46,7 +50,8 @@ def association_rules(lines: DataFrame, min_orders: int = 5) -> DataFrame:
 
 def product_pairs(shop: Shop, k: int = Thresholds.top_pairs) -> DataFrame:
     """The ``k`` product pairs that share the most orders; ties go to the smaller ids."""
-    return order_baskets(shop.lines).top_pairs(k).toDF("product_a", "product_b", "n_orders")
+    baskets = order_baskets(shop.stored(order_products), prepared=True)
+    return baskets.top_pairs(k).toDF("product_a", "product_b", "n_orders")
 
 
 def frequent_product_sets(shop: Shop, min_orders: int = 10, max_size: int = 4) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwing.functions.dates import date_or_today, month_index, month_start, months_before
 from ledgerwing.functions.decimals import MONEY, money_or_zero, percent, rounded_ratio
 from ledgerwing.operators.ranks import exact_quantiles
-from ledgerwing.retail.revenue import amount_totals
+from ledgerwing.retail.revenue import amount_totals, customer_amounts
 from ledgerwing.retail.shop import Shop
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.scratch import materialize
@@ -49,7 +49,7 @@ def above_average_customers(shop: Shop, k: int = Thresholds.top_customers) -> Da
     amount, n_amounts = F.col("amount"), F.col("n_amounts")
     overall = shop.orders.agg(F.struct(*amount_totals())).scalar()
     return (
-        shop.per_customer(*amount_totals())
+        shop.shared(customer_amounts)
         # Cross-multiplying compares the two means exactly.
         .where(amount * overall["n_amounts"] > overall["amount"] * n_amounts)
         .orderBy(F.try_divide(amount, n_amounts).desc(), "customer_id")

@@ -44,7 +44,7 @@ def top_products(shop: Shop, k: int = Thresholds.top_products) -> DataFrame:
     """The ``k`` best sellers by units, with list revenue. Namesakes in one category merge."""
     names = ["category", "product_name"]
     return (
-        shop.shared(_product_sales)
+        _product_sales(shop)
         .groupBy(names)
         .agg(
             F.sum("units").alias("tot_sales_quant"),
@@ -59,15 +59,16 @@ def top_products(shop: Shop, k: int = Thresholds.top_products) -> DataFrame:
 def orders_per_product(shop: Shop) -> DataFrame:
     """Different orders per product id on any line, in the catalog or not, fewest first."""
     return (
-        shop.lines.groupBy("product_id")
-        .agg(F.count_distinct("order_id").alias("n_orders"))
+        shop.shared(order_products)
+        .groupBy("product_id")
+        .agg(F.count("order_id").alias("n_orders"))
         .orderBy("n_orders", "product_id")
     )
 
 
 def unsold_products(shop: Shop) -> DataFrame:
     """Catalog products that are on no order line, by name."""
-    sold = shop.lines.select("product_id").distinct()
+    sold = shop.shared(product_totals, alone=shop.lines).select("product_id").distinct()
     return (
         shop.products.join(sold, "product_id", "left_anti")
         .select("product_id", "product_name")
@@ -83,15 +84,20 @@ def high_discount_categories(
     ``line_key`` is the column of an order line that is looked up as a product id. Passing
     ``order_item_id`` reproduces reports that matched lines to products by the line's own id.
     """
-    return (
+    totals = (
         shop.lines.where(F.col("discount") > 0)
         .groupBy(F.col(line_key).alias("product_id"))
-        .agg(*_discount_totals())
-        .join(shop.products, "product_id")
+        .agg(*_discount_totals(F.col("discount"), "markdowns"))
+        .join(shop.products.withColumn("has_product", F.lit(True)), "product_id")
+    )
+    if line_key == "product_id":
+        totals = shop.shared(product_totals, alone=totals)
+    return (
+        totals.where("has_product")
         .groupBy("category")
         .agg(
-            _mean_discount(DecimalType(4, 2)).alias("avg_order_disc"),
-            (F.sum("discounts") > F.sum("n_discounts") * above).alias("is_high"),
+            _mean_discount("markdowns", DecimalType(4, 2)).alias("avg_order_disc"),
+            (F.sum("markdowns") > F.sum("n_markdowns") * above).alias("is_high"),
         )
         .where("is_high")
         .drop("is_high")
@@ -104,11 +110,11 @@ def category_volume_discounts(
 ) -> DataFrame:
     """Units and mean discount over all lines of a category, marking those of high volume."""
     return (
-        shop.shared(_product_sales)
+        _product_sales(shop)
         .groupBy("category")
         .agg(
             F.sum("units").alias("total_items_sold"),
-            _mean_discount(DecimalType(7, 5)).alias("avg_discount"),
+            _mean_discount("discounts", DecimalType(7, 5)).alias("avg_discount"),
             F.coalesce(F.sum("units") >= high_volume_units, F.lit(False)).alias("high_volume"),
         )
         .orderBy(F.desc_nulls_first("avg_discount"))
@@ -131,7 +137,7 @@ def underperforming_promoted(shop: Shop) -> DataFrame:
     The mean covers all lines of the category's sold products and is rounded to cents first.
     Products without a category drop out.
     """
-    sales = shop.shared(_product_sales)
+    sales = _product_sales(shop)
     sales = materialize(sales.select("product_id", "category", "sales", "all_sales"), "sales")
     means = sales.groupBy("category").agg(rounded_mean("all_sales", MONEY_TOTAL).alias("avg_sales"))
     return (
@@ -144,7 +150,7 @@ def underperforming_promoted(shop: Shop) -> DataFrame:
 def most_discounted_products(shop: Shop, k: int = 1) -> DataFrame:
     """The ``k`` products of each category that gave away the most in discounts, ties kept."""
     amounts = materialize(
-        shop.shared(_product_sales)
+        _product_sales(shop)
         .where(F.col("discount_amount").isNotNull())
         .select("category", "product_id", "product_name", "discount_amount"),
         "discount-amounts",
@@ -201,20 +207,36 @@ def abc_classes(shop: Shop, a_below: int = 80, b_below: int = 95) -> DataFrame:
     )
 
 
-def _product_sales(shop: Shop) -> DataFrame:
-    """Each sold catalog product with its totals, of which Spark computes only those in use."""
+def order_products(shop: Shop) -> DataFrame:
+    """The different combinations of order and product on the lines, nulls included."""
+    return shop.lines.select("order_id", "product_id").distinct()
+
+
+def product_totals(shop: Shop) -> DataFrame:
+    """Each product id on a line with its totals, of which Spark computes only those in use.
+
+    ``markdowns`` are the discounts above 0.
+    """
     return shop.per_product(
+        F.count("*").alias("n_lines"),
         F.sum("quantity").alias("units"),
-        *_discount_totals(),
+        *_discount_totals(F.col("discount"), "discounts"),
+        *_discount_totals(F.when(is_discounted(), F.col("discount")), "markdowns"),
         money_sum(F.when(is_discounted(), line_revenue())).alias("sales"),
         money_sum(line_revenue()).alias("all_sales"),
         F.sum(line_revenue() * F.col("discount")).cast(DecimalType(38, 4)).alias("discount_amount"),
+        keep_unlisted=True,
     )
 
 
-def _discount_totals() -> list[Column]:
-    return [F.sum("discount").alias("discounts"), F.count("discount").alias("n_discounts")]
+def _product_sales(shop: Shop) -> DataFrame:
+    """Each sold catalog product with its totals."""
+    return shop.shared(product_totals).where("has_product")
+
+
+def _discount_totals(discount: Column, name: str) -> list[Column]:
+    return [F.sum(discount).alias(name), F.count(discount).alias(f"n_{name}")]
 
 
-def _mean_discount(result: DecimalType) -> Column:
-    return rounded_ratio(F.sum("discounts"), F.sum("n_discounts"), result)
+def _mean_discount(name: str, result: DecimalType) -> Column:
+    return rounded_ratio(F.sum(name), F.sum(f"n_{name}"), result)

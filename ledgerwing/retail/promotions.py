@@ -17,6 +17,7 @@ from ledgerwing.operators.joins import (
     salts_for_hot_keys,
 )
 from ledgerwing.operators.periods import coverage, merge_periods, well_formed
+from ledgerwing.retail.products import product_totals
 from ledgerwing.retail.shop import Shop, is_discounted, line_revenue, list_revenue
 from ledgerwing.retail.thresholds import Thresholds
 from ledgerwing.sources.scratch import materialize
@@ -37,7 +38,8 @@ def lines_during(shop: Shop, lines: DataFrame, periods: DataFrame, how: str = "i
     periods = materialize(periods, "periods")
     if is_small(periods, copies=SLOTS):
         return during(lines, F.broadcast(periods), how)
-    salts = salts_for_hot_keys(shop.lines, "product_id")
+    sold = shop.shared(product_totals, alone=shop.lines.withColumn("n_lines", F.lit(1)))
+    salts = salts_for_hot_keys(sold, "product_id", weight="n_lines")
     return join_periods(lines, periods, "product_id", "order_date", how, salts, "order_id")
 
 

@@ -24,11 +24,17 @@ def amount_totals() -> list[Column]:
     return [F.sum("total_amount").alias("amount"), F.count("total_amount").alias("n_amounts")]
 
 
+def customer_amounts(shop: Shop) -> DataFrame:
+    """The region and the :func:`amount_totals` of each known customer who has an order."""
+    totals = shop.per_customer(*amount_totals())
+    return totals.select("customer_id", "region", "amount", "n_amounts")
+
+
 def avg_order_by_region(shop: Shop) -> DataFrame:
     """Mean order value of each region's customers, highest first."""
     mean = rounded_ratio(F.sum("amount"), F.sum("n_amounts"), MONEY)
     return (
-        shop.per_customer(*amount_totals())
+        shop.shared(customer_amounts)
         .groupBy("region")
         .agg(mean.alias("avg_order_total"))
         .orderBy(F.desc_nulls_first("avg_order_total"))
@@ -64,7 +70,7 @@ def order_value_summary(shop: Shop, large_order: Decimal = Thresholds.large_orde
 def regions_over_target(shop: Shop, target: Decimal = Thresholds.regional_target) -> DataFrame:
     """Regions whose order revenue over all dates is above ``target``, highest first."""
     return (
-        shop.per_customer(*amount_totals())
+        shop.shared(customer_amounts)
         .groupBy("region")
         .agg(money_sum("amount").alias("total_sales"))
         .where(F.col("total_sales") > target)

@@ -102,9 +102,18 @@ class Shop:
         shop.purchases = stored.where("has_customer AND has_product").select(self.purchases.columns)
         return shop
 
-    def shared(self, step: Callable[["Shop"], DataFrame]) -> DataFrame:
-        """The rows of a step that several analyses have in common."""
-        return step(self)
+    def shared(
+        self, step: Callable[["Shop"], DataFrame], alone: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of a step that several analyses have in common.
+
+        ``alone`` serves the caller just as well, and costs less where the step is not stored.
+        """
+        return step(self) if alone is None else alone
+
+    def stored(self, step: Callable[["Shop"], DataFrame]) -> DataFrame:
+        """A shared step that is worth storing even for one analysis, which reads it repeatedly."""
+        return materialize(step(self), f"shared-{step.__name__}")
 
     def per_customer(self, *totals: Column, where: Column | None = None) -> DataFrame:
         """Totals over each known customer's orders, beside the customer's columns.
@@ -114,13 +123,19 @@ class Shop:
         orders = self.orders if where is None else self.orders.where(where)
         return orders.groupBy("customer_id").agg(*totals).join(self.customers, "customer_id")
 
-    def per_product(self, *totals: Column, where: Column | None = None) -> DataFrame:
+    def per_product(
+        self, *totals: Column, where: Column | None = None, keep_unlisted: bool = False
+    ) -> DataFrame:
         """Totals over each catalog product's lines, beside the product's columns.
 
         Lines are combined before the join, so a best seller joins as a single row.
+        ``keep_unlisted`` adds the ids that the catalog lacks, for which ``has_product`` is null.
         """
         lines = self.lines if where is None else self.lines.where(where)
-        return lines.groupBy("product_id").agg(*totals).join(self.products, "product_id")
+        sold = lines.groupBy("product_id").agg(*totals)
+        if not keep_unlisted:
+            return sold.join(self.products, "product_id")
+        return sold.join(self.products.withColumn("has_product", F.lit(True)), "product_id", "left")
 
 
 class _StoringShop(Shop):
@@ -131,10 +146,15 @@ class _StoringShop(Shop):
         self._locks: dict[Callable, Lock] = {}
         self._stored: dict[Callable, DataFrame] = {}
 
-    def shared(self, step: Callable[[Shop], DataFrame]) -> DataFrame:
+    def shared(
+        self, step: Callable[[Shop], DataFrame], alone: DataFrame | None = None
+    ) -> DataFrame:
+        return self.stored(step)
+
+    def stored(self, step: Callable[[Shop], DataFrame]) -> DataFrame:
         with self._locks.setdefault(step, Lock()):
             if step not in self._stored:
-                self._stored[step] = materialize(step(self), "shared" + step.__name__)
+                self._stored[step] = super().stored(step)
             return self._stored[step]
 
 

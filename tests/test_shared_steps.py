@@ -1,14 +1,17 @@
 """Work that the business report does only once, or without gathering rows into arrays."""
 
+from decimal import Decimal
+
 import pytest
 
+from ledgerwing.operators import joins
 from ledgerwing.operators.itemsets import Baskets
-from ledgerwing.retail import customers, products, promotions
+from ledgerwing.retail import baskets, customers, products, promotions, revenue
 from ledgerwing.retail.shop import Shop
 from ledgerwing.sources import scratch
 from ledgerwing.sources.outputs import run_together
-from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.tables import frame
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.tables import frame, shop_of
 
 
 @pytest.mark.parametrize(
@@ -39,3 +42,98 @@ def test_pairs_are_counted_without_collecting_baskets(spark, monkeypatch):
     rows = frame(spark, "basket long, item long", [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3)])
     assert rows_of(Baskets(rows).frequent_pairs(2).select("a", "b", "n_baskets")) == [(1, 2, 2)]
     assert "ObjectHashAggregate" not in " ".join(plans)
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The steps that get stored during a test."""
+    steps, write = [], scratch._write_to_new_folder
+
+    def recording(rows, purpose):
+        steps.append(rows)
+        return write(rows, purpose)
+
+    monkeypatch.setattr(scratch, "_write_to_new_folder", recording)
+    return steps
+
+
+def reads(rows, table) -> bool:
+    return bool(set(rows.inputFiles()) & set(table.inputFiles()))
+
+
+@pytest.mark.parametrize(
+    "table, analyses",
+    [
+        (
+            "lines",
+            (products.top_products, products.unsold_products, products.high_discount_categories),
+        ),
+        ("lines", (products.orders_per_product, baskets.product_pairs)),
+        (
+            "customers",
+            (
+                revenue.avg_order_by_region,
+                revenue.regions_over_target,
+                customers.above_average_customers,
+            ),
+        ),
+    ],
+)
+def test_related_analyses_read_a_table_once(spark, odd_folder, stored_steps, table, analyses):
+    shop = Shop.from_folder(spark, odd_folder).with_stored_joins()
+    stored_steps.clear()
+    results = [analysis(shop) for analysis in analyses]
+    assert sum(reads(rows, getattr(shop, table)) for rows in [*stored_steps, *results]) == 1
+    for analysis, result in zip(analyses, results):
+        assert_matches_sql(result, analysis.__name__, odd_folder)
+
+
+def test_best_sellers_are_salted_without_reading_the_lines_again(spark, odd_folder, monkeypatch):
+    shop = Shop.from_folder(spark, odd_folder).with_stored_joins()
+    found = []
+
+    def recording(rows, key, **options):
+        salts = joins.salts_for_hot_keys(rows, key, **options)
+        found.append((salts, reads(rows, shop.lines)))
+        return salts
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(promotions, "salts_for_hot_keys", recording)
+    assert_matches_sql(promotions.promotion_orders(shop), "promotion_orders", odd_folder)
+    expected = joins.salts_for_hot_keys(shop.lines, "product_id")
+    assert expected and found == [(expected, False)]
+
+
+def test_probing_large_baskets_reads_no_small_one(spark):
+    small = [(basket, item) for basket in range(3) for item in (1, 2)]
+    large = [(9, item) for item in range(5)]
+    rows = frame(spark, "basket long, item long", small + large)
+    best = Baskets(rows, small_basket=2).top_pairs(1)
+    assert rows_of(best) == [(1, 2, 4)]
+    assert_same_rows(spark.read.parquet(*best.inputFiles()), large)
+
+
+@pytest.mark.parametrize("storing", [False, True])
+def test_shared_totals_keep_null_unknown_and_repeated_ids(spark, storing):
+    # Made-up rows: customer 1, product 1 and line 1 come twice, and product 9 is not listed.
+    shop = shop_of(
+        spark,
+        customers=[(1, None, None, "North")] * 2 + [(2,)],
+        products=[(1, "Toys", "Kite", 5)] * 2 + [(2, None, "Mug"), (3, "Toys", "Top"), (None,)],
+        shop_orders=[(1, 1, None, 30), (2, 2, None, 10), (3, None, None, 5), (4, 2)],
+        order_items=[
+            *[(1, 1, 1, 1, 5, "0.2")] * 2,
+            (2, 2, 1, 1, 5, "-0.5"),
+            (3, None, 2, 1, 5, 0),
+            (4, 1, 9, 1, 5, "0.9"),
+            (5, 1, None, 1, 5, "0.9"),
+        ],
+    )
+    shop = shop.with_stored_joins() if storing else shop
+    assert_same_rows(products.unsold_products(shop), [(3, "Top"), (None, None)])
+    assert_same_rows(products.high_discount_categories(shop), [("Toys", Decimal("0.2"))])
+    assert_same_rows(products.orders_per_product(shop), [(1, 2), (2, 0), (9, 1), (None, 1)])
+    assert_same_rows(products.top_products(shop), [("Toys", "Kite", 6, 30), (None, "Mug", 1, None)])
+    assert_same_rows(baskets.product_pairs(shop), [(1, 9, 1)])
+    assert_same_rows(revenue.regions_over_target(shop, Decimal(0)), [("North", 60), (None, 10)])
+    assert_same_rows(customers.above_average_customers(shop), [(1, 30)] * 2)
