Share the scans of flights in flight_study_report

Symptom: flight_study_report read 160.5 million rows for a study of 4 million flights.
Evidence: Its event log shows 34 scans of flights; ten recomputed the same two sets of differences for nine summaries, and the column profile took one for each of 13 columns.
Fix: The summaries read two short stored tallies of flights per difference, and the profile scans columns of one type together, which leaves 18 scans of flights.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 982 -> 879 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.39 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3818 -> 3352 s, shuffle 2.32 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 31.39 -> 20.32 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1040 -> 1070 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 3.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,6 +13,7 @@ from ledgerwing.flights import times
 from ledgerwing.functions.clocks import MINUTES_PER_DAY, MINUTES_PER_HOUR
 from ledgerwing.functions.dates import month_start
 from ledgerwing.functions.decimals import percent
+from ledgerwing.functions.weighted import Weighted
 from ledgerwing.operators.sampling import sample_per_group
 
 # Clocks are rounded to the minute, so a gap of up to one minute is no disagreement.
@@ -28,6 +29,8 @@ CAUSE_PEAKS = {
 # Elapsed times that a reporting system fills in when it has none.
 DEFAULT_ELAPSED_TIMES = (0, 999)
 
+_TALLIED = "tallied_flights"
+
 
 def difference(rollover: bool = True) -> Column:
     """Clock duration minus reported duration, with or without the midnight correction."""
@@ -44,6 +47,18 @@ def is_near(diff: Column, *peaks: int) -> Column:
     return diff.isin([peak + slack for peak in peaks for slack in (-1, 0, 1)])
 
 
+def tally(differences: DataFrame) -> DataFrame:
+    """The ``tallied_flights`` with each difference, without and with the midnight correction.
+
+    This short table can stand in for ``differences`` in the overall rates, the audit, the t-test,
+    the histogram, the overnight count and :func:`mismatch_causes`. Of ``signed_duration`` it keeps
+    only the sign.
+    """
+    both = [difference(rollover) for rollover in (False, True)]
+    sign = F.signum("signed_duration").cast("int").alias("signed_duration")
+    return differences.groupBy(*both, sign).agg(F.count("*").alias(_TALLIED))
+
+
 def mismatch_rate(
     differences: DataFrame,
     by: Sequence[str] = (),
@@ -51,17 +66,18 @@ def mismatch_rate(
     rollover: bool = True,
 ) -> DataFrame:
     """Flights, mismatches and their percentage, overall or per group. Also works on a stream."""
-    return differences.groupBy(*by).agg(*_rate(difference(rollover), tolerance_seconds))
+    measures = _rate(_over_flights(differences), difference(rollover), tolerance_seconds)
+    return differences.groupBy(*by).agg(*measures)
 
 
 def duration_audit(differences: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """Mismatch rate, bias, spread and range, without and with the midnight correction."""
     return _per_rollover(
         differences,
-        lambda diff: [
-            *_rate(diff, tolerance_seconds),
-            F.avg(diff).alias("avg_diff_minutes"),
-            _deviation(diff).alias("std_diff_minutes"),
+        lambda over, diff: [
+            *_rate(over, diff, tolerance_seconds),
+            over.avg(diff).alias("avg_diff_minutes"),
+            _deviation(over, diff).alias("std_diff_minutes"),
             F.min(diff).alias("min_diff_minutes"),
             F.max(diff).alias("max_diff_minutes"),
         ],
@@ -72,10 +88,10 @@ def paired_t_statistic(differences: DataFrame) -> DataFrame:
     """A paired t-test for systematic bias, without and with the midnight correction."""
     return _per_rollover(
         differences,
-        lambda diff: [
-            F.count(diff).alias("n"),
-            F.avg(diff).alias("mean_diff"),
-            _deviation(diff).alias("std_diff"),
+        lambda over, diff: [
+            over.count(diff).alias("n"),
+            over.avg(diff).alias("mean_diff"),
+            _deviation(over, diff).alias("std_diff"),
         ],
     ).withColumns(
         {
@@ -89,16 +105,21 @@ def histogram(differences: DataFrame, rollover: bool = True) -> DataFrame:
     """Flights per minute of difference, ascending, with the unknown differences last."""
     return (
         differences.groupBy(difference(rollover).alias("diff_minutes"))
-        .agg(F.count("*").alias("num_flights"))
+        .agg(_over_flights(differences).count().alias("num_flights"))
         .orderBy(F.asc_nulls_last("diff_minutes"))
     )
 
 
-def exact_match_rates(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """The share of exactly equal durations as time-zone and midnight corrections are added."""
+def exact_match_rates(
+    flights: DataFrame, airports: DataFrame, tallies: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """The share of exactly equal durations as time-zone and midnight corrections are added.
 
-    def measures(diff: Column) -> list[Column]:
-        total, matching = F.count("*"), F.count_if(diff == 0)
+    With ``tallies`` of their local and their UTC differences, the flights are not read again.
+    """
+
+    def measures(over: Weighted, diff: Column) -> list[Column]:
+        total, matching = over.count(), over.count_if(diff == 0)
         return [
             total.alias("total_flights"),
             matching.alias("matching_flights"),
@@ -108,13 +129,17 @@ def exact_match_rates(flights: DataFrame, airports: DataFrame) -> DataFrame:
     def rates(basis: str, differences: DataFrame) -> DataFrame:
         return _per_rollover(differences, measures).select(F.lit(basis).alias("basis"), "*")
 
-    local = rates("local", times.local_differences(flights))
-    return local.union(rates("utc", times.utc_differences(flights, airports)))
+    local, utc = tallies or (
+        times.local_differences(flights),
+        times.utc_differences(flights, airports),
+    )
+    return rates("local", local).union(rates("utc", utc))
 
 
 def overnight_count(differences: DataFrame) -> DataFrame:
     """The number of flights whose arrival clock is earlier than their departure clock."""
-    return differences.agg(F.count_if(F.col("signed_duration") < 0).alias("num_flights"))
+    is_overnight = F.col("signed_duration") < 0
+    return differences.agg(_over_flights(differences).count_if(is_overnight).alias("num_flights"))
 
 
 def mismatch_causes(differences: DataFrame) -> DataFrame:
@@ -123,12 +148,14 @@ def mismatch_causes(differences: DataFrame) -> DataFrame:
     An hour off points to daylight saving and a day short to a missed date rollover.
     """
 
-    def measures(diff: Column) -> list[Column]:
-        counts = {cause: F.count_if(is_near(diff, *peaks)) for cause, peaks in CAUSE_PEAKS.items()}
-        counts["missing"] = F.count_if(diff.isNull())
-        counts["other"] = F.count("*") - sum(counts.values())
+    def measures(over: Weighted, diff: Column) -> list[Column]:
+        counts = {
+            cause: over.count_if(is_near(diff, *peaks)) for cause, peaks in CAUSE_PEAKS.items()
+        }
+        counts["missing"] = over.count_if(diff.isNull())
+        counts["other"] = over.count() - sum(counts.values())
         by_cause = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
-        return [F.count("*").alias("total"), by_cause.alias("by_cause")]
+        return [over.count().alias("total"), by_cause.alias("by_cause")]
 
     return (
         _per_rollover(differences, measures)
@@ -203,9 +230,14 @@ def review_sample(differences: DataFrame, per_airline: int = 10, seed: int = 0)
     )
 
 
-def _rate(diff: Column, tolerance_seconds: int) -> list[Column]:
-    total = F.count("*")
-    different = F.when(total > 0, F.count_if(is_mismatch(diff, tolerance_seconds)))
+def _over_flights(differences: DataFrame) -> Weighted:
+    """Aggregates in which each flight counts once, whether listed singly or in a :func:`tally`."""
+    return Weighted(_TALLIED if _TALLIED in differences.columns else None)
+
+
+def _rate(over: Weighted, diff: Column, tolerance_seconds: int) -> list[Column]:
+    total = over.count()
+    different = F.when(total > 0, over.count_if(is_mismatch(diff, tolerance_seconds)))
     return [
         total.alias("total_flights"),
         different.alias("different_flights"),
@@ -213,15 +245,18 @@ def _rate(diff: Column, tolerance_seconds: int) -> list[Column]:
     ]
 
 
-def _deviation(diff: Column) -> Column:
+def _deviation(over: Weighted, diff: Column) -> Column:
     """Sample standard deviation, without the rounding noise that equal values can leave."""
-    return F.stddev_samp(diff) * (F.min(diff) < F.max(diff)).cast("int")
+    return over.stddev_samp(diff) * (F.min(diff) < F.max(diff)).cast("int")
 
 
-def _per_rollover(differences: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
+def _per_rollover(
+    differences: DataFrame, measures: Callable[[Weighted, Column], list[Column]]
+) -> DataFrame:
     """Two rows of measures from one scan, for ``rollover`` false and true, even with no flights."""
+    over = _over_flights(differences)
     rows = [
-        F.struct(F.lit(rollover).alias("rollover"), *measures(difference(rollover)))
+        F.struct(F.lit(rollover).alias("rollover"), *measures(over, difference(rollover)))
         for rollover in (False, True)
     ]
     return differences.agg(F.array(rows).alias("rows")).select(F.inline("rows"))

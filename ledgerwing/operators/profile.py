@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, StructField
 
 from ledgerwing.operators.joins import union_all
 
@@ -15,21 +15,28 @@ SKETCH_BITS = 14
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column with its position, type, rows, nulls and exact different values.
 
-    Every column is scanned and grouped on its own. In a columnar format that reads no more
-    than one scan would, and a column with few values shuffles next to nothing.
+    Columns of one type are scanned and grouped together. That reads each column once and keeps
+    the grouping key narrow, and a column with few values shuffles next to nothing.
     """
-    value, count = F.col("value"), F.col("count")
-    return union_all(
-        table.groupBy(_column(field).alias("value"))
-        .count()
-        .agg(
+
+    def measures(name: str, position: int, field: StructField) -> Column:
+        count = F.when(F.col("position") == str(position), F.col("count"))
+        is_null = F.col("value").isNull()
+        return F.struct(
             *_description(name, position, field),
             F.zeroifnull(F.sum(count)).alias("n_rows"),
-            F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("n_null"),
-            F.count(value).alias("n_distinct"),
+            F.zeroifnull(F.sum(F.when(is_null, count))).alias("n_null"),
+            F.count(F.when(~is_null, count)).alias("n_distinct"),
         )
+
+    def profile(name: str, fields: Mapping[int, StructField]) -> DataFrame:
+        counts = _value_counts(tables[name], fields)
+        columns = [measures(name, *numbered) for numbered in fields.items()]
+        return counts.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+
+    return union_all(
+        union_all(profile(name, fields) for fields in _by_type(table)).orderBy("ordinal_position")
         for name, table in tables.items()
-        for position, field in enumerate(table.schema, start=1)
     )
 
 
@@ -53,6 +60,25 @@ def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(profile(name, table) for name, table in tables.items())
 
 
+def _by_type(table: DataFrame) -> list[dict[int, StructField]]:
+    """For each type in the table, its fields by their position."""
+    groups: dict[DataType, dict[int, StructField]] = {}
+    for position, field in enumerate(table.schema, start=1):
+        groups.setdefault(field.dataType, {})[position] = field
+    return list(groups.values())
+
+
+def _value_counts(table: DataFrame, fields: Mapping[int, StructField]) -> DataFrame:
+    """The ``count`` of each ``value`` in columns of one type, by their ``position`` as text."""
+    values = table.select([_column(field).alias(str(at)) for at, field in fields.items()])
+    if len(fields) == 1:
+        # A lone column needs no position in its grouping key, which saves memory on unique values.
+        counts = values.toDF("value").groupBy("value").count()
+        return counts.withColumn("position", F.lit(values.columns[0]))
+    stacked = values.unpivot([], values.columns, "position", "value")
+    return stacked.groupBy("position", "value").count()
+
+
 def _column(field: StructField) -> Column:
     return F.col("`" + field.name.replace("`", "``") + "`")
 

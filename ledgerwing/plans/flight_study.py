@@ -1,7 +1,8 @@
 """The whole flight-duration study in one run, stored table by table."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from ledgerwing.flights import durations, mismatches, routes, times
 from ledgerwing.plans.editions import count_answers, edition_for, store_tables
 from ledgerwing.quality.queries import column_profile
 from ledgerwing.sources.schemas import FLIGHT_TABLES
+from ledgerwing.sources.scratch import materialize
 from ledgerwing.sources.tables import read_tables
 
 
@@ -37,10 +39,13 @@ def write_flight_study(
 def _stages(
     spark: SparkSession, source: str, tolerance_seconds: int, month: int, min_flights: int
 ) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """No answer shuffles flights, so each scans its few columns instead of sharing a copy."""
+    """Summaries of the differences share two tallies; any other answer scans its few columns."""
     flights, airports = read_tables(spark, source, FLIGHT_TABLES).values()
     local, utc = times.local_differences(flights), times.utc_differences(flights, airports)
-    utc_rate = partial(mismatches.mismatch_rate, utc, tolerance_seconds=tolerance_seconds)
+    local_tally, utc_tally = _shared_tally(local), _shared_tally(utc)
+    audit = partial(mismatches.duration_audit, tolerance_seconds=tolerance_seconds)
+    rate = partial(mismatches.mismatch_rate, tolerance_seconds=tolerance_seconds)
+    match_rates = partial(mismatches.exact_match_rates, flights, airports)
     review = partial(routes.schedule_review, flights, airports, month, min_flights)
     return {
         "profile": {
@@ -54,19 +59,31 @@ def _stages(
             "local_clock_durations": partial(durations.local_clock_durations, flights),
             "overnight_flights": partial(durations.overnight_flights, flights),
             "local_duration_diff": partial(durations.local_duration_diff, flights),
-            "flight_duration_audit": partial(mismatches.duration_audit, local, tolerance_seconds),
-            "local_diff_histogram": partial(mismatches.histogram, local, rollover=False),
-            "paired_t_statistic": partial(mismatches.paired_t_statistic, local),
+            "flight_duration_audit": lambda: audit(local_tally()),
+            "local_diff_histogram": lambda: mismatches.histogram(local_tally(), rollover=False),
+            "paired_t_statistic": lambda: mismatches.paired_t_statistic(local_tally()),
         },
         "utc": {
             "utc_flight_times": partial(durations.utc_flight_times, flights, airports),
             "utc_duration_diff": partial(durations.utc_duration_diff, flights, airports),
-            "flight_utc_reconciliation": utc_rate,
-            "utc_mismatch_without_rollover": partial(utc_rate, rollover=False),
-            "utc_diff_histogram": partial(mismatches.histogram, utc),
-            "exact_match_rates": partial(mismatches.exact_match_rates, flights, airports),
-            "utc_overnight_count": partial(mismatches.overnight_count, utc),
-            "mismatch_causes": partial(mismatches.mismatch_causes, utc),
+            "flight_utc_reconciliation": lambda: rate(utc_tally()),
+            "utc_mismatch_without_rollover": lambda: rate(utc_tally(), rollover=False),
+            "utc_diff_histogram": lambda: mismatches.histogram(utc_tally()),
+            "exact_match_rates": lambda: match_rates(tallies=(local_tally(), utc_tally())),
+            "utc_overnight_count": lambda: mismatches.overnight_count(utc_tally()),
+            "mismatch_causes": lambda: mismatches.mismatch_causes(utc_tally()),
         },
         "schedule": {"route_schedule_review": review},
     }
+
+
+def _shared_tally(differences: DataFrame) -> Callable[[], DataFrame]:
+    """A tally that is stored when an answer first asks for it, by whichever thread."""
+    lock = Lock()
+    store = cache(lambda: materialize(mismatches.tally(differences), "tally"))
+
+    def stored() -> DataFrame:
+        with lock:
+            return store()
+
+    return stored
