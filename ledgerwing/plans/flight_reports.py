@@ -44,7 +44,9 @@ class FlightLog:
         return self.reports.read()
 
     def _apply(self, load: DataFrame) -> None:
-        with materialized(current_reports(load), "load") as arrivals:
+        # Only looking up stored reports reads the arrivals again, and a new table has none.
+        read_once = not self.reports.has_files
+        with materialized(current_reports(load), "load", read_once) as arrivals:
             self.reports.append(self.reports.improvements(arrivals, PRECEDENCE))
 
 

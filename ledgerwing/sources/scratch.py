@@ -44,8 +44,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for an application that never ends: the copy lasts for a block."""
+def materialized(rows: DataFrame, purpose: str, read_once: bool = False) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for an application that never ends: the copy lasts for a block.
+
+    Rows that the block will only ``read_once`` gain nothing from a copy, so none is made.
+    """
+    if read_once:
+        yield rows
+        return
     stored, folder = _write_to_new_folder(rows, purpose)
     try:
         yield stored

@@ -71,6 +71,11 @@ class VersionedTable:
         """The lowest version that can still be committed; 0 for a new table."""
         return max(map(_version_of, self._commits), default=-1) + 1
 
+    @property
+    def has_files(self) -> bool:
+        """Whether reading the table has anything to scan; false for a new table."""
+        return bool(self._live_folders(None))
+
     def read(
         self, before: int | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
