@@ -91,7 +91,8 @@ def write_business_report(
     questions = {answer.name: answer.question for answer in wanted}
     shop = Shop.from_folder(spark, source)
     if missing_tables(edition, questions):
-        shop = shop.with_stored_joins()
+        # Answers about a line's own price and discount need no order, so they read the lines.
+        shop = shop.with_stored_joins(unused=("unit_price", "discount"))
     # The later questions take longest, so they start first.
     store_tables(edition, {answer.name: partial(answer.compute, shop) for answer in wanted[::-1]})
     return count_answers(edition, questions, "question")

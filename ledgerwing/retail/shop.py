@@ -1,6 +1,6 @@
 """The five retail tables and the joins that several analyses share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from threading import Lock
 
@@ -93,13 +93,17 @@ class Shop:
         products = self.products.drop("product_name").withColumn("has_product", found)
         return self.lines.join(orders, "order_id", "left").join(products, "product_id", "left")
 
-    def with_stored_joins(self) -> "Shop":
-        """The same shop with joins and shared steps computed once, for a run of many analyses."""
+    def with_stored_joins(self, unused: Sequence[str] = ()) -> "Shop":
+        """The same shop with joins and shared steps computed once, for a run of many analyses.
+
+        The joins leave out the ``unused`` columns, which none of those analyses may need from them.
+        """
         shop = _StoringShop(self._load)
-        stored = materialize(self.wide_lines.where("has_order"), "wide-lines")
-        shop.dated_lines = stored.select(self.dated_lines.columns)
-        shop.customer_lines = stored.where("has_customer").select(self.dated_lines.columns)
-        shop.purchases = stored.where("has_customer AND has_product").select(self.purchases.columns)
+        stored = materialize(self.wide_lines.where("has_order").drop(*unused), "wide-lines")
+        dated, bought = (join.drop(*unused).columns for join in (self.dated_lines, self.purchases))
+        shop.dated_lines = stored.select(dated)
+        shop.customer_lines = stored.where("has_customer").select(dated)
+        shop.purchases = stored.where("has_customer AND has_product").select(bought)
         return shop
 
     def shared(

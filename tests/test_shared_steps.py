@@ -6,6 +6,7 @@ import pytest
 
 from ledgerwing.operators import joins
 from ledgerwing.operators.itemsets import Baskets
+from ledgerwing.plans.business_report import write_business_report
 from ledgerwing.retail import baskets, customers, products, promotions, revenue
 from ledgerwing.retail.shop import Shop
 from ledgerwing.sources import scratch
@@ -104,6 +105,12 @@ def test_best_sellers_are_salted_without_reading_the_lines_again(spark, odd_fold
     assert expected and found == [(expected, False)]
 
 
+def test_the_report_joins_no_line_price_or_discount(spark, empty_folder, tmp_path, stored_steps):
+    write_business_report(spark, empty_folder, str(tmp_path))
+    needed = "order_item_id:bigint,order_id:bigint,product_id:bigint,quantity:int"
+    assert f"ReadSchema: struct<{needed}>" in plan_of(stored_steps[0])
+
+
 def test_probing_large_baskets_reads_no_small_one(spark):
     small = [(basket, item) for basket in range(3) for item in (1, 2)]
     large = [(9, item) for item in range(5)]
